@@ -27,7 +27,8 @@ _CUTS_PER_SLICE = 16
 # A hard bound on everything that this module broadcasts. On larger inputs the slices grow instead.
 MAX_CUTS = 2**18 - 1
 
-_SPLIT, _SLICE, _CUT_NO = "_key_is_split", "_slice", "_cut_no"
+# A row's slice is null if its key has no cuts. Only the rows that serve as cuts have a cut number.
+_SLICE, _CUT_NO = "_slice", "_cut_no"
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,12 @@ class OrderedRows:
             return cls(rows, tuple(keys), tuple(order), False)
         stride = max(slice_rows // _CUTS_PER_SLICE, 2 * n_rows // MAX_CUTS, 1)
         max_cuts = min(2 * n_rows // stride + 7, MAX_CUTS)
-        cuts = _choose_cuts(rows, keys, order, stride, max_cuts)
+        cuts = _choose_cuts(rows, [*keys, *order], stride, max_cuts)
         return cls(_assign_slices(rows, cuts, keys, order, max_cuts), tuple(keys), tuple(order), True)
 
     def to_frame(self) -> DataFrame:
         """Every input row once, with the columns added so far."""
-        return self._rows.drop(_SPLIT, _SLICE, _CUT_NO)
+        return self._rows.drop(_SLICE, _CUT_NO)
 
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Add columns computed from each row alone."""
@@ -85,8 +86,8 @@ class OrderedRows:
         return self._with_running(name, F.sum, one, lambda near, far: or_zero(near) + or_zero(far) + 1, F.asc)
 
     def _window(self, direction: Callable) -> WindowSpec:
-        slice_columns = (_SPLIT, _SLICE) if self._sliced else ()
-        return Window.partitionBy(*self._keys, *slice_columns).orderBy(*map(direction, self._order))
+        partition = [*self._keys, _SLICE] if self._sliced else self._keys
+        return Window.partitionBy(*partition).orderBy(*map(direction, self._order))
 
     def _with_neighbour(self, shift: Callable, sources: dict, cut_row_slice: Column) -> OrderedRows:
         """A cut's own row joins the slices on both sides of it, so every adjacent pair shares a slice."""
@@ -108,44 +109,45 @@ class OrderedRows:
             return self.with_columns(**{name: combine(within_slice, F.lit(None))})
         earlier_slices = Window.partitionBy(*self._keys).orderBy(direction(_SLICE)).rowsBetween(*earlier)
         carried = (
-            self._rows.where(_SPLIT)
+            self._rows.where(F.isnotnull(_SLICE))
             .groupBy(*self._keys, _SLICE)
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate("_carried").over(earlier_slices))
+            .withColumnRenamed(_SLICE, "_carried_into")
         )
         rows = self._rows.withColumn(name, within_slice)
-        rows = join_null_safe(rows, F.broadcast(carried), [*self._keys, _SLICE], "left")
-        return replace(self, _rows=rows.withColumn(name, combine(name, "_carried")).drop("_carried"))
+        rows = join_null_safe(rows, F.broadcast(carried), self._keys, "left", F.col(_SLICE) == F.col("_carried_into"))
+        rows = rows.withColumn(name, combine(name, "_carried"))
+        return replace(self, _rows=rows.drop("_carried", "_carried_into"))
 
 
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int, max_cuts: int
-) -> DataFrame:
-    """Each cut key with its cuts in order. Hashing picks the same ones when a lost task is recomputed."""
-    draw = F.xxhash64(*keys, *order)
-    return (
-        rows.select(*keys, *order)
-        .where(F.pmod(draw, F.lit(stride)) == 0)
-        .orderBy(draw, *keys, *order)
-        .limit(max_cuts)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-    )
+def _choose_cuts(rows: DataFrame, position: Sequence[str], stride: int, max_cuts: int) -> DataFrame:
+    """About every ``stride``-th row. Hashing picks the same ones again when a lost task is recomputed."""
+    draw = F.xxhash64(*position)
+    return rows.select(*position).where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, *position).limit(max_cuts)
 
 
 def _assign_slices(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int
 ) -> DataFrame:
     """A row's slice is the number of its key's cuts at or before it, found by binary search."""
+    position, passed = F.struct(*keys, *order), F.col(_SLICE)
+    in_order = F.sort_array(F.collect_set(position)).alias("_cuts")
     if keys:
-        rows = join_null_safe(rows, F.broadcast(cuts), keys, "left")
+        # One number is far quicker to look up than the keys. As positions start with the keys, two keys
+        # that share a number do not disturb each other.
+        per_key = cuts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(in_order)
+        search = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(per_key), "_key_hash", "left")
     else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
-    is_split, position, passed = F.col("_cuts").isNotNull(), F.col("_position"), F.col(_SLICE)
-    rows = rows.withColumns({_SPLIT: is_split, "_position": F.when(is_split, F.struct(*order)), _SLICE: F.lit(0)})
+        search = rows.withColumn("_cuts", cuts.agg(in_order).scalar())
+
+    has_cuts = F.isnotnull("_cuts")
+    search = search.withColumns({"_position": F.when(has_cuts, position), _SLICE: F.when(has_cuts, 0)})
     for power in reversed(range(max_cuts.bit_length())):
         further = passed + 2**power
-        reached = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
-    is_cut = F.get("_cuts", passed - 1) == position
-    return rows.withColumn(_CUT_NO, F.when(is_cut, passed)).drop("_cuts", "_position")
+        reached = F.get("_cuts", further - 1) <= F.col("_position")
+        search = search.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+    cut_no = F.when(F.get("_cuts", passed - 1) == F.col("_position"), passed)
+    # The result leaves through a generator, which the optimizer does not look behind. Tracing a plain
+    # column back through the steps would triple the size of its expression at each one.
+    return search.select(*rows.columns, F.inline(F.array(F.struct(passed.alias(_SLICE), cut_no.alias(_CUT_NO)))))

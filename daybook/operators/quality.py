@@ -38,6 +38,14 @@ def count_variants(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) ->
     return variants.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
 
 
+def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The values of a foreign key that ``parent`` lacks, with their number of rows. As in SQL, nulls pass."""
+    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
+    known = parent.select(key, F.lit(True).alias("_known")).distinct()
+    # An anti join would be moved ahead of the counting, and shuffle every row.
+    return counts.join(known, key, "left").where(F.isnull("_known")).drop("_known")
+
+
 def require_none(offenders: DataFrame, complaint: str) -> None:
     """Raise, with a few examples, if there are any ``offenders``."""
     examples = offenders.take(_EXAMPLES_SHOWN)
@@ -50,8 +58,16 @@ def require_primary_key(rows: DataFrame, keys: Sequence[str], table_name: str) -
     require_none(broken_keys(rows, keys), f"{table_name} has null or repeated keys")
 
 
-def require_same_rows(source: DataFrame, copy: DataFrame) -> None:
-    """Raise unless every row occurs equally often in ``source`` and ``copy``."""
-    signed = source.withColumn("missing", F.lit(1)).unionByName(copy.withColumn("missing", F.lit(-1)))
-    balance = signed.groupBy(*source.columns).agg(F.sum("missing").alias("missing"))
-    require_none(balance.where(F.col("missing") != 0), "the copy differs from its source")
+def require_same_rows(source: DataFrame, copy: DataFrame, by: str) -> None:
+    """Raise unless ``copy`` has the row count and checksum of ``source`` for every value of ``by``.
+
+    The checksum adds up a 64-bit hash of each whole row, so no rows are shuffled to be compared.
+    """
+    # The hash passes over nulls, so they are marked to keep values from sliding between columns.
+    row_hash = F.xxhash64(*source.columns, *map(F.isnull, source.columns)).cast("decimal(20,0)")
+    signed = source.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
+    balance = signed.groupBy(by).agg(
+        F.sum("_sign").alias("rows_missing"), F.sum(row_hash * F.col("_sign")).alias("checksum_gap")
+    )
+    differs = (F.col("rows_missing") != 0) | (F.col("checksum_gap") != 0)
+    require_none(balance.where(differs), "the copy differs from its source")

@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.plans.sessions.activity import active_days
+from daybook.sources.scratch import materialize
 from daybook.sources.stored import SnapshotTable
 
 HORIZON_DAYS = 10
@@ -35,16 +36,17 @@ def activity_profile(events: DataFrame, cutoff: date, horizon_days: int = HORIZO
 def train(events: DataFrame, cutoff: date, model: SnapshotTable, horizon_days: int = HORIZON_DAYS) -> None:
     """Store a model fitted on the last full horizon before ``cutoff``. No later event is read."""
     spark = events.sparkSession
+    profiles = activity_profile(events, cutoff - timedelta(horizon_days), horizon_days)
     # Profiles are a few small counts, so millions of users collapse into few weighted examples.
-    examples = activity_profile(events, cutoff - timedelta(horizon_days), horizon_days).groupBy(*_COUNTS, "churned").count()
+    examples = profiles.groupBy(*_COUNTS, "churned").count()
     # One imagined user of each outcome keeps the fit defined when the log shows only one, or none.
     prior = spark.range(0, 2, 1, 1).select(*(F.lit(1) for _ in _COUNTS), F.col("id") == 1, F.lit(1))
-    training = examples.union(prior).select(
+    training = materialize(examples.union(prior), "churn-examples").select(
         array_to_vector(F.array(*_features().values())).alias("features"),
         F.col("churned").cast("double").alias("label"),
         "count",
     )
-    fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
+    fitted = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-2, tol=1e-4).fit(training)
     weights = {"intercept": fitted.intercept, **dict(zip(_features(), fitted.coefficients.toArray().tolist()))}
     model.publish(spark.range(0, 1, 1, 1).select(*(F.lit(weight).alias(name) for name, weight in weights.items())))
 

@@ -45,7 +45,8 @@ def train(features: DataFrame, model: SnapshotTable, n_segments: int = 4) -> Non
     centres = [[0.0] * len(FEATURES)]
     if n_users:
         points = features.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-        searches = [KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01) for seed in _SEEDS]
+        # The row solver also copes with fewer different points than segments.
+        searches = [KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in _SEEDS]
         fits = run_concurrently(features.sparkSession, lambda search: search.fit(points), searches)
         best = min((fit.result() for fit in fits), key=lambda fitted: fitted.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())

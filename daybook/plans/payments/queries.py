@@ -28,6 +28,11 @@ def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_country(*inputs)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue per currency that loading the service's newer answers would change."""
+    return reports.restated_revenue(*read_tables(spark, data_dir, "payments", "rate_lake", "rate_responses"))
+
+
 def user_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present country, time spent and money paid for every account."""
     inputs = read_tables(spark, data_dir, "user_accounts", "dim_user", "users_sessions", "payments", "rate_lake")

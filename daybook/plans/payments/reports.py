@@ -8,10 +8,13 @@ from daybook.functions.values import or_unknown
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import OrderedRows
 from daybook.operators.point_in_time import current_versions
-from daybook.plans.payments.conversion import revenue_totals, to_usd
+from daybook.plans.payments.conversion import rates_as_of, revenue_totals, to_usd
+from daybook.plans.rates.answers import best_answers, decode, rate_rows
+from daybook.plans.rates.quotes import USD
 from daybook.plans.sessions.pairing import closed_sessions, is_close, is_open
 from daybook.plans.users.facts import with_user_attributes
 from daybook.plans.users.loads import USERS
+from daybook.sources.rate_lake import REQUEST
 from daybook.sources.scratch import materialize
 
 
@@ -23,6 +26,34 @@ def revenue_by_country(payments: DataFrame, lake: DataFrame, accounts: DataFrame
     return placed.groupBy(month.alias("month_start"), or_unknown("country").alias("country")).agg(*revenue_totals())
 
 
+def restated_revenue(payments: DataFrame, lake: DataFrame, responses: DataFrame) -> DataFrame:
+    """The days and currencies whose revenue in USD would change if the latest good answers were loaded.
+
+    Amounts are added up first, so only one row per day and currency meets the two sets of rates.
+    """
+    is_usd_base = F.col("base_currency") == USD
+    stored = lake.where(is_usd_base)
+    answered = materialize(rate_rows(best_answers(decode(responses.where(is_usd_base)))), "answered-rates")
+    reloaded = stored.join(answered.select(*REQUEST).distinct(), REQUEST, "left_anti").unionByName(answered)
+
+    key = ["currency_code", "day"]
+    foreign = payments.where((F.col("currency_code") != USD) & F.isnotnull("amount")).distinct()
+    totals = foreign.groupBy("currency_code", F.to_date("paid_at").alias("day"))
+    totals = materialize(totals.agg(F.count("*").alias("n_payments"), F.sum("amount").alias("amount")), "amounts")
+    wanted = totals.select(F.lit(USD).alias("base_currency"), *key)
+    for name, rates in (("old_rate", stored), ("new_rate", reloaded)):
+        totals = totals.join(rates_as_of(wanted, rates).select(*key, F.col("rate").alias(name)), key, "left")
+    return totals.where(~F.col("old_rate").eqNullSafe(F.col("new_rate"))).select(
+        F.col("day").alias("paid_date"),
+        "currency_code",
+        "n_payments",
+        "old_rate",
+        "new_rate",
+        (F.col("amount") / F.col("old_rate")).alias("old_usd"),
+        (F.col("amount") / F.col("new_rate")).alias("new_usd"),
+    )
+
+
 def account_values(
     accounts: DataFrame, versions: DataFrame, events: DataFrame, payments: DataFrame, lake: DataFrame
 ) -> DataFrame:

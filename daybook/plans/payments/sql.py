@@ -1,5 +1,6 @@
 """The payment results stated in plain DuckDB SQL, written for clarity and not for scale."""
 
+from daybook.plans.rates.sql import ANSWERED_RATES_CTE
 from daybook.plans.sessions.sql import CLOSED_SESSIONS_CTE
 from daybook.plans.users.sql import CURRENT_VERSIONS_CTE, LAST_STARTED_FIRST
 
@@ -67,6 +68,24 @@ placed AS (
 SELECT month_start, country, {REVENUE_TOTALS} FROM placed GROUP BY ALL
 """
 
+REVENUE_RESTATEMENTS = f"""
+WITH {CONVERTED_PAYMENTS_CTE}, {ANSWERED_RATES_CTE},
+reloaded AS (
+    SELECT * FROM answered
+    UNION ALL BY NAME
+    SELECT * FROM rate_lake ANTI JOIN answered USING (base_currency, logical_date)
+),
+compared AS (
+    SELECT *, (SELECT arg_max(r.rate, r.logical_date) FROM reloaded r
+               WHERE r.base_currency = 'USD' AND r.currency_code = p.currency_code AND r.logical_date <= p.paid_date
+                 AND isfinite(r.rate) AND r.rate > 0) AS new_rate
+    FROM converted p WHERE currency_code <> 'USD' AND amount IS NOT NULL
+)
+SELECT paid_date, currency_code, count(*) AS n_payments, rate AS old_rate, new_rate,
+       sum(amount)::DOUBLE / rate AS old_usd, sum(amount)::DOUBLE / new_rate AS new_usd
+FROM compared WHERE rate IS DISTINCT FROM new_rate GROUP BY paid_date, currency_code, rate, new_rate
+"""
+
 USER_VALUE_SUMMARY = f"""
 WITH {CONVERTED_PAYMENTS_CTE}, {CLOSED_SESSIONS_CTE}, {CURRENT_VERSIONS_CTE}
 SELECT id_user, country,

@@ -63,16 +63,18 @@ def best_answers(decoded: DataFrame) -> DataFrame:
 
     ``rates`` is an array of ``(currency_code, rate)`` in which a repeated code has kept its last rate.
     """
+
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("currency_code"), index.alias("index"), entry["value"].alias("rate"))
+
+    def is_last_of_code(entry: Column, index: Column) -> Column:
+        return ~entry["currency_code"].eqNullSafe(F.get("rates", index + 1)["currency_code"])
+
     answers = decoded.select(*REQUEST, *RECENCY, "reason", "rate_date", "rates")
-    numbered = F.transform(
-        "rates", lambda entry, index: F.struct(entry["key"].alias("code"), index.alias("index"), entry["value"].alias("rate"))
-    )
-    last_of_code = F.filter("rates", lambda entry, index: ~entry["code"].eqNullSafe(F.get("rates", index + 1)["code"]))
-    named = F.transform(last_of_code, lambda entry: F.struct(entry["code"].alias("currency_code"), entry["rate"].alias("rate")))
     return (
         latest_per_key(answers, REQUEST, [is_good(), *RECENCY])
-        .withColumn("rates", F.when(is_good(), F.sort_array(numbered)))
-        .withColumn("rates", named)
+        .withColumn("rates", F.when(is_good(), F.sort_array(F.transform("rates", numbered))))
+        .withColumn("rates", F.transform(F.filter("rates", is_last_of_code), lambda entry: entry.dropFields("index")))
     )
 
 
@@ -90,3 +92,22 @@ def rejects(responses: DataFrame) -> DataFrame:
     verdicts = materialize(verdicts.withColumn("body", F.when(~is_good(), F.col("body"))), "response-verdicts")
     answered = verdicts.where(is_good()).select(*REQUEST, F.lit(True).alias("recovered")).distinct()
     return lookup(verdicts.where(~is_good()), answered, REQUEST).fillna(False, "recovered")
+
+
+def service_health(responses: DataFrame) -> DataFrame:
+    """For each day of fetching, how many calls were made, how many were retries, and how they failed."""
+    calls = decode(responses).groupBy(F.to_date("fetched_at").alias("fetch_date"), "reason")
+    calls = calls.agg(F.count("*").alias("n_calls"), F.count_if(F.col("attempt") > 1).alias("n_retries"))
+
+    def calls_that(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_calls")).otherwise(0))
+
+    reason = F.col("reason")
+    return calls.groupBy("fetch_date").agg(
+        F.sum("n_calls").alias("n_calls"),
+        F.sum("n_retries").alias("n_retries"),
+        calls_that(reason == "timeout").alias("n_timeouts"),
+        calls_that(reason == "http_error").alias("n_http_errors"),
+        calls_that(~reason.isin("timeout", "http_error")).alias("n_bad_bodies"),
+        (calls_that(is_good()) / F.sum("n_calls")).alias("good_share"),
+    )

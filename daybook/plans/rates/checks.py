@@ -33,7 +33,8 @@ def revisions(lake: DataFrame, responses: DataFrame) -> DataFrame:
     return (
         old.join(new, key, "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*key, revision.alias("revision"), F.col("old.rate").alias("old_rate"), F.col("new.rate").alias("new_rate"))
+        .select(*key, revision, "old.rate", "new.rate")
+        .toDF(*key, "revision", "old_rate", "new_rate")
     )
 
 

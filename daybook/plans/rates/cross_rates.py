@@ -72,7 +72,8 @@ def routes_from_usd(lake: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         nearer = frontier.select(F.col("currency_code").alias("via_currency"), "units_per_usd")
         route = F.struct("via_currency", (F.col("units_per_usd") * F.col("rate")).alias("units_per_usd"))
-        reached = lookup(links, nearer, ["via_currency"], "inner").groupBy("currency_code").agg(F.min(route).alias("route"))
+        onward = lookup(links, nearer, ["via_currency"], "inner")
+        reached = onward.groupBy("currency_code").agg(F.min(route).alias("route"))
         # Links go both ways, so they can lead back no further than one level.
         new = reached.join(frontier.union(previous), "currency_code", "left_anti")
         hops += 1

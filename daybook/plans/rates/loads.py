@@ -19,18 +19,26 @@ from daybook.sources.rate_lake import REQUEST, RateLake
 from daybook.sources.scratch import materialize
 
 
+def answer_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each request with the ``rates`` of its latest good response, or with the ``reason`` why it has none."""
+    reason = F.when(F.isnull("response_id"), "no_response").otherwise(F.col("reason"))
+    return requests.join(best_answers(decode(responses)), REQUEST, "left").withColumn("reason", reason)
+
+
+def outcomes_of(answered: DataFrame) -> DataFrame:
+    """What the load log says about answered requests."""
+    return answered.select(*REQUEST, "response_id", "reason", or_zero(F.array_size("rates")).alias("n_rows"))
+
+
 def load_requests(requests: DataFrame, responses: DataFrame, lake: RateLake) -> DataFrame:
     """Replace the folder of each request by the rates of its latest good response.
 
     Answers are checked before any folder is touched. A request without a good one writes nothing, keeps
     what the lake held, and does not hold up the others.
     """
-    answers = best_answers(decode(lookup(responses, requests, REQUEST, "left_semi")))
-    reason = F.when(F.isnull("response_id"), "no_response").otherwise(F.col("reason"))
-    answered = materialize(requests.join(answers, REQUEST, "left").withColumn("reason", reason), "rate-answers")
+    answered = materialize(answer_requests(requests, responses), "rate-answers")
     lake.replace_days(rate_rows(answered))
-
-    outcomes = answered.select(*REQUEST, "response_id", "reason", or_zero(F.array_size("rates")).alias("n_rows"))
+    outcomes = outcomes_of(answered)
     outcomes.withColumn("loaded_at", timestamp(read_clock())).write.mode("append").parquet(lake.load_log)
     return outcomes
 
@@ -57,7 +65,8 @@ def catch_up(
     """
     require_settings(last_day=last_day, bases=bases, lake=lake)
     stored = lake.read() if archive is None else lake.read().unionByName(archive)
-    return load_requests(materialize(pending_requests(bases, stored, last_day), "pending"), responses, lake)
+    pending = materialize(pending_requests(bases, stored, last_day), "pending-requests")
+    return load_requests(pending, lookup(responses, pending, REQUEST, "left_semi"), lake)
 
 
 def rerun(first_day: date, last_day: date, responses: DataFrame, lake: RateLake) -> DataFrame:

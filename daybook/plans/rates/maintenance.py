@@ -20,12 +20,10 @@ _LEGACY_READ_SETTINGS = {
 
 
 def compact(lake: DataFrame, archive: SnapshotTable) -> DataFrame:
-    """Copy all of ``lake`` into a few large files per month, published only if no row differs."""
-    source = lake.select(*LAKE_COLUMNS)
+    """Copy all of ``lake`` into a few large files per month, published only if it equals the source."""
+    source = lake.select(*LAKE_COLUMNS, F.trunc("logical_date", "month").alias("month_start"))
     return archive.publish(
-        source.withColumn("month_start", F.trunc("logical_date", "month")),
-        partition_by=["month_start"],
-        verify=lambda copy: require_same_rows(source, copy.drop("month_start")),
+        source, partition_by=["month_start"], verify=lambda copy: require_same_rows(source, copy, by="month_start")
     )
 
 

@@ -76,6 +76,17 @@ def rates_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("response_id", *REQUEST, "reason", "recovered")
 
 
+def rates_backfill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the backfill: the rows that each due request would write, or why it would fail."""
+    bases, responses = read_tables(spark, data_dir, "rate_bases", "rate_responses")
+    return loads.outcomes_of(loads.answer_requests(requests.due_requests(bases, LAST_DAY), responses))
+
+
+def rates_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably the rate service answered on each day."""
+    return answers.service_health(read_table(spark, data_dir, "rate_responses"))
+
+
 def rates_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit of every base and day in the lake."""
     return scratch_table(spark, "lake-audit").publish(checks.partition_audit(_stored_rates(spark, data_dir)))

@@ -36,4 +36,4 @@ def latest_rates(lake: DataFrame) -> DataFrame:
     """The usable rates of each base's latest stored day, apart from any for the base itself."""
     last_days = lake.groupBy("base_currency").agg(F.max("logical_date").alias("logical_date"))
     usable = lake.where(is_usable() & (F.col("currency_code") != F.col("base_currency")))
-    return lookup(usable.select(*REQUEST, "currency_code", "rate"), materialize(last_days, "last-days"), REQUEST, "left_semi")
+    return lookup(usable.drop("rate_date"), materialize(last_days, "last-days"), REQUEST, "left_semi")

@@ -15,6 +15,8 @@ from daybook.sources.rate_service import Fetcher, RetryPolicy
 
 RUN = ["run_id", *REQUEST]
 
+DEFAULT_CONNECTIONS = 8
+
 
 def due_requests(bases: DataFrame, last_day: date, first_day: date = date.min) -> DataFrame:
     """Every base on every day from its ``start_date`` (or ``first_day``, if later) to ``last_day``."""
@@ -55,7 +57,7 @@ def fetch_requests(
     fetcher: Fetcher,
     landing: str,
     policy: RetryPolicy = RetryPolicy(),
-    connections: int = 8,
+    connections: int = DEFAULT_CONNECTIONS,
     started_at: datetime | None = None,
 ) -> DataFrame:
     """Fetch ``requests`` as one new run, at most ``connections`` at a time; return its landed tries."""

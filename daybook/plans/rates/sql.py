@@ -106,6 +106,22 @@ SELECT response_id, base_currency, logical_date, reason,
 FROM judged QUALIFY reason IS NOT NULL
 """
 
+RATES_BACKFILL_PREVIEW = f"""
+WITH {ANSWERED_RATES_CTE}, {_DUE_CTE}
+SELECT base_currency, logical_date, response_id, if(response_id IS NULL, 'no_response', reason) AS reason,
+       count(currency_code)::INT AS n_rows
+FROM due LEFT JOIN best USING (base_currency, logical_date) LEFT JOIN answered USING (base_currency, logical_date)
+GROUP BY ALL
+"""
+
+RATES_SERVICE_HEALTH = f"""
+WITH {_JUDGED_CTE}
+SELECT fetched_at::DATE AS fetch_date, count(*) AS n_calls, count(*) FILTER (attempt > 1) AS n_retries,
+       count(*) FILTER (http_status IS NULL) AS n_timeouts, count(*) FILTER (http_status >= 400) AS n_http_errors,
+       count(reason) FILTER (http_status < 400) AS n_bad_bodies, avg((reason IS NULL)::INT) AS good_share
+FROM judged GROUP BY ALL
+"""
+
 RATES_PARTITION_AUDIT = """
 SELECT base_currency, logical_date, count(*) AS n_rows, count(*) FILTER (rate IS NULL) AS null_rates,
        count(*) FILTER (rate <= 0 OR NOT isfinite(rate)) AS bad_rates,
@@ -128,7 +144,8 @@ FROM stored FULL JOIN fresh USING (base_currency, logical_date, currency_code) W
 RATES_SPIKE_CHECK = f"""
 WITH {_QUOTES_CTE},
 compared AS (
-    SELECT *, list_sort(list(rate) OVER ({_BY_PAIR} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW)) AS near
+    SELECT *, list_sort(list(rate) OVER ({_BY_PAIR} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW))
+           AS near
     FROM quotes
 )
 SELECT base_currency, currency_code, rate_date, rate,

@@ -13,6 +13,7 @@ from daybook.functions import clock
 from daybook.functions.values import floor_div, is_true, or_zero
 from daybook.operators.calendar import for_each_day, spanned_days
 from daybook.plans.sessions.pairing import closed_sessions, is_open, opens_of
+from daybook.sources.scratch import materialize
 
 
 def active_days(events: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def top_users(events: DataFrame, places: int = 10) -> DataFrame:
 
     Spark applies the limit on ``place`` in every task before it shuffles, so no task sees a whole day.
     """
-    usage = usage_days(events)
+    usage = materialize(usage_days(events), "usage-days")
     ranking = Window.partitionBy("session_date").orderBy(F.desc("total_us"), "id_user")
     leaders = usage.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     day_totals = usage.groupBy("session_date").agg(clock.sum_micros(F.col("total_us")).alias("day_us"))

@@ -27,13 +27,12 @@ def check_receipts(feed: DataFrame) -> DataFrame:
 
 def violations(feed: DataFrame) -> DataFrame:
     """One row per receipt and rule that it breaks. Valid receipts are never shuffled."""
-    invalid = check_receipts(feed).where(~F.col("valid"))
-    return invalid.select("receipt_id", F.explode("broken_rules").alias("rule")).distinct()
+    return invalid_receipts(feed).select("receipt_id", F.explode("broken_rules").alias("rule")).distinct()
 
 
 def invalid_receipts(feed: DataFrame) -> DataFrame:
-    """Each invalid receipt once, as received, with its ``broken_rules``."""
-    return check_receipts(feed).where(~F.col("valid")).select(*feed.columns, "broken_rules").distinct()
+    """The invalid receipts as received, with their ``broken_rules``."""
+    return check_receipts(feed).where(~F.col("valid")).select(*feed.columns, "broken_rules")
 
 
 def valid_events(feed: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import timestamp
 from daybook.operators.ordered import OrderedRows
 from daybook.plans.sessions import feed as feed_checks
 from daybook.plans.sessions.pairing import in_user_order, is_close, is_open
+from daybook.sources import files
 from daybook.sources.catalog import recreate_table
 from daybook.sources.scratch import materialize
 from daybook.sources.stored import SnapshotTable
@@ -21,23 +22,28 @@ LOG_COLUMNS = ["id", "id_user", "action", "date_action"]
 LOG_TABLE_SCHEMA = f"{SCHEMAS['users_sessions']}, receipt_id bigint"
 
 
-def recreate_log_table(spark: SparkSession, table: str, folder: str, history: DataFrame | None = None) -> None:
-    """Start the catalog table ``table`` afresh in a new subfolder of ``folder``, holding ``history``."""
-    recreate_table(spark, table, LOG_TABLE_SCHEMA, f"{folder}/log-{uuid.uuid4().hex[:12]}")
-    if history is not None:
-        history.select(*LOG_COLUMNS, F.lit(None).alias("receipt_id")).write.insertInto(table)
+def define_log_table(table: str, folder: str, history: DataFrame) -> None:
+    """Define the catalog table ``table`` over ``folder``, which starts out as ``history`` if it is new."""
+    spark, location = history.sparkSession, f"{folder}/events"
+    if not files.exists(spark, location):
+        draft = f"{folder}/draft-{uuid.uuid4().hex[:12]}"
+        history.select(*LOG_COLUMNS).write.parquet(draft)
+        files.move(spark, draft, location)
+    recreate_table(spark, table, LOG_TABLE_SCHEMA, location)
 
 
-def append_feed(table: str, feed: DataFrame, quarantine: SnapshotTable) -> DataFrame:
-    """Append the valid receipts that ``table`` lacks, quarantine the invalid ones, and return the log.
+def load_feed(feed: DataFrame, table: str, folder: str, history: DataFrame) -> DataFrame:
+    """Append the valid receipts that the log lacks, quarantine the invalid ones, and return the log.
 
     New events get consecutive ids in receipt order, following the greatest id in the table.
     """
     spark = feed.sparkSession
-    quarantine.publish(feed_checks.invalid_receipts(feed))
+    define_log_table(table, folder, history)
+    SnapshotTable(spark, f"{folder}/quarantine").include(feed_checks.invalid_receipts(feed))
 
     log = spark.table(table)
     last_id = log.agg(F.max("id")).first()[0] or 0
+    # Parquet's statistics let this skip the files of all earlier receipts.
     first_receipt = feed.agg(F.min("receipt_id")).first()[0]
     loaded = log.where(F.col("receipt_id") >= F.lit(first_receipt)).select("receipt_id")
     new = materialize(feed_checks.valid_events(feed).join(loaded, "receipt_id", "left_anti"), "new-events")

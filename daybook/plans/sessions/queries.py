@@ -63,10 +63,8 @@ def session_feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table, created with the existing events and then fed the received ones."""
-    table = f"{scratch_namespace(spark)}.users_sessions"
-    log.recreate_log_table(spark, table, scratch_folder(spark, "event-log"), _events(spark, data_dir))
-    quarantine = scratch_table(spark, "invalid-receipts")
-    return log.append_feed(table, read_table(spark, data_dir, "session_feed"), quarantine)
+    table, folder = f"{scratch_namespace(spark)}.users_sessions", scratch_folder(spark, "event-log")
+    return log.load_feed(read_table(spark, data_dir, "session_feed"), table, folder, _events(spark, data_dir))
 
 
 def session_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

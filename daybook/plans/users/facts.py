@@ -37,6 +37,13 @@ def load_session_facts(events: DataFrame, accounts: DataFrame, versions: DataFra
     return events.sparkSession.read.schema(facts.schema).parquet(output).select(*facts.columns)
 
 
+def rekey(facts: DataFrame, key_map: DataFrame) -> DataFrame:
+    """Point facts at the versions that a compaction kept, marking those that are ``rekeyed``."""
+    moved = lookup(facts, key_map.withColumnRenamed("dropped_sk", "user_sk"), ["user_sk"])
+    changes = {"user_sk": F.coalesce("kept_sk", "user_sk"), "rekeyed": F.isnotnull("kept_sk")}
+    return moved.withColumns(changes).drop("kept_sk")
+
+
 def hours_by_place(events: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """Closed sessions by where their users lived at the time: per city, per country and overall."""
     sessions = with_user_attributes(

@@ -86,7 +86,8 @@ def migration_flows(versions: DataFrame) -> DataFrame:
         .with_previous(from_country="country")
         .to_frame()
         .where(F.col("country") != F.col("from_country"))
-        .withColumns({"move_month": F.substring(timestamp_text(F.col(VALID_FROM)), 1, 7), "to_country": F.col("country")})
+        .withColumn("move_month", F.substring(timestamp_text(F.col(VALID_FROM)), 1, 7))
+        .withColumnRenamed("country", "to_country")
     )
     route = ["move_month", "from_country", "to_country"]
     flows = moves.groupBy(*route).agg(F.count("*").alias("n_moves"), F.count_distinct("user_bk").alias("n_users"))

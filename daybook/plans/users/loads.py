@@ -130,7 +130,7 @@ def latest_records(feed: DataFrame) -> DataFrame:
 
 def stage_feed(feed: DataFrame, staging: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
     """Reduce the raw feed to a staging batch, which is published only if its keys are unique."""
-    quarantine.publish(keyless_records(feed))
+    quarantine.include(keyless_records(feed))
     return staging.publish(latest_records(feed), verify=_check_staging)
 
 
@@ -157,7 +157,8 @@ def preview(versions: DataFrame, staging: DataFrame) -> DataFrame:
 def unknown_users(events: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """The business keys that are active in the log but have no version at all, with their activity."""
     activity = events.groupBy("id_user").agg(F.count("*").alias("n_events"), F.min("date_action").alias("first_seen"))
-    strangers = lookup(accounts.dropna(subset="user_bk"), versions.select("user_bk").distinct(), ["user_bk"], "left_anti")
+    known = versions.select("user_bk").distinct()
+    strangers = lookup(accounts.dropna(subset="user_bk"), known, ["user_bk"], "left_anti")
     return (
         activity.join(strangers, "id_user")
         .groupBy("user_bk")

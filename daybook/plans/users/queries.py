@@ -149,6 +149,14 @@ def session_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_session_facts(*inputs, scratch_folder(spark, "session-facts"))
 
 
+def session_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session facts after the dimension is compacted, none of them left pointing to a dropped version."""
+    key_map = scratch_table(spark, "key-map")
+    repairs.compact_history(_dimension(spark, data_dir), key_map)
+    sessions = facts.session_facts(*read_tables(spark, data_dir, "users_sessions", "user_accounts", "dim_user"))
+    return facts.rekey(sessions, key_map.read())
+
+
 def session_hours_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session hours per city, per country and overall."""
     return facts.hours_by_place(*read_tables(spark, data_dir, "users_sessions", "user_accounts", "dim_user"))

@@ -51,7 +51,7 @@ def repair_timeline(dimension: SnapshotTable, quarantine: SnapshotTable) -> Data
     superseded = next_start.eqNullSafe(start)
 
     copies = sequence.where(superseded).select(*USERS.columns, F.lit("same_start").alias("reason"))
-    quarantine.publish(_unplaceable(versions).unionByName(copies))
+    quarantine.include(_unplaceable(versions).unionByName(copies))
 
     new_end = F.coalesce(next_start, F.when(end > start, end), timestamp(OPEN_END))
     repaired = sequence.where(~superseded).withColumns({VALID_TO: new_end, "repaired": ~new_end.eqNullSafe(end)})
@@ -102,7 +102,7 @@ def rebuild_history(dimension: SnapshotTable, feed: DataFrame, quarantine: Snaps
         .unionByName(records, allowMissingColumns=True)
         .select("user_bk", VALID_FROM, "change_id", "user_sk", *USERS.attributes)
     )
-    quarantine.publish(_unplaceable(points))
+    quarantine.include(_unplaceable(points))
     deciding = latest_per_key(points.where(has_place_in_history()), ["user_bk", VALID_FROM], ["change_id", "user_sk"])
 
     place = F.struct(*USERS.versioned)

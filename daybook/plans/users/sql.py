@@ -150,13 +150,17 @@ SELECT user_sk, user_bk, name, country, city, {_AS_TEXT}, ended._valid_to IS DIS
 FROM ended
 """
 
-USER_DIMENSION_COMPACT_HISTORY = f"""
-WITH marked AS (
+_CHAINS_CTE = f"""
+marked AS (
     SELECT *, coalesce(country IS NOT DISTINCT FROM lag(country) OVER w AND city IS NOT DISTINCT FROM lag(city) OVER w
-                       AND epoch_us(_valid_from) - epoch_us(lag(_valid_to) OVER w) BETWEEN 0 AND 1000000, false) AS joins
+                       AND epoch_us(_valid_from) - epoch_us(lag(_valid_to) OVER w) BETWEEN 0 AND 1e6, false) AS joins
     FROM dim_user WHERE user_bk IS NOT NULL AND _valid_from < _valid_to WINDOW w AS ({_VERSION_ORDER})
 ),
-chains AS (SELECT *, count(*) FILTER (NOT joins) OVER ({_VERSION_ORDER}) AS chain, _valid_from AS start FROM marked),
+chains AS (SELECT *, count(*) FILTER (NOT joins) OVER ({_VERSION_ORDER}) AS chain, _valid_from AS start FROM marked)
+"""
+
+USER_DIMENSION_COMPACT_HISTORY = f"""
+WITH {_CHAINS_CTE},
 compacted AS (
     SELECT first(user_sk ORDER BY start) AS user_sk, user_bk, last(name ORDER BY start) AS name, country, city,
            min(start) AS _valid_from, last(_valid_to ORDER BY start) AS _valid_to, count(*) AS n_merged
@@ -280,6 +284,14 @@ WITH {_PLACED_SESSIONS_CTE}
 SELECT open_id, id_user, session_date, duration_us, user_bk, user_sk FROM placed
 """
 
+SESSION_FACT_REKEY = f"""
+WITH {_PLACED_SESSIONS_CTE}, {_CHAINS_CTE},
+heads AS (SELECT user_sk, first(user_sk) OVER (PARTITION BY user_bk, chain ORDER BY start) AS kept_sk FROM chains)
+SELECT open_id, id_user, session_date, duration_us, user_bk, kept_sk AS user_sk,
+       kept_sk IS DISTINCT FROM placed.user_sk AS rekeyed
+FROM placed LEFT JOIN heads USING (user_sk)
+"""
+
 _PLACE_TOTALS = """
     count(*) AS n_sessions, count(DISTINCT id_user) AS n_users, coalesce(sum(duration_us), 0) / 3.6e9 AS total_hours
 """

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.quality import broken_keys, count_variants
+from daybook.operators.quality import broken_keys, count_variants, orphans
 from daybook.session import run_concurrently
 from daybook.sources.scratch import materialize
 
@@ -20,6 +20,16 @@ PRIMARY_KEYS = {
     "user_feed": [BATCH, "user_bk"],
 }
 
+# The table and column that point, and the table whose column of the same name they point to.
+FOREIGN_KEYS = [
+    ("users_sessions", "id_user", "user_accounts"),
+    ("session_feed", "id_user", "user_accounts"),
+    ("payments", "id_user", "user_accounts"),
+    ("user_accounts", "user_bk", "dim_user"),
+    ("rate_lake", "base_currency", "rate_bases"),
+    ("rate_responses", "base_currency", "rate_bases"),
+]
+
 
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table (and batch) and primary key value that is null or repeated.
@@ -41,3 +51,18 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
     spark = next(iter(tables.values())).sparkSession
     return reduce(DataFrame.union, (outcome.result() for outcome in run_concurrently(spark, audit, list(tables))))
+
+
+def dangling_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per foreign key value that points to no row, with the number of rows that carry it."""
+    audits = [
+        orphans(tables[child], tables[parent], column).select(
+            F.lit(child).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent).alias("missing_from"),
+            F.col(column).cast("string").alias("key_value"),
+            "n_rows",
+        )
+        for child, column, parent in FOREIGN_KEYS
+    ]
+    return reduce(DataFrame.union, audits)

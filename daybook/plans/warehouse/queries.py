@@ -6,7 +6,7 @@ from daybook.plans.defaults import LOAD_TIME, RATE_DAY, REPORT_TIME
 from daybook.plans.warehouse import keys
 from daybook.plans.warehouse.nightly import NightlySettings, run_nightly
 from daybook.sources.scratch import scratch_folder
-from daybook.sources.tables import read_table
+from daybook.sources.tables import SCHEMAS, read_table
 
 
 def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +18,8 @@ def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated primary keys of all tables and feeds."""
     return keys.key_violations({name: read_table(spark, data_dir, name) for name in keys.PRIMARY_KEYS})
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, business keys and bases that tables mention but their home table does not have."""
+    return keys.dangling_keys({name: read_table(spark, data_dir, name) for name in SCHEMAS})

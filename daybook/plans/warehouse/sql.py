@@ -3,6 +3,7 @@
 from daybook.plans.rates.sql import RATES_DAILY_LOAD
 from daybook.plans.sessions.sql import DAILY_SESSION_HOURS
 from daybook.plans.users.sql import USER_DIMENSION_LOAD
+from daybook.plans.warehouse.keys import FOREIGN_KEYS
 
 NIGHTLY_WAREHOUSE_RUN = f"""
 SELECT 'daily_session_hours' AS job, count(*) AS n_rows FROM ({DAILY_SESSION_HOURS})
@@ -22,3 +23,12 @@ WITH keyed(table_name, load_ts, key_value, whole_row) AS (
 SELECT table_name, load_ts, key_value, count(*) AS n_rows, count(DISTINCT whole_row) AS n_variants
 FROM keyed GROUP BY ALL HAVING count(*) > 1 OR key_value IS NULL
 """
+
+FOREIGN_KEY_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{child}' AS table_name, '{column}' AS column_name, '{parent}' AS missing_from,
+           {column}::VARCHAR AS key_value, count(*) AS n_rows
+    FROM {child} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL GROUP BY {column}
+    """
+    for child, column, parent in FOREIGN_KEYS
+)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,4 +25,4 @@ def build_session(name: str = "daybook", settings: dict[str, str] | None = None)
 def run_concurrently(spark: SparkSession, job: Callable, arguments: Sequence) -> list[Future]:
     """Run ``job`` on all ``arguments`` side by side, and wait until each has finished or failed."""
     with ThreadPoolExecutor(max(len(arguments), 1)) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in arguments]

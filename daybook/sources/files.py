@@ -2,29 +2,31 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that it means the same wherever it is used."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -32,7 +34,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -42,11 +44,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to a name that must still be free."""
-    file_system, location = _locate(spark, target)
+    file_system, location = locate(spark, target)
     file_system.mkdirs(location.getParent())
     if file_system.exists(location):
         raise FileExistsError(target)
-    if not file_system.rename(_locate(spark, source)[1], location):
+    if not file_system.rename(locate(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -54,7 +56,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())

@@ -5,7 +5,6 @@ is earlier on weekends and holidays, is kept inside the files as ``rate_date``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.errors import require_settings
 from daybook.operators.spread import spread

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.errors import SettingsError
+from daybook.sources import files
 from daybook.sources.catalog import create_namespace
 from daybook.sources.stored import SnapshotTable
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -46,5 +52,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     by column and has a measured size, which Spark checks before it broadcasts anything.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _materialized.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` created inside, and nothing else."""
+    created: list[str] = []
+    outer = _materialized.set(created)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in created:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)

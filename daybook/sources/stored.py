@@ -17,6 +17,9 @@ from daybook.errors import ConcurrentWriteError
 from daybook.sources import files
 from daybook.sources.tables import empty_table
 
+# A date that has been appended to this often is rewritten as one folder.
+MAX_FOLDERS_PER_DATE = 32
+
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     """The dates that occur in ``rows``, ascending. The calendar bounds their number."""
@@ -105,6 +108,10 @@ class SnapshotTable(_CommittedTable):
         self._record(progress, folder=folder, schema=schema, columns=rows.columns)
         return stored
 
+    def include(self, rows: DataFrame) -> None:
+        """Add the ``rows`` that the table does not have yet, each once. This suits a quarantine."""
+        self.publish((self.read().unionByName(rows) if self.version else rows).distinct())
+
     def _read(self, location: str, schema: str, columns: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(location).select(*columns)
 
@@ -122,6 +129,7 @@ class DatedTable(_CommittedTable):
         self.date_column = date_column
         self._partition_by = [date_column, *split_by]
         self._empty = empty_table(spark, schema)
+        self._columns = self._empty.columns
 
     @property
     def dates(self) -> list[date]:
@@ -142,17 +150,18 @@ class DatedTable(_CommittedTable):
         if not paths:
             return self._empty
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.root)
-        return reader.parquet(*paths).select(*self._empty.columns)
+        return reader.parquet(*paths).select(*self._columns)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add ``rows`` to what is stored."""
-        self.replace([], rows, progress)
+        fragmented = [day for day in self.dates if len(self._folders[day.isoformat()]) >= MAX_FOLDERS_PER_DATE]
+        self.replace(fragmented, rows.select(*self._columns).union(self.read(fragmented)), progress)
 
     def replace(self, dates: Iterable[date], rows: DataFrame, progress: dict | None = None) -> None:
         """Drop the stored rows of ``dates`` and add ``rows``, in one step."""
         dropped = {day.isoformat() for day in dates}
         folders = {day: names for day, names in self._folders.items() if day not in dropped}
-        written = self._write(rows.select(*self._empty.columns), self._partition_by)
+        written = self._write(rows.select(*self._columns), self._partition_by)
         for name in files.list_names(self.spark, f"{self.root}/{written}"):
             column, _, value = name.partition("=")
             if column == self.date_column:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions.values import or_unknown
 from daybook.plans.payments.conversion import revenue_totals, to_usd
-from daybook.sources.stored import DatedTable
+from daybook.sources.stored import DatedTable, SnapshotTable
+from daybook.sources.tables import empty_table
 from daybook.streaming.runner import StreamJob
-from daybook.streaming.state import append_unseen
+from daybook.streaming.state import append_unseen, restate_dates
 
 
 class DailyRevenue(StreamJob):
@@ -21,13 +22,13 @@ class DailyRevenue(StreamJob):
         booked = "payment_id bigint, paid_date date, currency_code string, usd_amount double"
         totals = "paid_date date, currency_code string, n_payments bigint, n_unconverted bigint, usd_revenue double"
         self.booked = DatedTable(spark, f"{folder}/booked", booked, "paid_date")
-        self.totals = DatedTable(spark, f"{folder}/totals", totals, "paid_date")
+        self.totals = SnapshotTable(spark, f"{folder}/totals", empty_table(spark, totals))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         converted = to_usd(batch, self.lake).withColumn("paid_date", F.to_date("paid_at"))
         dates = append_unseen(self.booked, converted, ["payment_id"])
         by_day = self.booked.read(dates).groupBy("paid_date", or_unknown("currency_code").alias("currency_code"))
-        self.totals.replace(dates, by_day.agg(*revenue_totals()))
+        restate_dates(self.totals, F.col("paid_date"), dates, by_day.agg(*revenue_totals()))
 
     def result(self) -> DataFrame:
         return self.totals.read()

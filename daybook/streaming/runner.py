@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.errors import require_settings
+from daybook.errors import SettingsError, require_settings
 from daybook.sources import files
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import discarding_intermediates, scratch_folder
 from daybook.sources.tables import SCHEMAS
 
 
@@ -18,6 +18,9 @@ class StreamJob(ABC):
     # The input table whose rows arrive, which declares the stream's schema.
     source: str
 
+    # Whether files that arrive together must also be processed together.
+    needs_whole_deliveries = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         require_settings(folder=folder)
         self.spark = spark
@@ -37,11 +40,18 @@ def start(job: StreamJob, inbox: str, interval: str | None = None, max_files: in
 
     With an ``interval`` such as "5 minutes" it keeps watching; without, it stops once it has caught up.
     """
+    if max_files and job.needs_whole_deliveries:
+        raise SettingsError(f"{type(job).__name__} takes deliveries whole, so max_files cannot be set")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates(job.spark):
+            job.apply(batch, batch_id)
+
     reader = job.spark.readStream.schema(SCHEMAS[job.source]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = reader.parquet(inbox).writeStream.foreachBatch(job.apply).trigger(**trigger)
+    writer = reader.parquet(inbox).writeStream.foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", f"{job.folder}/checkpoint").start()
 
 

@@ -12,10 +12,10 @@ from daybook.operators.joins import lookup
 from daybook.plans.sessions import hours
 from daybook.plans.sessions.log import LOG_COLUMNS
 from daybook.plans.sessions.pairing import CLOSE, in_user_order, is_close, is_open, opens_of
-from daybook.sources.stored import DatedTable
-from daybook.sources.tables import SCHEMAS
+from daybook.sources.stored import DatedTable, SnapshotTable
+from daybook.sources.tables import SCHEMAS, empty_table
 from daybook.streaming.runner import StreamJob
-from daybook.streaming.state import append_unseen, holds_batch
+from daybook.streaming.state import append_unseen, holds_batch, restate_dates
 
 _EVENT_SCHEMA = SCHEMAS["users_sessions"]
 
@@ -91,22 +91,22 @@ class HourlyActivity(StreamJob):
         events = "id_user bigint, action string, date_action timestamp_ntz, event_date date"
         counts = "hour_start timestamp_ntz, n_opens bigint, n_closes bigint, n_other bigint, n_users bigint"
         self.events = DatedTable(spark, f"{folder}/events", events, "event_date")
-        self.counts = DatedTable(spark, f"{folder}/counts", f"{counts}, event_date date", "event_date")
+        self.counts = SnapshotTable(spark, f"{folder}/counts", empty_table(spark, counts))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         identity = ["id_user", "action", "date_action"]
         dates = append_unseen(self.events, _with_event_date(batch.select(*identity).distinct()), identity)
-        by_hour = self.events.read(dates).groupBy("event_date", clock.hour_start(F.col("date_action")).alias("hour_start"))
+        by_hour = self.events.read(dates).groupBy(clock.hour_start(F.col("date_action")).alias("hour_start"))
         counts = by_hour.agg(
             F.count_if(is_open()).alias("n_opens"),
             F.count_if(is_close()).alias("n_closes"),
             F.count_if(~is_open() & ~is_close()).alias("n_other"),
             F.count_distinct("id_user").alias("n_users"),
         )
-        self.counts.replace(dates, counts)
+        restate_dates(self.counts, F.to_date("hour_start"), dates, counts)
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("event_date")
+        return self.counts.read()
 
 
 class UnclosedSessionAlerts(StreamJob):

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from daybook.operators.joins import join_null_safe
-from daybook.sources.stored import DatedTable, distinct_dates
+from daybook.sources.stored import DatedTable, SnapshotTable, distinct_dates
 
 
 def holds_batch(table: DatedTable, batch_id: int) -> bool:
@@ -23,3 +23,8 @@ def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> li
     dates = distinct_dates(rows, table.date_column)
     table.append(join_null_safe(rows, table.read(dates).select(*keys), keys, "left_anti"))
     return dates
+
+
+def restate_dates(summary: SnapshotTable, day: Column, dates: Sequence[date], rows: DataFrame) -> None:
+    """Put ``rows`` in place of those whose ``day`` is among ``dates``, in a table too small to partition."""
+    summary.publish(summary.read().where(~day.isin(*dates)).unionByName(rows).hint("rebalance"))

@@ -14,6 +14,7 @@ class DimensionLoad(StreamJob):
     """
 
     source = "user_feed"
+    needs_whole_deliveries = True
 
     def __init__(self, spark: SparkSession, folder: str, versions: DataFrame) -> None:
         super().__init__(spark, folder)
