@@ -1,3 +1,10 @@
 """Daily warehouse jobs on Spark: session hours, a versioned user dimension and an exchange-rate lake."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the little Python code that they need, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -24,6 +25,7 @@ OPTIONS = {
     "dimension": {"help": "folder of the stored user dimension"},
     "lake": {"help": "folder of the rate lake"},
     "quarantine": {"help": "folder for records that cannot be loaded"},
+    "landing": {"help": "folder to add the raw answers to; it has the columns of rate_responses"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "namespace": {"help": "catalog namespace for the tables"},
     "table": {"help": "catalog table to define over the result, as namespace.table"},
@@ -65,6 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
     spark = build_session(f"daybook {command.__name__}")
     try:
         with discarding_intermediates(spark):

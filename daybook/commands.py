@@ -23,7 +23,7 @@ from daybook.sources.catalog import recreate_table
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.rate_service import HttpFetcher, RetryPolicy
 from daybook.sources.stored import SnapshotTable
-from daybook.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from daybook.sources.tables import SCHEMAS, read_table, read_tables
 from daybook.streaming import runner
 from daybook.streaming.feed import FeedIngest
 from daybook.streaming.payments import DailyRevenue
@@ -78,11 +78,13 @@ def log_load(spark: SparkSession, data: str, output: str, table: str) -> None:
     log.load_feed(feed, table, output, history)
 
 
-def facts_load(spark: SparkSession, data: str, output: str, dimension: str | None = None) -> None:
-    """Store the session facts by date."""
+def facts_load(
+    spark: SparkSession, data: str, output: str, dimension: str | None = None, first_day: date | None = None
+) -> None:
+    """Store the session facts by date, for the whole log or from a first day on."""
     events, accounts = read_tables(spark, data, "users_sessions", "user_accounts")
     versions = SnapshotTable(spark, dimension).read() if dimension else read_table(spark, data, "dim_user")
-    facts.load_session_facts(events, accounts, versions, output)
+    facts.load_session_facts(events, accounts, versions, output, first_day)
 
 
 def dimension_init(spark: SparkSession, data: str, output: str, namespace: str) -> None:
@@ -107,7 +109,7 @@ def dimension_load(
 def dimension_replay(spark: SparkSession, data: str, dimension: str, quarantine: str, table: str | None = None) -> None:
     """Apply the feed's batches that the dimension does not hold yet."""
     stored = _open_dimension(spark, data, dimension)
-    user_loads.replay_feed(stored, read_table(spark, data, "user_feed"), quarantine)
+    user_loads.replay_feed(stored, read_table(spark, data, "user_feed"), SnapshotTable(spark, quarantine))
     _point_table_at(stored, table)
 
 
@@ -123,6 +125,7 @@ def rates_fetch(
     data: str,
     lake: str,
     service_url: str,
+    landing: str,
     last_day: date,
     first_day: date | None = None,
     connections: int = requests.DEFAULT_CONNECTIONS,
@@ -130,13 +133,12 @@ def rates_fetch(
     delay: float = RetryPolicy.delay_seconds,
     timeout: float = RetryPolicy.timeout_seconds,
 ) -> None:
-    """Ask the service for the days that the lake lacks, or for a range of days, and add to rate_responses."""
+    """Ask the service for the days that the lake lacks, or for a range of days, and land its answers."""
     policy, bases = RetryPolicy(retries, delay, timeout), read_table(spark, data, "rate_bases")
     if first_day:
         wanted = requests.due_requests(bases, last_day, first_day)
     else:
         wanted = requests.pending_requests(bases, RateLake(spark, lake).read(), last_day)
-    landing = table_path(data, "rate_responses")
     tries = requests.fetch_requests(wanted, HttpFetcher(service_url), landing, policy, connections)
     require_none(requests.run_outcomes(tries).where(~F.col("ok")), "some requests got no usable answer")
 

@@ -41,9 +41,7 @@ def count_variants(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) ->
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The values of a foreign key that ``parent`` lacks, with their number of rows. As in SQL, nulls pass."""
     counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
-    known = parent.select(key, F.lit(True).alias("_known")).distinct()
-    # An anti join would be moved ahead of the counting, and shuffle every row.
-    return counts.join(known, key, "left").where(F.isnull("_known")).drop("_known")
+    return counts.join(parent.select(key).distinct(), key, "left_anti")
 
 
 def require_none(offenders: DataFrame, complaint: str) -> None:

@@ -40,7 +40,8 @@ def train(features: DataFrame, model: SnapshotTable, n_segments: int = 4) -> Non
     Each feature is divided by its standard deviation, and one that never varies is scaled to zero.
     ``features`` is read many times, so pass a stored table.
     """
-    n_users, *deviations = features.agg(F.count("*"), *(F.stddev_pop(name) for name in FEATURES)).first()
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
+    n_users, *deviations = features.agg(F.count("*"), *spreads).first()
     scaling = [1 / deviation if deviation else 0.0 for deviation in deviations]
     centres = [[0.0] * len(FEATURES)]
     if n_users:

@@ -58,6 +58,11 @@ def is_good() -> Column:
     return F.isnull("reason")
 
 
+def keep_bad_bodies(decoded: DataFrame) -> DataFrame:
+    """Keep the raw text only of the responses that are bound for a quarantine."""
+    return decoded.withColumn("body", F.when(~is_good(), F.col("body")))
+
+
 def best_answers(decoded: DataFrame) -> DataFrame:
     """For each base and day, its latest good response, or else its latest response with no ``rates``.
 
@@ -88,8 +93,7 @@ def rejects(responses: DataFrame) -> DataFrame:
 
     They are ``recovered`` if any response for the same base and day, earlier or later, is good.
     """
-    verdicts = decode(responses).select(*responses.columns, "reason")
-    verdicts = materialize(verdicts.withColumn("body", F.when(~is_good(), F.col("body"))), "response-verdicts")
+    verdicts = materialize(keep_bad_bodies(decode(responses)).select(*responses.columns, "reason"), "verdicts")
     answered = verdicts.where(is_good()).select(*REQUEST, F.lit(True).alias("recovered")).distinct()
     return lookup(verdicts.where(~is_good()), answered, REQUEST).fillna(False, "recovered")
 

@@ -1,10 +1,7 @@
 """Which currencies move together."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +10,6 @@ from daybook.plans.rates.quotes import PAIR
 from daybook.plans.rates.series import moves
 from daybook.sources.scratch import materialize
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_SIZE = 256
 
 # A move beyond this factor, up or down, is taken for a data error.

@@ -1,6 +1,7 @@
 """Tying facts to the version of their user that held when they happened."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,15 @@ def session_facts(events: DataFrame, accounts: DataFrame, versions: DataFrame) -
     return facts.select("open_id", "id_user", "session_date", "duration_us", "user_bk", "user_sk")
 
 
-def load_session_facts(events: DataFrame, accounts: DataFrame, versions: DataFrame, output: str) -> DataFrame:
-    """Store :func:`session_facts` by date, replacing the dates that it has, and return the table."""
+def load_session_facts(
+    events: DataFrame, accounts: DataFrame, versions: DataFrame, output: str, first_day: date | None = None
+) -> DataFrame:
+    """Store :func:`session_facts` by date, replacing the dates that it has, and return the table.
+
+    With ``first_day``, earlier events are not read and earlier dates are left as they are.
+    """
+    if first_day:
+        events = events.where(F.to_date("date_action") >= first_day)
     facts = session_facts(events, accounts, versions)
     replace_partitions(facts.hint("rebalance", "session_date"), output, "session_date")
     return events.sparkSession.read.schema(facts.schema).parquet(output).select(*facts.columns)

@@ -13,7 +13,7 @@ from daybook.operators.quality import require_primary_key
 from daybook.operators.reduce import latest_per_key
 from daybook.sources.catalog import recreate_table
 from daybook.sources.scratch import materialize
-from daybook.sources.stored import SnapshotTable, replace_partitions
+from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import SCHEMAS
 
 USERS = scd.Dimension("user_sk", business_key=("user_bk",), overwritten=("name",), versioned=("country", "city"))
@@ -79,13 +79,13 @@ def load_in_steps(dimension: SnapshotTable, staging: DataFrame, load_time: datet
 
 
 def replay_feed(
-    dimension: SnapshotTable, feed: DataFrame, quarantine: str, batches_per_pass: int = BATCHES_PER_PASS
+    dimension: SnapshotTable, feed: DataFrame, quarantine: SnapshotTable, batches_per_pass: int = BATCHES_PER_PASS
 ) -> DataFrame:
     """Apply the feed's batches that are newer than the last one in the dimension, oldest first.
 
     A batch is the records of one ``load_ts``, and stages the last one sent for each key. Records without
-    a key go to the folder ``quarantine``. The dimension is stored together with the time of its last
-    batch, so a restart neither repeats nor skips one.
+    a key are quarantined. The dimension is stored together with the time of its last batch, so a restart
+    neither repeats nor skips one.
     """
     if batches_per_pass < 1:
         raise SettingsError(f"batches_per_pass must be at least 1, got {batches_per_pass}")
@@ -99,7 +99,7 @@ def replay_feed(
         if due:
             last = due[-1].load_ts
             records = backlog.where(load_ts <= timestamp(last))
-            replace_partitions(keyless_records(records), quarantine, "load_ts")
+            quarantine.include(keyless_records(records))
             staged = latest_per_key(records.dropna(subset="user_bk"), ["user_bk", "load_ts"], ["change_id"])
             merged = scd.merge_batches(stored_versions(dimension), staged, USERS, "load_ts")
             dimension.publish(merged, batch_progress(last))

@@ -64,7 +64,7 @@ def user_dimension_load_resumed(spark: SparkSession, data_dir: str) -> DataFrame
 def user_dimension_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the whole backlog of nightly batches."""
     feed = read_table(spark, data_dir, "user_feed")
-    after = loads.replay_feed(_dimension(spark, data_dir), feed, scratch_folder(spark, "keyless-records"))
+    after = loads.replay_feed(_dimension(spark, data_dir), feed, scratch_table(spark, "keyless-records"))
     return load_result(after, _versions(spark, data_dir))
 
 

@@ -6,7 +6,6 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.errors import SettingsError, require_settings
 from daybook.plans.rates.loads import load_day
@@ -57,7 +56,7 @@ def _load_dimension(spark: SparkSession, settings: NightlySettings) -> DataFrame
 def _load_rates(spark: SparkSession, settings: NightlySettings) -> DataFrame:
     lake = RateLake(spark, f"{settings.output}/rates")
     load_day(settings.rate_day, *read_tables(spark, settings.data_dir, "rate_bases", "rate_responses"), lake)
-    return lake.read().where(F.col("logical_date") == settings.rate_day)
+    return lake.read(settings.rate_day)
 
 
 # Each job stores its output and returns it as stored. All are safe to repeat.

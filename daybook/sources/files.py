@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path fits a pattern with wildcards."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -4,6 +4,8 @@
 is earlier on weekends and holidays, is kept inside the files as ``rate_date``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.errors import require_settings
@@ -31,11 +33,15 @@ class RateLake:
         """Where loads record how each request fared. Readers of the lake skip this folder."""
         return f"{self.root}/_meta/load_log"
 
-    def read(self) -> DataFrame:
-        """All stored rates. Filters on the base or the logical date skip whole folders."""
-        if not files.exists(self.spark, self.root):
+    def read(self, day: date | None = None) -> DataFrame:
+        """All stored rates, or those of one ``day`` without listing the others.
+
+        Filters on the base or the logical date skip whole folders.
+        """
+        folders = f"{self.root}/base_currency=*/date={day}" if day else self.root
+        if not files.any_match(self.spark, folders):
             return empty_table(self.spark, SCHEMAS["rate_lake"])
-        stored = self.spark.read.schema(_STORED_SCHEMA).parquet(self.root)
+        stored = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.root).parquet(folders)
         # Folder names cannot tell empty text from null, and a base is never null.
         return stored.fillna("", "base_currency").withColumnRenamed("date", "logical_date").select(*LAKE_COLUMNS)
 

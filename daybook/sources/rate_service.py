@@ -1,7 +1,6 @@
 """Asking the rate service for many bases and days at once, from the executors, with retries."""
 
 import json
-import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,12 +12,10 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from daybook.errors import SettingsError
 
 FIRST_ERROR_STATUS = 400
 
@@ -47,7 +44,7 @@ class RetryPolicy:
 
     def __post_init__(self) -> None:
         if self.retries < 0 or self.delay_seconds < 0 or self.timeout_seconds <= 0:
-            raise ValueError(f"retries and delay cannot be negative, and the timeout must be positive: {self}")
+            raise SettingsError(f"retries and delay cannot be negative, and the timeout must be positive: {self}")
 
 
 class Answer(NamedTuple):

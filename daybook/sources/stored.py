@@ -7,6 +7,7 @@ file carries the job's ``progress``, so rows and progress cannot disagree after
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -17,6 +18,8 @@ from daybook.errors import ConcurrentWriteError
 from daybook.sources import files
 from daybook.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 # A date that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_DATE = 32
 
@@ -64,6 +67,7 @@ class _CommittedTable:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has moved past version {self.version}") from error
         self.version, self._commit = self.version + 1, commit
+        logger.info("published version %d of %s", self.version, self.root)
 
 
 class SnapshotTable(_CommittedTable):

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup
-from daybook.plans.rates.answers import RECENCY, best_answers, decode, is_good, rate_rows
+from daybook.plans.rates.answers import RECENCY, best_answers, decode, is_good, keep_bad_bodies, rate_rows
 from daybook.sources.rate_lake import REQUEST, RateLake
 from daybook.sources.scratch import materialize
-from daybook.sources.stored import DatedTable, distinct_dates, replace_partitions
+from daybook.sources.stored import DatedTable, distinct_dates
+from daybook.sources.tables import SCHEMAS
 from daybook.streaming.runner import StreamJob
+from daybook.streaming.state import holds_batch
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.trunc("logical_date", "month"))
 
 
 class LakeLoad(StreamJob):
@@ -23,20 +29,21 @@ class LakeLoad(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.lake = RateLake(spark, f"{folder}/rates")
-        self.quarantine = f"{folder}/quarantine"
-        schema = "base_currency string, logical_date date, fetched_at timestamp_ntz, response_id bigint, month date"
-        self.origins = DatedTable(spark, f"{folder}/origins", schema, "month")
+        origins = "base_currency string, logical_date date, fetched_at timestamp_ntz, response_id bigint, month date"
+        rejects = f"{SCHEMAS[self.source]}, reason string, month date"
+        self.origins = DatedTable(spark, f"{folder}/origins", origins, "month")
+        self.quarantine = DatedTable(spark, f"{folder}/quarantine", rejects, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = materialize(decode(batch).withColumn("body", F.when(~is_good(), F.col("body"))), "decoded")
-        rejected = decoded.where(~is_good()).select(*batch.columns, "reason", F.lit(batch_id).alias("batch_id"))
-        replace_partitions(rejected, self.quarantine, "batch_id")
+        decoded = materialize(keep_bad_bodies(decode(batch)), "decoded-responses")
+        if not holds_batch(self.quarantine, batch_id):
+            self.quarantine.append(_with_month(decoded.where(~is_good())), {"batch_id": batch_id})
 
-        month = F.trunc("logical_date", "month")
-        origins = self.origins.read(distinct_dates(decoded, month)).select(*REQUEST, F.struct(*RECENCY).alias("origin"))
+        months = distinct_dates(_with_month(decoded), "month")
+        origins = self.origins.read(months).select(*REQUEST, F.struct(*RECENCY).alias("origin"))
         is_outdated = F.struct(*RECENCY) <= F.col("origin")
         newer = lookup(best_answers(decoded.where(is_good())), origins, REQUEST, "left_anti", also=is_outdated)
-        newer = materialize(newer.withColumn("month", month), "newer-answers")
+        newer = materialize(_with_month(newer), "newer-answers")
         self.lake.replace_days(rate_rows(newer))
         self.origins.upsert(newer.select(*REQUEST, *RECENCY, "month"), [*REQUEST, "month"])
 

@@ -19,7 +19,7 @@ class DimensionLoad(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, versions: DataFrame) -> None:
         super().__init__(spark, folder)
         self.dimension = SnapshotTable(spark, f"{folder}/dim_user", versions)
-        self.quarantine = f"{folder}/quarantine"
+        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         replay_feed(self.dimension, batch, self.quarantine)

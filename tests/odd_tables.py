@@ -20,7 +20,7 @@ KEYS = ["hot"] * 12 + ["", " ", "K1", "ключ", "\uffff", "😀", None, *(f"k{
 NAMES = ["Ann", "ann ", "Bo", "\u00e9", "e\u0301", "", None, *(f"Name {n}" for n in range(6))]
 COUNTRIES = ["Aland"] * 5 + ["Boria", "Boria", "aland", "", "(unknown)", "(all)", None]
 CITIES = ["Port"] * 5 + ["Hill", "Port ", "(all)", None]
-BASES = ["USD", "AAA", "usd", "007", "a/b=%41 :", ""]
+BASES = ["USD", "AAA", "usd", "007", "Ω/b=%41 :", ""]
 CODES = ["USD", "AAA", "BBB", "PEG", "aaa", "", "Ω"]
 
 DAYS = [datetime(2025, 9, 1), datetime(2025, 10, 5), *(datetime(2025, 10, day) for day in (8, *range(17, 32)))]

@@ -9,7 +9,7 @@ from daybook.errors import DataQualityError
 from daybook.operators import scd
 from daybook.operators.reduce import latest_per_key
 from daybook.operators.scd import BEGINNING, OPEN_END
-from daybook.plans.users import history, loads, repairs
+from daybook.plans.users import facts, history, loads, repairs
 from daybook.sources.scratch import scratch_table
 from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_table, read_tables
@@ -145,24 +145,25 @@ def test_batches_in_one_pass_equal_batches_in_turn(spark, odd_data, odd_dimensio
     assert at_once == without_keys(odd_dimension.read())
 
 
-def test_a_stopped_replay_neither_repeats_nor_skips_a_batch(spark, odd_data, odd_dimension, folder, monkeypatch):
-    feed = read_table(spark, odd_data, "user_feed")
-    undisturbed = loads.replay_feed(scratch_table(spark, "twin", odd_dimension.read()), feed, f"{folder}/twin")
+def test_a_stopped_replay_neither_repeats_nor_skips_a_batch(spark, odd_data, odd_dimension, monkeypatch):
+    feed, quarantine = read_table(spark, odd_data, "user_feed"), scratch_table(spark, "quarantine")
+    twin = scratch_table(spark, "twin", odd_dimension.read())
+    undisturbed = loads.replay_feed(twin, feed, scratch_table(spark, "twin-quarantine"))
 
     stop_at(monkeypatch, SnapshotTable, "publish", call=2)
     with pytest.raises(Stop):
-        loads.replay_feed(odd_dimension, feed, f"{folder}/quarantine", batches_per_pass=2)
+        loads.replay_feed(odd_dimension, feed, quarantine, batches_per_pass=2)
     reopened = SnapshotTable(spark, odd_dimension.root)
     assert loads.last_batch(reopened) == at("2025-11-03 02:00")
 
-    resumed = loads.replay_feed(reopened, feed, f"{folder}/quarantine", batches_per_pass=2)
+    resumed = loads.replay_feed(reopened, feed, quarantine, batches_per_pass=2)
     assert without_keys(resumed) == without_keys(undisturbed)
-    assert spark.read.parquet(f"{folder}/quarantine").count() == loads.keyless_records(feed).count() > 0
+    assert rows_of(quarantine.read()) == rows_of(feed.where("user_bk is null").distinct()) != []
 
 
-def test_batches_that_were_rolled_back_are_applied_again(spark, dimension, folder):
+def test_batches_that_were_rolled_back_are_applied_again(spark, dimension):
     records = [(1, LOAD, None, "moved", "a", "Y", "q"), (2, LATER, None, "moved", "a", "Z", "r")]
-    feed, quarantine = frame(spark, "user_feed", records), f"{folder}/quarantine"
+    feed, quarantine = frame(spark, "user_feed", records), scratch_table(spark, "quarantine")
     loaded = without_keys(loads.replay_feed(dimension, feed, quarantine))
     assert repairs.roll_back(dimension, LOAD).where("reopened").first().country == "Y"
     assert without_keys(loads.replay_feed(dimension, feed, quarantine)) == loaded
@@ -206,3 +207,12 @@ def test_a_rebuilt_history_is_a_sound_dimension(spark, odd_data, odd_dimension):
     assert history.integrity_faults(rebuilt).isEmpty()
     assert rebuilt.select("user_sk").dropna().distinct().count() == rebuilt.count()
     assert rows_of(quarantine.read().select("reason").distinct()) == [("null_key",), ("null_start",)]
+
+
+def test_reloading_recent_facts_doubles_nothing_and_keeps_older_files(spark, odd_data, folder):
+    inputs = read_tables(spark, odd_data, "users_sessions", "user_accounts", "dim_user")
+    loaded = facts.load_session_facts(*inputs, folder)
+    expected, oldest_file = rows_of(loaded), min(loaded.inputFiles())
+    reloaded = facts.load_session_facts(*inputs, folder, first_day=at("2025-10-20").date())
+    assert rows_of(reloaded) == expected
+    assert oldest_file in reloaded.inputFiles()

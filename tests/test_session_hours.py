@@ -27,7 +27,6 @@ CASES = {
     "across midnight": (["open 29 23:00", "close 30 02:00"], {29: 3.0}),
     "tie with the open first": (["open 30 08:00", "close 30 08:00"], {30: 0.0}),
     "tie with the close first": (["close 30 08:00", "open 30 08:00"], {30: 4.0}),
-    "several days": (["open 23 22:00", "close 24 00:15", "open 28 20:00", "close 28 21:30"], {23: 2.25, 28: 1.5}),
 }
 
 
@@ -55,6 +54,29 @@ def test_case(report, user, case):
     assert {row.session_date.day: row.total_hours for row in report if row.id_user == user} == CASES[case][1]
 
 
+def test_a_week_of_seven_users(spark):
+    # User, open, close if any, and the hours expected on the date of the open.
+    sessions = [
+        (1, "21 20:00", "21 21:30", 1.5),
+        (1, "23 22:00", "24 00:15", 2.25),
+        (1, "28 20:00", "28 22:15", 2.25),
+        (2, "28 01:00", "28 03:00", 2.0),
+        (2, "29 22:00", "30 00:30", 2.5),
+        (3, "30 09:00", None, 3.0),
+        (4, "30 10:00", None, 2.0),
+        (5, "29 06:30", None, 29.5),
+        (6, "25 21:15", "25 23:45", 2.5),
+        (6, "29 02:00", "29 03:30", 1.5),
+        (7, "30 11:00", None, 1.0),
+    ]
+    users = [[] for _ in range(8)]
+    for user, opened, closed, _ in sessions:
+        users[user] += [f"open {opened}", f"close {closed}"] if closed else [f"open {opened}"]
+    expected = [(user, at(f"2024-01-{opened}").date(), total) for user, opened, _, total in sessions]
+    for whole_seconds in (False, True):
+        assert hours.daily_hours(log_of(spark, *users), NOW, whole_seconds=whole_seconds).collect() == expected
+
+
 def test_report_is_sorted(report):
     assert report == sorted(report)
 

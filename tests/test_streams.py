@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from daybook.errors import SettingsError
 from daybook.plans.defaults import REPORT_TIME
+from daybook.plans.rates.sql import RATES_PAYLOAD_REJECTS
 from daybook.plans.sessions.sql import DAILY_SESSION_HOURS
 from daybook.sources import files
 from daybook.sources.tables import read_table
@@ -68,7 +69,13 @@ def test_shuffled_arrival_with_stops(spark, odd_data, folder, inbox, monkeypatch
             catch_up(stopping(spark, folder, *arguments), str(inbox), max_files=1)
     job = kind(spark, folder, *arguments)
     catch_up(job, str(inbox), max_files=1)
+    # A file without rows makes an empty batch.
+    pq.write_table(table.slice(0, 0), inbox / "empty.parquet")
+    catch_up(job, str(inbox))
     assert_matches_sql(job.result(), expected, odd_data)
+    if kind is LakeLoad:
+        rejects = f"SELECT response_id, reason FROM ({RATES_PAYLOAD_REJECTS})"
+        assert_matches_sql(job.quarantine.read().select("response_id", "reason"), rejects, odd_data)
 
 
 def test_a_late_event_undoes_a_pair_without_touching_older_dates(spark, folder, deliver):
