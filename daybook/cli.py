@@ -73,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with discarding_intermediates(spark):
             command(spark, **options)
-    except (SettingsError, DataQualityError, ConcurrentWriteError) as refusal:
+    except (SettingsError, DataQualityError, ConcurrentWriteError, FileNotFoundError) as refusal:
         print(f"daybook: {refusal}", file=sys.stderr)
         return 1
     return 0

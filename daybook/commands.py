@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.errors import require_settings
-from daybook.functions.clock import read_clock
 from daybook.operators.quality import require_none
 from daybook.plans.rates import loads as rate_loads
 from daybook.plans.rates import maintenance, requests
@@ -198,7 +197,7 @@ def stream(
     """Run a streaming job over the files that arrive in a folder."""
     kind, arguments = STREAMS[job], []
     if kind is DailyHours:
-        arguments = [read_clock(now)]
+        arguments = [now]
     elif kind in (DimensionLoad, DailyRevenue):
         require_settings(data=data)
         arguments = [read_table(spark, data, "dim_user" if kind is DimensionLoad else "rate_lake")]

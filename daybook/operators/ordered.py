@@ -33,7 +33,12 @@ _SLICE, _CUT_NO = "_slice", "_cut_no"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows arranged for per-key window calculations. Start with :meth:`of`, end with :meth:`to_frame`."""
+    """Rows arranged for per-key window calculations. For example::
+
+        OrderedRows.of(events, ["user"], ["time", "id"]).with_next(next_time="time").to_frame()
+
+    gives what ``lead("time")`` over each user's events would.
+    """
 
     _rows: DataFrame
     _keys: tuple[str, ...]
@@ -74,24 +79,21 @@ class OrderedRows:
 
     def with_max_before(self, name: str, value: Column) -> OrderedRows:
         """Add the greatest ``value`` among the key's earlier rows; null if they have none."""
-        return self._with_running(name, F.max, value, F.greatest, F.asc)
-
-    def with_min_after(self, name: str, value: Column) -> OrderedRows:
-        """Add the least ``value`` among the key's later rows; null if they have none."""
-        return self._with_running(name, F.min, value, F.least, F.desc)
+        return self._with_running(name, F.max, value, F.greatest)
 
     def with_row_number(self, name: str) -> OrderedRows:
         """Number each key's rows from 1."""
         one = F.lit(1).cast("long")
-        return self._with_running(name, F.sum, one, lambda near, far: or_zero(near) + or_zero(far) + 1, F.asc)
+        return self._with_running(name, F.sum, one, lambda near, far: or_zero(near) + or_zero(far) + 1)
 
-    def _window(self, direction: Callable) -> WindowSpec:
+    @property
+    def _window(self) -> WindowSpec:
         partition = [*self._keys, _SLICE] if self._sliced else self._keys
-        return Window.partitionBy(*partition).orderBy(*map(direction, self._order))
+        return Window.partitionBy(*partition).orderBy(*self._order)
 
     def _with_neighbour(self, shift: Callable, sources: dict, cut_row_slice: Column) -> OrderedRows:
         """A cut's own row joins the slices on both sides of it, so every adjacent pair shares a slice."""
-        neighbours = {name: shift(source).over(self._window(F.asc)) for name, source in sources.items()}
+        neighbours = {name: shift(source).over(self._window) for name, source in sources.items()}
         if not self._sliced:
             return self.with_columns(**neighbours)
         cut_no = F.col(_CUT_NO)
@@ -99,15 +101,13 @@ class OrderedRows:
         rows = self._rows.withColumn(_SLICE, F.explode(slices)).withColumns(neighbours)
         return replace(self, _rows=rows.where(cut_no.isNull() | (F.col(_SLICE) == cut_row_slice)))
 
-    def _with_running(
-        self, name: str, aggregate: Callable, value: Column, combine: Callable, direction: Callable
-    ) -> OrderedRows:
+    def _with_running(self, name: str, aggregate: Callable, value: Column, combine: Callable) -> OrderedRows:
         """Combine the aggregate of the slice's earlier rows with that of the key's earlier slices."""
         earlier = (Window.unboundedPreceding, -1)
-        within_slice = aggregate(value).over(self._window(direction).rowsBetween(*earlier))
+        within_slice = aggregate(value).over(self._window.rowsBetween(*earlier))
         if not self._sliced:
             return self.with_columns(**{name: combine(within_slice, F.lit(None))})
-        earlier_slices = Window.partitionBy(*self._keys).orderBy(direction(_SLICE)).rowsBetween(*earlier)
+        earlier_slices = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(*earlier)
         carried = (
             self._rows.where(F.isnotnull(_SLICE))
             .groupBy(*self._keys, _SLICE)

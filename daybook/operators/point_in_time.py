@@ -56,11 +56,19 @@ def attach_version(
     short = materialize(short, "timeline")
     if long is None:
         return compare_with(short, facts)
-    long = materialize(long, "long-timeline")
-    long_keys = materialize(long.select(*keys, F.lit(True).alias("_long")).distinct(), "long-keys")
-    marked = materialize(lookup(facts, long_keys, keys), "facts")
-    ordinary, others = marked.where(F.isnull("_long")).drop("_long"), marked.where("_long").drop("_long")
-    return compare_with(short, ordinary).unionByName(_merge_with(long, others, fact_id, at, keys, columns))
+
+    # The facts of long histories are put into one sequence with the starts of their key's periods, where
+    # each fact follows the only period that can contain it.
+    period = F.struct(VALID_FROM, VALID_TO, *columns).alias("_period")
+    starts = materialize(long.select(*keys, F.col(VALID_FROM).alias(at), period, F.lit(True).alias("_long")), "starts")
+    marked = lookup(facts, materialize(starts.select(*keys, "_long").distinct(), "long-keys"), keys)
+    mixed = materialize(marked.unionByName(starts, allowMissingColumns=True), "facts-and-starts")
+    sequence = OrderedRows.of(mixed.where("_long"), keys, [at, fact_id]).with_max_before("_latest", F.col("_period"))
+    holding = F.when(F.col(at) < F.col("_latest")[VALID_TO], F.col("_latest"))
+    merged = sequence.with_columns(**{name: holding[name] for name in columns}).to_frame().where(F.isnull("_period"))
+
+    ordinary = mixed.where(F.isnull("_long")).select(*facts.columns)
+    return compare_with(short, ordinary).unionByName(merged.select(*facts.columns, *columns))
 
 
 def _contains(moment: Column) -> Column:
@@ -79,7 +87,8 @@ def _timelines(versions: DataFrame, spec: Dimension, columns: Sequence[str]) ->
     claim = F.struct(VALID_FROM, spec.surrogate_key, VALID_TO, F.struct(*columns).alias("values"))
     sound = versions.dropna(subset=keys).where(F.col(VALID_FROM) < F.col(VALID_TO))
     claims = sound.select(*keys, claim.alias("_claim"))
-    long_keys = sound.groupBy(*keys).count().where(F.col("count") > _short_history(versions))
+    short_history = int(versions.sparkSession.conf.get(SHORT_HISTORY_SETTING, str(DEFAULT_SHORT_HISTORY)))
+    long_keys = sound.groupBy(*keys).count().where(F.col("count") > short_history)
 
     def periods(resolved: DataFrame) -> DataFrame:
         return resolved.select(*keys, VALID_FROM, VALID_TO, "_claim.values.*")
@@ -91,10 +100,6 @@ def _timelines(versions: DataFrame, spec: Dimension, columns: Sequence[str]) ->
     return periods(_resolve_in_arrays(short, keys)), periods(_resolve_in_blocks(long, keys))
 
 
-def _short_history(versions: DataFrame) -> int:
-    return int(versions.sparkSession.conf.get(SHORT_HISTORY_SETTING, str(DEFAULT_SHORT_HISTORY)))
-
-
 def _resolve_in_arrays(claims: DataFrame, keys: list[str]) -> DataFrame:
     """Cut each key's time at all of its bounds, and give each stretch to the greatest claim on it."""
     history = F.col("_claims")
@@ -148,15 +153,3 @@ def _resolve_in_blocks(claims: DataFrame, keys: list[str]) -> DataFrame:
     probes = stretches.withColumn("_largest", largest).withColumn("_size", sizes_up_to(F.col("_largest")))
     found = lookup(probes.withColumn("_block", block_of(F.col("_no"))), filed, [*keys, "_size", "_block"], "inner")
     return found.groupBy(*keys, VALID_FROM, VALID_TO).agg(F.max("_claim").alias("_claim"))
-
-
-def _merge_with(
-    periods: DataFrame, facts: DataFrame, fact_id: str, at: str, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Put facts and period starts into one sequence per key, so that each fact follows its only candidate."""
-    period = F.struct(VALID_FROM, VALID_TO, *columns)
-    starts = periods.select(*keys, F.col(VALID_FROM).alias(at), period.alias("_period"))
-    merged = materialize(facts.unionByName(starts, allowMissingColumns=True), "facts-and-periods")
-    carried = OrderedRows.of(merged, keys, [at, fact_id]).with_max_before("_latest", F.col("_period")).to_frame()
-    holding = F.when(F.col(at) < F.col("_latest")[VALID_TO], F.col("_latest"))
-    return carried.where(F.isnotnull(fact_id)).select(*facts.columns, *(holding[name].alias(name) for name in columns))

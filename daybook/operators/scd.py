@@ -167,4 +167,4 @@ def _with_staged(versions: DataFrame, staging: DataFrame, spec: Dimension, how:
 
 
 def _with_new_keys(rows: DataFrame, spec: Dimension) -> DataFrame:
-    return rows.select(F.expr("uuid()").alias(spec.surrogate_key), "*")
+    return rows.select(F.uuid().alias(spec.surrogate_key), "*")

@@ -77,29 +77,25 @@ def attribute_to_sessions(payments: DataFrame, events: DataFrame) -> DataFrame:
     """Each payment with the closed session of its user in which it was made, if any.
 
     Payments are sorted in among their users' events, after those of the same time. A payment lies in a
-    closed session exactly if the event before it is an open and the event after it is a close, so no
-    sessions have to be built and no payment is compared with more than two events.
+    closed session exactly if the event before it is an open and the event after it is a close. So no
+    payment is compared with more than two events, and only sessions with a payment are ever built.
     """
     made = materialize(payments.select("payment_id", "id_user", "paid_at").distinct(), "payments")
-    by_users, anonymous = made.where(F.isnotnull("id_user")), made.where(F.isnull("id_user"))
     moments = events.select("id_user", "date_action", F.lit(False).alias("is_payment"), "id", "action").union(
-        by_users.select("id_user", "paid_at", F.lit(True), "payment_id", F.lit(None))
+        made.dropna(subset="id_user").select("id_user", "paid_at", F.lit(True), "payment_id", F.lit(None))
     )
-    event = F.when(~F.col("is_payment"), F.struct("date_action", "id", "action"))
-    located = (
+    is_payment = F.col("is_payment")
+    since_open = clock.to_seconds(clock.micros_between(F.col("last_event.date_action"), F.col("date_action")))
+    after_opens = (
         OrderedRows.of(moments, ["id_user"], ["date_action", "is_payment", "id"])
-        .with_max_before("before", event)
-        .with_min_after("after", event)
+        .with_previous(follows_payment=is_payment)
+        .with_max_before("last_event", F.when(~is_payment, F.struct("date_action", "id", "action")))
         .to_frame()
-        .where("is_payment")
+        .where(is_open("last_event.action") & (is_payment | (F.col("follows_payment") & is_close())))
+        .select(is_payment, "id", F.col("last_event.id").alias("open_id"), since_open.alias("seconds"))
     )
-    in_session = is_open("before.action") & is_close("after.action")
-    opened = F.when(in_session, F.col("before.date_action"))
-    attributed = located.select(
-        F.col("id").alias("payment_id"),
-        "id_user",
-        F.when(in_session, F.col("before.id")).alias("open_id"),
-        clock.to_seconds(clock.micros_between(opened, F.col("date_action"))).alias("seconds_in"),
-        clock.to_seconds(clock.micros_between(opened, F.col("after.date_action"))).alias("session_seconds"),
-    )
-    return attributed.unionByName(anonymous.drop("paid_at"), allowMissingColumns=True)
+    after_opens = materialize(after_opens, "payments-and-closes")
+    candidates = after_opens.where(is_payment).select(F.col("id").alias("payment_id"), "open_id", "seconds")
+    closes = after_opens.where(~is_payment).select("open_id", F.col("seconds").alias("session_seconds"))
+    attributed = lookup(candidates.withColumnRenamed("seconds", "seconds_in"), closes, ["open_id"], "inner")
+    return made.drop("paid_at").join(attributed, "payment_id", "left")

@@ -11,46 +11,53 @@ from daybook.sources.rate_lake import LAKE_COLUMNS, REQUEST
 from daybook.sources.rate_service import FIRST_ERROR_STATUS
 from daybook.sources.scratch import materialize
 
-# A body is read under two schemas. The lenient one takes any value as text and shows the document's shape.
-# The typed one takes only numbers as rates, and tells a date that is null from one that is absent.
-LENIENT_SCHEMA = "array<struct<date: string, rates: map<string, string>, end_mark: bigint>>"
-TYPED_SCHEMA = "struct<date: variant, rates: map<string, double>>"
+# Under this schema the rates are null unless all are numbers or nulls, and the date is null only if absent.
+BODY_SCHEMA = "date variant, rates map<string, double>"
+
+# This one takes any value as text, and is consulted to tell why a field came out null under the other.
+_LENIENT_SCHEMA = "date string, rates map<string, string>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 RECENCY = ["fetched_at", "response_id"]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object; never null.
+
+    Spark's parser ignores whatever follows the first value, and reads on after errors inside the fields
+    that it is asked for. So the text is put into an array ahead of a mark, and only the mark is asked for.
+    """
+    mark = F.xxhash64(text)
+    marked = F.concat(F.lit("["), text, F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]"))
+    values = F.from_json(marked, "array<struct<end_mark: bigint>>", _STANDARD_JSON)
+    is_mark = F.transform(values, lambda value: F.when(value.isNotNull(), value["end_mark"].eqNullSafe(mark)))
+    return is_mark.eqNullSafe(F.lit([False, True]))
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Add why each response is unusable (``reason``, null if it is good), its ``rate_date`` and ``rates``.
 
     The rate date is the body's own, or the logical date if the body has no such field. The body's base
     and any other fields are ignored.
     """
-    # Spark's parser stops after the first value and would accept anything behind it. Read as an array
-    # with a mark at the end, a body passes only if it is exactly one value.
-    mark = F.xxhash64("body")
-    marked = F.concat(F.lit("["), "body", F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]"))
-    parsed = responses.withColumns(
-        {
-            "_values": F.from_json(marked, LENIENT_SCHEMA, _STANDARD_JSON),
-            "_typed": F.from_json("body", TYPED_SCHEMA, _STANDARD_JSON),
-        }
-    )
-    document, typed = F.get("_values", 0), F.col("_typed")
-    is_one_object = (F.size("_values") == 2) & (F.get("_values", 1)["end_mark"] == mark) & document.isNotNull()
-    body_date = parse_date(document["date"])
+    rates, day = F.col("_document.rates"), F.col("_document.date")
+    lenient = F.from_json("body", _LENIENT_SCHEMA, _STANDARD_JSON)
+    date_text = F.when(day.isNull(), lenient["date"]).otherwise(day.cast("string"))
+    body_date = parse_date(day.cast("string"))
     reason = (
         F.when(F.isnull("http_status"), "timeout")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(~is_true(is_one_object), "bad_json")
-        .when(~is_true(F.size(document["rates"]) > 0), "no_rates")
-        .when(~is_true(F.size(typed["rates"]) == F.size(document["rates"])), "bad_rate")
-        .when(document["date"].isNotNull() & body_date.isNull(), "bad_date")
+        .when(~is_json_object(F.col("body")), "bad_json")
+        .when(~is_true(F.size(rates) > 0), F.when(F.size(lenient["rates"]) > 0, "bad_rate").otherwise("no_rates"))
+        .when(date_text.isNotNull() & body_date.isNull(), "bad_date")
+    )
+    rate_date = F.when(day.isNull(), F.col("logical_date")).otherwise(body_date)
+    return (
+        responses.withColumn("_document", F.from_json("body", BODY_SCHEMA, _STANDARD_JSON))
+        .withColumns({"reason": reason, "rate_date": rate_date, "rates": F.map_entries(rates)})
+        .drop("_document")
     )
-    rate_date = F.when(typed["date"].isNull(), F.col("logical_date")).otherwise(body_date)
-    decoded = parsed.withColumns({"reason": reason, "rate_date": rate_date, "rates": F.map_entries(typed["rates"])})
-    return decoded.drop("_values", "_typed")
 
 
 def is_good() -> Column:

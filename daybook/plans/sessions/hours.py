@@ -1,8 +1,8 @@
 """The hours report: time spent per user and day over the last few days, and its variants."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.errors import SettingsError, require_settings
@@ -15,11 +15,9 @@ from daybook.sources.scratch import materialize
 from daybook.sources.stored import DatedTable, replace_partitions
 
 REPORT_DAYS = 10
+NOON = timedelta(hours=12)
 USER_DAY = ["id_user", "session_date"]
 
-# The stored report keeps exact totals, so that the smallest restatement can be told from no change.
-TOTALS_SCHEMA = "id_user bigint, session_date date, total_us decimal(38,0)"
-
 
 def recent_events(events: DataFrame, now: datetime, days: int) -> DataFrame:
     """The events of the last ``days`` calendar dates, with all of today, even what is later than ``now``."""
@@ -40,8 +38,7 @@ def daily_totals(events: DataFrame, now: datetime, days: int, whole_seconds: boo
     return by_user_day.agg(clock.sum_micros(duration).alias("total_us"))
 
 
-def in_hours(totals: DataFrame) -> DataFrame:
-    """Exact totals as the report shows them."""
+def _in_hours(totals: DataFrame) -> DataFrame:
     return totals.select(*USER_DAY, clock.to_hours(F.col("total_us")).alias("total_hours"))
 
 
@@ -54,7 +51,7 @@ def daily_hours(
     Unclosed sessions run until ``now`` (by default the real time), so a total can pass 24 hours or be
     negative. With ``whole_seconds`` each session is first cut to whole seconds.
     """
-    return in_hours(daily_totals(events, clock.read_clock(now), days, whole_seconds)).orderBy(*USER_DAY)
+    return _in_hours(daily_totals(events, clock.read_clock(now), days, whole_seconds)).orderBy(*USER_DAY)
 
 
 def closed_hours(events: DataFrame, now: datetime | None = None, days: int = REPORT_DAYS) -> DataFrame:
@@ -96,36 +93,39 @@ def online_hours(events: DataFrame, now: datetime | None = None, days: int = REP
 
 
 def past_reports(
-    events: DataFrame, first_run: date, last_run: date, run_time: time = time(12), days: int = REPORT_DAYS
+    events: DataFrame, first_run: date, last_run: date, days: int = REPORT_DAYS, run_time: timedelta = NOON
 ) -> DataFrame:
     """The hours report of every run date from ``first_run`` to ``last_run``, pairing the log only once.
 
-    A run sees a close only if it is dated no later than the run. So the sessions of a user and day that
-    close on the same date fare alike in every run, and are added up before being copied to the runs.
+    A run sees a close only if it is dated no later than the run. So each user day is totalled once for
+    every age that it can have in a report, and only these totals are then dealt out to the runs.
     """
     if first_run > last_run or days < 1:
         raise SettingsError(f"no reports of {days} days can be made from {first_run} to {last_run}")
-    sessions = pairing.pair_events(pairing.dated_between(events, first_run - timedelta(days - 1), last_run))
-    opened, day, run = F.col("open_time"), F.col("session_date"), F.col("run_date")
-    closed = F.when(F.col("closed"), F.col("next_time"))
-    first_clock = clock.midnight(F.to_date(opened)) + F.lit(datetime.combine(date.min, run_time) - datetime.min)
-    alike = sessions.groupBy(
-        "id_user", F.to_date(opened).alias("session_date"), F.to_date(closed).alias("close_date")
-    ).agg(
-        F.count("*").alias("n_sessions"),
-        clock.sum_micros(clock.micros_between(opened, closed)).alias("until_close"),
-        clock.sum_micros(clock.micros_between(opened, first_clock)).alias("until_first_run"),
+    opened, closed = F.col("open_time"), F.when(F.col("closed"), F.col("next_time"))
+    same_day_run = clock.midnight(F.to_date(opened)) + F.lit(run_time)
+    sessions = pairing.pair_events(pairing.dated_between(events, first_run - timedelta(days - 1), last_run)).select(
+        "id_user",
+        F.to_date(opened).alias("session_date"),
+        F.datediff(F.to_date(closed), F.to_date(opened)).alias("age_at_close"),
+        clock.micros_between(opened, closed).alias("until_close"),
+        clock.micros_between(opened, same_day_run).alias("until_same_day_run"),
     )
-    per_run = for_each_day(
-        alike.repartition(*USER_DAY),
-        "run_date",
-        F.greatest(day, F.lit(first_run)),
-        F.least(F.date_add(day, days - 1), F.lit(last_run)),
+
+    def total_at(age: int) -> Column:
+        until_run = F.col("until_same_day_run") + age * clock.MICROS_PER_DAY
+        duration = F.when(F.col("age_at_close") <= age, F.col("until_close")).otherwise(until_run)
+        # Doubles cannot overflow, and add whole microseconds exactly up to a total of 285 years.
+        return F.sum(duration.cast("double"))
+
+    return (
+        sessions.groupBy(*USER_DAY)
+        .agg(F.array(*map(total_at, range(days))).alias("totals"))
+        .select(*USER_DAY, F.posexplode("totals").alias("age", "total_us"))
+        .withColumn("run_date", F.date_add("session_date", "age"))
+        .where(F.col("run_date").between(first_run, last_run))
+        .select("run_date", *USER_DAY, clock.to_hours(F.col("total_us")).alias("total_hours"))
     )
-    session_days = (F.col("n_sessions") * F.datediff(run, day)).cast("decimal(20,0)")
-    until_run = F.col("until_first_run") + session_days * clock.MICROS_PER_DAY
-    total = F.sum(F.when(F.col("close_date") <= run, F.col("until_close")).otherwise(until_run))
-    return per_run.groupBy("run_date", *USER_DAY).agg(clock.to_hours(total).alias("total_hours"))
 
 
 def backfill_reports(
@@ -138,39 +138,59 @@ def backfill_reports(
     return events.sparkSession.read.schema(reports.schema).parquet(output).select(*reports.columns)
 
 
-def restate(report: DatedTable, events: DataFrame, users: DataFrame, now: datetime, days: int) -> DataFrame:
-    """Recompute the days of ``users`` from ``events`` and upsert those that changed into ``report``.
+class StoredReport:
+    """An hours report in ``folder`` that can be corrected user by user.
 
-    Returns the changed days, with the earlier total in ``old_us``. Only these users' events are paired,
-    and only dates with a change are rewritten. Doing it again changes nothing.
+    A report belongs to one time and number of days. If ``now`` is not given, it is that of the stored
+    report, or the real time for a new one.
     """
-    users = users.select("id_user").distinct()
-    theirs = lookup(recent_events(events, now, days), users, ["id_user"], "left_semi")
-    old = lookup(report.read(), users, ["id_user"], "left_semi").withColumnRenamed("total_us", "old_us")
-    compared = daily_totals(theirs, now, days).join(old, USER_DAY, "left")
-    changed = materialize(compared.where(~F.col("total_us").eqNullSafe(F.col("old_us"))), "restated-days")
-    report.upsert(changed.drop("old_us"), USER_DAY)
-    return changed
-
 
-def refresh_report(
-    report: DatedTable, events: DataFrame, late_events: DataFrame, now: datetime, days: int = REPORT_DAYS
-) -> DataFrame:
-    """Bring a ``report`` made from ``events`` up to date with ``late_events``; return the restated days.
-
-    Late events carry a ``receipt_id`` instead of an id. At equal times they follow the logged ones.
-    """
-    if not report.version:
-        report.append(daily_totals(events, now, days))
-
-    def ranked(rows: DataFrame, source: int, number: str) -> DataFrame:
-        position = F.struct(F.lit(source).alias("source"), F.col(number).alias("number"))
-        return rows.select(position.alias("id"), "id_user", "action", "date_action")
-
-    late_events = materialize(recent_events(late_events, now, days), "late-events")
-    all_events = ranked(events, 0, "id").unionByName(ranked(late_events, 1, "receipt_id"))
-    return restate(report, all_events, late_events, now, days).select(
-        *USER_DAY,
-        clock.to_hours(F.col("old_us")).alias("old_hours"),
-        clock.to_hours(F.col("total_us")).alias("new_hours"),
-    )
+    # Totals are kept exact, so that the smallest restatement can be told from no change.
+    _SCHEMA = "id_user bigint, session_date date, total_us decimal(38,0)"
+
+    def __init__(self, spark: SparkSession, folder: str, now: datetime | None = None, days: int = REPORT_DAYS) -> None:
+        self._totals = DatedTable(spark, folder, self._SCHEMA, "session_date")
+        if not self._totals.version:
+            self._totals.note({"now": clock.read_clock(now).isoformat(), "days": days})
+        self.now, self.days = datetime.fromisoformat(self._totals.progress["now"]), self._totals.progress["days"]
+        if (clock.read_clock(now or self.now), days) != (self.now, self.days):
+            raise SettingsError(f"{folder} holds the report of {self.days} days up to {self.now}")
+
+    def read(self) -> DataFrame:
+        """The report as it stands."""
+        return _in_hours(self._totals.read())
+
+    def build(self, events: DataFrame) -> None:
+        """Compute the whole report anew."""
+        self._totals.replace(self._totals.dates, daily_totals(events, self.now, self.days))
+
+    def restate(self, events: DataFrame, users: DataFrame) -> DataFrame:
+        """Recompute the days of ``users`` from ``events``, upsert those that changed, and return them.
+
+        Only these users' events are paired, and only dates with a change are rewritten. Doing it again
+        changes nothing.
+        """
+        users = users.select("id_user").distinct()
+        theirs = lookup(events, users, ["id_user"], "left_semi")
+        old = lookup(self._totals.read(), users, ["id_user"], "left_semi").withColumnRenamed("total_us", "old_us")
+        compared = daily_totals(theirs, self.now, self.days).join(old, USER_DAY, "left")
+        changed = materialize(compared.where(~F.col("total_us").eqNullSafe(F.col("old_us"))), "restated-days")
+        self._totals.upsert(changed.drop("old_us"), USER_DAY)
+        return changed.select(
+            *USER_DAY,
+            clock.to_hours(F.col("old_us")).alias("old_hours"),
+            clock.to_hours(F.col("total_us")).alias("new_hours"),
+        )
+
+    def take_late_events(self, events: DataFrame, late_events: DataFrame) -> DataFrame:
+        """Restate a report built from ``events`` for ``late_events``, which are not in the log.
+
+        Late events carry a ``receipt_id`` instead of an id. At equal times they follow the logged ones.
+        """
+
+        def ranked(rows: DataFrame, source: int, number: str) -> DataFrame:
+            position = F.struct(F.lit(source).alias("source"), F.col(number).alias("number"))
+            return rows.select(position.alias("id"), "id_user", "action", "date_action")
+
+        late_events = materialize(recent_events(late_events, self.now, self.days), "late-events")
+        return self.restate(ranked(events, 0, "id").unionByName(ranked(late_events, 1, "receipt_id")), late_events)

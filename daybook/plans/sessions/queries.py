@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.plans.defaults import LAST_DAY, LOAD_TIME, REPORT_TIME
 from daybook.plans.sessions import activity, capacity, feed, hours, lengths, log, pairing, sketches
 from daybook.sources.scratch import scratch_folder, scratch_namespace, scratch_table
-from daybook.sources.stored import DatedTable
 from daybook.sources.tables import read_table
 
 FIRST_BACKFILL_RUN = date(2025, 10, 17)
@@ -46,9 +45,9 @@ def daily_session_hours_backfill(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_session_hours_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user days that late events restate in a stored hours report."""
-    report = DatedTable(spark, scratch_folder(spark, "hours"), hours.TOTALS_SCHEMA, "session_date")
-    late_events = feed.valid_events(read_table(spark, data_dir, "session_feed"))
-    return hours.refresh_report(report, _events(spark, data_dir), late_events, REPORT_TIME)
+    events, report = _events(spark, data_dir), hours.StoredReport(spark, scratch_folder(spark, "hours"), REPORT_TIME)
+    report.build(events)
+    return report.take_late_events(events, feed.valid_events(read_table(spark, data_dir, "session_feed")))
 
 
 def session_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -67,6 +67,10 @@ class HttpFetcher:
     service_url: str
     open_url: Callable = urlopen
 
+    def __post_init__(self) -> None:
+        if urlsplit(self.service_url).scheme not in ("http", "https"):
+            raise SettingsError(f"the service address must start with https:// or http://, got {self.service_url!r}")
+
     def __call__(self, request: dict, attempt: int, timeout_seconds: float) -> Answer:
         query = urlencode({"base": request["base_currency"]})
         url = f"{self.service_url.rstrip('/')}/{request['logical_date'].isoformat()}?{query}"

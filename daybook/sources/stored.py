@@ -156,6 +156,10 @@ class DatedTable(_CommittedTable):
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.root)
         return reader.parquet(*paths).select(*self._columns)
 
+    def note(self, progress: dict) -> None:
+        """Record ``progress`` without changing any rows."""
+        self._record(progress, folders=self._folders)
+
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add ``rows`` to what is stored."""
         fragmented = [day for day in self.dates if len(self._folders[day.isoformat()]) >= MAX_FOLDERS_PER_DATE]

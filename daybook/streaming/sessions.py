@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions import clock
 from daybook.functions.values import floor_div
 from daybook.operators.joins import lookup
-from daybook.plans.sessions import hours
+from daybook.plans.sessions.hours import REPORT_DAYS, StoredReport, recent_events
 from daybook.plans.sessions.log import LOG_COLUMNS
 from daybook.plans.sessions.pairing import CLOSE, in_user_order, is_close, is_open, opens_of
 from daybook.sources.stored import DatedTable, SnapshotTable
@@ -59,26 +59,28 @@ class ClosedSessions(StreamJob):
 
 
 class DailyHours(StreamJob):
-    """Keeps the hours report for the time ``now``, restating the days of the users in each batch."""
+    """Keeps the hours report for one time, restating the days of the users in each batch.
+
+    That time is ``now``, or else when the job was first started.
+    """
 
     source = "users_sessions"
 
-    def __init__(self, spark: SparkSession, folder: str, now: datetime, days: int = hours.REPORT_DAYS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, now: datetime | None = None, days: int = REPORT_DAYS) -> None:
         super().__init__(spark, folder)
-        self.now, self.days = clock.read_clock(now), days
         self.events = DatedTable(spark, f"{folder}/events", f"{_EVENT_SCHEMA}, event_date date", "event_date")
-        self.report = DatedTable(spark, f"{folder}/report", hours.TOTALS_SCHEMA, "session_date")
+        self.report = StoredReport(spark, f"{folder}/report", now, days)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        recent = hours.recent_events(batch, self.now, self.days)
+        recent = recent_events(batch, self.report.now, self.report.days)
         if recent.isEmpty():
             return
         if not holds_batch(self.events, batch_id):
             self.events.append(_with_event_date(recent), {"batch_id": batch_id})
-        hours.restate(self.report, self.events.read(), recent, self.now, self.days)
+        self.report.restate(self.events.read(), users=recent)
 
     def result(self) -> DataFrame:
-        return hours.in_hours(self.report.read())
+        return self.report.read()
 
 
 class HourlyActivity(StreamJob):

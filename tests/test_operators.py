@@ -40,7 +40,6 @@ def test_sliced_windows_equal_plain_ones(spark, configure, monkeypatch, keys, sl
         .with_next(following="value")
         .with_previous(preceding="value")
         .with_max_before("highest", F.col("value"))
-        .with_min_after("lowest", F.col("value"))
         .with_row_number("number")
     )
     plain = Window.partitionBy(*keys).orderBy("time", "id")
@@ -49,7 +48,6 @@ def test_sliced_windows_equal_plain_ones(spark, configure, monkeypatch, keys, sl
         F.lead("value").over(plain),
         F.lag("value").over(plain),
         F.max("value").over(plain.rowsBetween(Window.unboundedPreceding, -1)),
-        F.min("value").over(plain.rowsBetween(1, Window.unboundedFollowing)),
         F.row_number().over(plain),
     )
     assert rows_of(sliced.to_frame()) == rows_of(expected)

@@ -1,5 +1,7 @@
 """Which answers of the rate service are good. The corrupted bodies are made up for the test."""
 
+import json
+import random
 from datetime import date
 
 import pytest
@@ -61,6 +63,45 @@ def test_reasons(spark):
     assert dict(rows_of(decode(responses(spark, *REASONS)), "body", "reason")) == REASONS
 
 
+def reason_by_the_standard_library(body):
+    try:
+        document = json.loads(body, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(document, dict):
+        return "bad_json"
+    rates, day = document.get("rates"), document.get("date")
+    if not isinstance(rates, dict) or not rates:
+        return "no_rates"
+    if any(type(rate) not in (int, float, type(None)) for rate in rates.values()):
+        return "bad_rate"
+    try:
+        return None if day is None or date.fromisoformat(day).isoformat() == day else "bad_date"
+    except (TypeError, ValueError):
+        return "bad_date"
+
+
+def damaged_bodies(count):
+    rng = random.Random(11)
+    originals = [
+        '{"date":"2025-07-04","rates":{"A":1.5,"B":null,"C":2e3},"more":[1,{"x":true}]}',
+        '{"rates":{"A":[1,{"x":"y"}],"B":-1},"date":{"x":[null]}}',
+        '{"rates":[{"A":1},2],"date":null}',
+    ]
+    for _ in range(count):
+        body = rng.choice(originals)
+        for _ in range(rng.randint(1, 3)):
+            spot = rng.randrange(len(body) + 1)
+            body = body[:spot] + rng.choice(["", "", *'{}[]",:. \n\\0-e/']) + body[spot + rng.randint(0, 1) :]
+        yield body
+
+
+def test_randomly_damaged_bodies_are_judged_as_by_a_strict_parser(spark):
+    expected = {body: reason_by_the_standard_library(body) for body in damaged_bodies(10_000)}
+    assert len(set(expected.values())) == 5
+    assert dict(rows_of(decode(responses(spark, *expected)), "body", "reason")) == expected
+
+
 @pytest.mark.parametrize(
     ("field", "rate_date"), [('"date":"2025-07-04",', FRIDAY), ("", SUNDAY), ('"date":null,', None)]
 )

@@ -7,7 +7,6 @@ import pytest
 from daybook.errors import SettingsError
 from daybook.functions.clock import read_clock
 from daybook.plans.sessions import feed, hours
-from daybook.sources.stored import DatedTable
 from daybook.sources.tables import read_tables
 from tests.build import at, frame, rows_of
 
@@ -127,9 +126,17 @@ def test_refreshed_report_equals_a_recomputation(spark, odd_data, folder):
     now = at("2025-10-30 12:00")
     events, received = read_tables(spark, odd_data, "users_sessions", "session_feed")
     late = feed.valid_events(received).where("id_user in (7, 60)")
-    stored = DatedTable(spark, folder, hours.TOTALS_SCHEMA, "session_date")
+    stored = hours.StoredReport(spark, folder, now)
+    stored.build(events)
 
-    assert {row.id_user for row in hours.refresh_report(stored, events, late, now).collect()} == {7, 60}
+    assert {row.id_user for row in stored.take_late_events(events, late).collect()} == {7, 60}
     everything = events.union(late.withColumn("receipt_id", late.receipt_id + 1_000_000))
-    assert rows_of(hours.in_hours(stored.read())) == rows_of(hours.daily_hours(everything, now))
-    assert hours.refresh_report(stored, events, late, now).isEmpty()
+    assert rows_of(stored.read()) == rows_of(hours.daily_hours(everything, now))
+    assert stored.take_late_events(events, late).isEmpty()
+
+
+def test_a_stored_report_keeps_its_clock(spark, folder):
+    hours.StoredReport(spark, folder, NOW)
+    assert hours.StoredReport(spark, folder).now == NOW
+    with pytest.raises(SettingsError):
+        hours.StoredReport(spark, folder, NOW + timedelta(hours=1))
