@@ -14,6 +14,17 @@ HOURS_PER_WEEK = 7 * 24
 _EPOCH_HOUR_OF_WEEK = 3 * 24
 
 
+def _session_spans(events: DataFrame) -> DataFrame:
+    """The closed sessions with their ends in microseconds, and in whole hours, since 1970."""
+    ends = {"start": clock.epoch_micros(F.col("open_time")), "end": clock.epoch_micros(F.col("close_time"))}
+    return (
+        closed_sessions(events)
+        .withColumns(ends)
+        .withColumn("first_hour", floor_div(F.col("start"), MICROS_PER_HOUR))
+        .withColumn("last_hour", floor_div(F.col("end"), MICROS_PER_HOUR))
+    )
+
+
 def _roll_up(stretches: DataFrame, period_micros: int) -> DataFrame:
     """Join consecutive stretches of time into one per period.
 
@@ -38,35 +49,26 @@ def _roll_up(stretches: DataFrame, period_micros: int) -> DataFrame:
 def hourly_peaks(events: DataFrame) -> DataFrame:
     """The most sessions running at once in each clock hour, and the first instant at which they do.
 
-    The running count is built up from instants to minutes to hours. Only the last step takes everything
-    in one sequence, and by then there is one row per hour of the calendar.
+    A session enters the count anew in each hour that it touches, so every hour starts from zero and stands
+    alone. Its running count is built up from instants to minutes, so no task sorts even a whole hour.
     """
-    sessions = closed_sessions(events).where(F.col("open_time") < F.col("close_time"))
-    changes = sessions.select(
-        F.stack(F.lit(2), "open_time", F.lit(1), "close_time", F.lit(-1)).alias("moment", "change")
+    enters = F.greatest("start", F.col("hour") * MICROS_PER_HOUR)
+    leaves = F.when(F.col("hour") == F.col("last_hour"), F.col("end"))
+    instants = (
+        _session_spans(events)
+        .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
+        .select(F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("at", "change"))
+        .dropna()
+        .groupBy("at")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"rise": F.col("change"), "rise_at": F.col("at")})
     )
-    instants = changes.groupBy(clock.epoch_micros(F.col("moment")).alias("at")).agg(F.sum("change").alias("change"))
-    instants = instants.withColumns({"rise": F.col("change"), "rise_at": F.col("at")})
     hours = _roll_up(_roll_up(instants, MICROS_PER_MINUTE), MICROS_PER_HOUR)
-
-    in_order = Window.orderBy("period")
-    levels = hours.withColumns(
-        {
-            "level_after": F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-            "quiet_until": F.coalesce(F.lead("period").over(in_order) - 1, "period"),
-        }
-    ).withColumn("hour", F.explode(F.sequence("period", "quiet_until")))
-
-    start = F.col("hour") * MICROS_PER_HOUR
-    has_changes = F.col("hour") == F.col("period")
-    carried_in = F.col("level_after") - F.when(has_changes, F.col("change")).otherwise(0)
-    # The level carried into the hour is its peak unless it is exceeded, or replaced at the first instant.
-    peaks_on_change = has_changes & ((F.col("rise") > 0) | (F.col("at") == start))
-    return levels.select(
-        clock.from_epoch_micros(start).alias("hour_start"),
-        (carried_in + F.when(peaks_on_change, F.col("rise")).otherwise(0)).alias("peak_sessions"),
-        clock.from_epoch_micros(F.when(peaks_on_change, F.col("rise_at")).otherwise(start)).alias("peak_at"),
-    ).where(F.col("peak_sessions") > 0)
+    return hours.where(F.col("rise") > 0).select(
+        clock.from_epoch_micros(F.col("period") * MICROS_PER_HOUR).alias("hour_start"),
+        F.col("rise").alias("peak_sessions"),
+        clock.from_epoch_micros(F.col("rise_at")).alias("peak_at"),
+    )
 
 
 def weekly_pattern(events: DataFrame) -> DataFrame:
@@ -76,17 +78,8 @@ def weekly_pattern(events: DataFrame) -> DataFrame:
     """
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     first_hour, last_hour = F.col("first_hour"), F.col("last_hour")
-    pieces = (
-        closed_sessions(events)
-        .select(
-            "id_user",
-            clock.epoch_micros(F.col("open_time")).alias("start"),
-            clock.epoch_micros(F.col("close_time")).alias("end"),
-        )
-        .withColumn("first_hour", floor_div(start, MICROS_PER_HOUR))
-        .withColumn("last_hour", floor_div(end, MICROS_PER_HOUR))
-        .withColumn("hour", F.explode(F.sequence(first_hour, F.least(last_hour, first_hour + HOURS_PER_WEEK - 1))))
-    )
+    first_week = F.sequence(first_hour, F.least(last_hour, first_hour + HOURS_PER_WEEK - 1))
+    pieces = _session_spans(events).withColumn("hour", F.explode(first_week))
     n_weeks = floor_div(last_hour - hour, HOURS_PER_WEEK) + 1
     last_slot_end = (hour + (n_weeks - 1) * HOURS_PER_WEEK + 1) * MICROS_PER_HOUR
     unused = F.greatest(start - hour * MICROS_PER_HOUR, F.lit(0)) + F.greatest(last_slot_end - end, F.lit(0))

@@ -27,6 +27,11 @@ def stored_versions(dimension: SnapshotTable, spec: scd.Dimension = USERS) -> Da
     return dimension.read().select(*spec.columns)
 
 
+def check_staging(staging: DataFrame, spec: scd.Dimension = USERS) -> None:
+    """Refuse a batch with a null or repeated business key, which would double versions."""
+    require_primary_key(staging, spec.business_key, "the staging batch")
+
+
 def last_batch(dimension: SnapshotTable) -> datetime | None:
     """The time up to which the feed's batches are in the dimension."""
     text = dimension.progress.get("last_batch")
@@ -44,7 +49,7 @@ def create_tables(staging: DataFrame, namespace: str, folder: str) -> SnapshotTa
     It gets a first version of every staged user, valid since the beginning of time.
     """
     spark = staging.sparkSession
-    _check_staging(staging)
+    check_staging(staging)
     content = {"stg_user": staging, "dim_user": scd.new_versions(staging, USERS, scd.BEGINNING)}
     for name, rows in content.items():
         table = SnapshotTable(spark, f"{folder}/{name}")
@@ -57,13 +62,13 @@ def load_batch(
     dimension: SnapshotTable, staging: DataFrame, load_time: datetime | None = None, spec: scd.Dimension = USERS
 ) -> DataFrame:
     """Merge a staging batch at ``load_time`` (by default the real time). All changes appear together."""
-    _check_staging(staging, spec)
+    check_staging(staging, spec)
     return dimension.publish(scd.merge_batch(stored_versions(dimension, spec), staging, spec, read_clock(load_time)))
 
 
 def store_updates(dimension: SnapshotTable, staging: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """The first half of :func:`load_in_steps`, after which users who moved have no current version."""
-    _check_staging(staging)
+    check_staging(staging)
     return dimension.publish(scd.update_current(stored_versions(dimension), staging, USERS, read_clock(load_time)))
 
 
@@ -89,21 +94,18 @@ def replay_feed(
     """
     if batches_per_pass < 1:
         raise SettingsError(f"batches_per_pass must be at least 1, got {batches_per_pass}")
-    load_ts = F.col("load_ts")
-    more = True
-    while more:
+    while True:
         done = last_batch(dimension)
-        backlog = feed.where(load_ts > timestamp(done)) if done else feed
-        due = backlog.select(load_ts).distinct().orderBy(load_ts).take(batches_per_pass)
-        more = len(due) == batches_per_pass
+        backlog = feed.where(F.col("load_ts") > timestamp(done)) if done else feed
+        due = [row.load_ts for row in backlog.select("load_ts").distinct().orderBy("load_ts").take(batches_per_pass)]
         if due:
-            last = due[-1].load_ts
-            records = backlog.where(load_ts <= timestamp(last))
+            records = backlog.where(F.col("load_ts") <= timestamp(due[-1]))
             quarantine.include(keyless_records(records))
             staged = latest_per_key(records.dropna(subset="user_bk"), ["user_bk", "load_ts"], ["change_id"])
             merged = scd.merge_batches(stored_versions(dimension), staged, USERS, "load_ts")
-            dimension.publish(merged, batch_progress(last))
-    return stored_versions(dimension)
+            dimension.publish(merged, batch_progress(due[-1]))
+        if len(due) < batches_per_pass:
+            return stored_versions(dimension)
 
 
 def keyless_records(feed: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def latest_records(feed: DataFrame) -> DataFrame:
 def stage_feed(feed: DataFrame, staging: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
     """Reduce the raw feed to a staging batch, which is published only if its keys are unique."""
     quarantine.include(keyless_records(feed))
-    return staging.publish(latest_records(feed), verify=_check_staging)
+    return staging.publish(latest_records(feed), verify=check_staging)
 
 
 def preview(versions: DataFrame, staging: DataFrame) -> DataFrame:
@@ -178,7 +180,3 @@ def add_placeholders(dimension: SnapshotTable, events: DataFrame, accounts: Data
     placeholders = materialize(scd.new_versions(users, USERS, scd.BEGINNING), "placeholders")
     dimension.publish(versions.unionByName(placeholders.select(*USERS.columns)))
     return placeholders
-
-
-def _check_staging(staging: DataFrame, spec: scd.Dimension = USERS) -> None:
-    require_primary_key(staging, spec.business_key, "the staging batch")

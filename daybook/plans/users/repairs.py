@@ -12,13 +12,14 @@ from daybook.operators.ordered import OrderedRows
 from daybook.operators.reduce import latest_per_key
 from daybook.operators.scd import OPEN_END, VALID_FROM, VALID_TO, is_current
 from daybook.plans.users.history import SEAM, has_place_in_history, in_version_order, is_sound
-from daybook.plans.users.loads import USERS, batch_progress, last_batch, stored_versions
+from daybook.plans.users.loads import USERS, batch_progress, check_staging, last_batch, stored_versions
 from daybook.sources.scratch import materialize
 from daybook.sources.stored import SnapshotTable
 
 
 def rename_everywhere(dimension: SnapshotTable, staging: DataFrame) -> DataFrame:
     """Write each staged name onto all versions of its user, marking the ``renamed`` ones."""
+    check_staging(staging)
     names = staging.select("user_bk", F.col("name").alias("staged_name")).dropna()
     name = F.coalesce("staged_name", "name")
     changes = {"name": name, "renamed": ~name.eqNullSafe(F.col("name"))}

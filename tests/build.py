@@ -33,6 +33,11 @@ def rows_of(result, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result):
+    """The physical plan as text; its final form once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def stop_at(monkeypatch, owner, name, call=1):
     """Make the given call of ``owner.name`` raise :class:`Stop` instead of running."""
     original, calls = getattr(owner, name), []

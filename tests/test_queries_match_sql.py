@@ -11,6 +11,7 @@ from daybook.plans.users import sql as users
 from daybook.plans.warehouse import sql as warehouse
 from daybook.queries import all_queries
 from daybook.streaming import sql as streams
+from tests.build import plan_of
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
@@ -39,7 +40,9 @@ UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 def check(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(SQL[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    actual, expected = result.toArrow(), run_sql(SQL[name], data_dir)
     if "user_sk" in actual.column_names and "user_sk" not in expected.column_names:
         rows = actual.to_pylist()
         assert len({row["user_sk"] for row in rows}) == len(rows)

@@ -11,11 +11,7 @@ from daybook.plans.rates import queries as rates
 from daybook.plans.sessions import queries as sessions
 from daybook.plans.sessions.pairing import pair_events
 from daybook.sources.rate_lake import RateLake
-from tests.build import frame
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.build import frame, plan_of
 
 
 @pytest.fixture(autouse=True)
