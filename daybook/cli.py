@@ -21,10 +21,11 @@ OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "job": {"choices": sorted(STREAMS), "help": "the streaming job"},
     "data": {"help": "folder with the input tables, each as NAME.parquet"},
-    "output": {"help": "folder to store the result in"},
+    "output": {"help": "folder of the stored result"},
     "dimension": {"help": "folder of the stored user dimension"},
     "lake": {"help": "folder of the rate lake"},
     "quarantine": {"help": "folder for records that cannot be loaded"},
+    "key_map": {"help": "folder of the map from dropped surrogate keys to kept ones"},
     "landing": {"help": "folder to add the raw answers to; it has the columns of rate_responses"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "namespace": {"help": "catalog namespace for the tables"},

@@ -13,7 +13,7 @@ from daybook.errors import require_settings
 from daybook.operators.quality import require_none
 from daybook.plans.rates import loads as rate_loads
 from daybook.plans.rates import maintenance, requests
-from daybook.plans.sessions import hours, log
+from daybook.plans.sessions import feed, hours, log
 from daybook.plans.users import facts, repairs
 from daybook.plans.users import loads as user_loads
 from daybook.plans.warehouse.nightly import NightlySettings, run_nightly
@@ -21,7 +21,7 @@ from daybook.queries import all_queries
 from daybook.sources.catalog import recreate_table
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.rate_service import HttpFetcher, RetryPolicy
-from daybook.sources.stored import SnapshotTable
+from daybook.sources.stored import CommittedTable, SnapshotTable
 from daybook.sources.tables import SCHEMAS, read_table, read_tables
 from daybook.streaming import runner
 from daybook.streaming.feed import FeedIngest
@@ -71,10 +71,19 @@ def hours_backfill(
     hours.backfill_reports(read_table(spark, data, "users_sessions"), first_day, last_day, output, days)
 
 
+def hours_refresh(spark: SparkSession, data: str, output: str, now: datetime, days: int = hours.REPORT_DAYS) -> None:
+    """Keep a correctable hours report, restate it for the received events, and show what changed."""
+    events, received = read_tables(spark, data, "users_sessions", "session_feed")
+    report = hours.StoredReport(spark, output, now, days)
+    if report.read().isEmpty():
+        report.build(events)
+    report.take_late_events(events, feed.valid_events(received)).show()
+
+
 def log_load(spark: SparkSession, data: str, output: str, table: str) -> None:
     """Append the received events to the log table, and quarantine the invalid ones."""
-    feed, history = read_tables(spark, data, "session_feed", "users_sessions")
-    log.load_feed(feed, table, output, history)
+    received, history = read_tables(spark, data, "session_feed", "users_sessions")
+    log.load_feed(received, table, output, history)
 
 
 def facts_load(
@@ -119,6 +128,20 @@ def dimension_rollback(spark: SparkSession, dimension: str, restore_time: dateti
     _point_table_at(stored, table)
 
 
+def dimension_repair(spark: SparkSession, dimension: str, quarantine: str, table: str | None = None) -> None:
+    """Remove gaps, overlaps and second current versions from the dimension."""
+    stored = SnapshotTable(spark, dimension)
+    repairs.repair_timeline(stored, SnapshotTable(spark, quarantine))
+    _point_table_at(stored, table)
+
+
+def dimension_compact(spark: SparkSession, dimension: str, key_map: str, table: str | None = None) -> None:
+    """Merge adjoining versions of the same place, and record which surrogate keys were dropped."""
+    stored = SnapshotTable(spark, dimension)
+    repairs.compact_history(stored, SnapshotTable(spark, key_map))
+    _point_table_at(stored, table)
+
+
 def rates_fetch(
     spark: SparkSession,
     data: str,
@@ -204,6 +227,12 @@ def stream(
     runner.start(kind(spark, output, *arguments), inbox, interval, max_files).awaitTermination()
 
 
+def superseded(spark: SparkSession, output: str) -> None:
+    """List the folders that a stored result no longer uses, for a retention job to remove."""
+    for folder in CommittedTable(spark, output).superseded_folders():
+        print(folder)
+
+
 def _open_dimension(spark: SparkSession, data: str, folder: str) -> SnapshotTable:
     """The dimension in ``folder``, which starts from the data folder's ``dim_user`` if it is new."""
     stored = SnapshotTable(spark, folder)
@@ -223,12 +252,15 @@ COMMANDS = [
     query,
     hours_report,
     hours_backfill,
+    hours_refresh,
     log_load,
     facts_load,
     dimension_init,
     dimension_load,
     dimension_replay,
     dimension_rollback,
+    dimension_repair,
+    dimension_compact,
     rates_fetch,
     rates_load,
     rates_backfill,
@@ -238,4 +270,5 @@ COMMANDS = [
     rates_import,
     nightly,
     stream,
+    superseded,
 ]

@@ -8,6 +8,7 @@ file carries the job's ``progress``, so rows and progress cannot disagree after
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -23,6 +24,8 @@ logger = logging.getLogger(__name__)
 # A date that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_DATE = 32
 
+_WRITE_NAME = re.compile(r"write=(?P<version>\d+)-\w+")
+
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     """The dates that occur in ``rows``, ascending. The calendar bounds their number."""
@@ -35,14 +38,14 @@ def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None
     writer.parquet(folder, partitionBy=list(partition_by), compression="snappy")
 
 
-class _CommittedTable:
+class CommittedTable:
     """A table as of the latest commit at the time it was opened, plus the writes made through it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         names = files.list_names(spark, f"{self.root}/_commits")
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         self._commit = json.loads(files.read_text(spark, self._commit_path(self.version))) if self.version else {}
 
     @property
@@ -50,6 +53,18 @@ class _CommittedTable:
         """What the jobs that write this table have noted along with their rows."""
         return self._commit.get("progress", {})
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier and failed writes, which can be removed once no reader is left on them."""
+        in_use = {name for names in self._folders.values() for name in names}
+        unused = (_WRITE_NAME.fullmatch(name) for name in files.list_names(self.spark, self.root) if name not in in_use)
+        # A write for the next version may still be running.
+        return [f"{self.root}/{write.string}" for write in unused if write and int(write["version"]) <= self.version]
+
+    @property
+    def _folders(self) -> dict[str, list[str]]:
+        """The names of the writes that hold each part of the table."""
+        return self._commit.get("folders", {})
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
@@ -70,7 +85,7 @@ class _CommittedTable:
         logger.info("published version %d of %s", self.version, self.root)
 
 
-class SnapshotTable(_CommittedTable):
+class SnapshotTable(CommittedTable):
     """A table that each write replaces whole.
 
     Until the first write it holds ``initial``, so an existing table can be adopted without copying it.
@@ -85,7 +100,7 @@ class SnapshotTable(_CommittedTable):
         """The plain Parquet folder that holds the published rows."""
         if not self.version:
             raise FileNotFoundError(f"nothing has been published at {self.root}")
-        return f"{self.root}/{self._commit['folder']}"
+        return f"{self.root}/{self._folders['all'][0]}"
 
     def read(self) -> DataFrame:
         """The published rows."""
@@ -109,7 +124,7 @@ class SnapshotTable(_CommittedTable):
         stored = self._read(f"{self.root}/{folder}", schema, rows.columns)
         if verify:
             verify(stored)
-        self._record(progress, folder=folder, schema=schema, columns=rows.columns)
+        self._record(progress, folders={"all": [folder]}, schema=schema, columns=rows.columns)
         return stored
 
     def include(self, rows: DataFrame) -> None:
@@ -120,7 +135,7 @@ class SnapshotTable(_CommittedTable):
         return self.spark.read.schema(schema).parquet(location).select(*columns)
 
 
-class DatedTable(_CommittedTable):
+class DatedTable(CommittedTable):
     """A table partitioned by a date that is never null, where a write costs only the dates it touches.
 
     The columns in ``split_by`` divide each date into further folders.
@@ -140,10 +155,6 @@ class DatedTable(_CommittedTable):
         """The dates that have rows, ascending."""
         return sorted(date.fromisoformat(day) for day in self._folders)
 
-    @property
-    def _folders(self) -> dict[str, list[str]]:
-        return self._commit.get("folders", {})
-
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all rows. The folders of other dates are not even listed."""
         paths = [

@@ -45,6 +45,26 @@ def test_a_catalog_table_follows_load_and_rollback(spark, small_data, folder):
     assert rows_of(spark.table("published.dim_user"), "user_sk") == before
 
 
+def test_a_dimension_from_creation_to_facts(spark, small_data, folder, capsys):
+    dimension = f"--dimension {folder}/dim_user"
+    assert run(f"dimension-init --data {small_data} --output {folder} --namespace crm") == 0
+    assert run(f"dimension-replay --data {small_data} {dimension} --quarantine {folder}/keyless") == 0
+    assert run(f"dimension-repair {dimension} --quarantine {folder}/unplaceable") == 0
+    assert run(f"dimension-compact {dimension} --key-map {folder}/keys --table crm.dim_user") == 0
+    assert run(f"facts-load --data {small_data} {dimension} --output {folder}/facts") == 0
+    used_keys = set(rows_of(spark.read.parquet(f"{folder}/facts").dropna(), "user_sk"))
+    assert set() < used_keys <= set(rows_of(spark.table("crm.dim_user"), "user_sk"))
+
+    assert run(f"superseded --output {folder}/dim_user") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+
+def test_a_second_refresh_restates_nothing(spark, small_data, folder, capsys):
+    for restates in (True, False):
+        assert run(f"hours-refresh --data {small_data} --output {folder} --now 2025-10-30T12:00") == 0
+        assert ("2025-10-" in capsys.readouterr().out) == restates
+
+
 def test_failed_requests_give_a_failing_status_after_the_others_are_loaded(spark, odd_data, folder, capsys):
     assert run(f"rates-backfill --data {odd_data} --lake {folder} --last-day 2025-10-30") == 1
     assert "some requests failed" in capsys.readouterr().err

@@ -150,7 +150,7 @@ def test_a_stopped_replay_neither_repeats_nor_skips_a_batch(spark, odd_data, odd
     twin = scratch_table(spark, "twin", odd_dimension.read())
     undisturbed = loads.replay_feed(twin, feed, scratch_table(spark, "twin-quarantine"))
 
-    stop_at(monkeypatch, SnapshotTable, "publish", call=2)
+    stop_at(monkeypatch, odd_dimension, "publish", call=2)
     with pytest.raises(Stop):
         loads.replay_feed(odd_dimension, feed, quarantine, batches_per_pass=2)
     reopened = SnapshotTable(spark, odd_dimension.root)

@@ -76,7 +76,7 @@ def test_catching_up_leaves_loaded_days_alone_and_failed_ones_pending(spark, lak
 
 
 def test_a_half_written_day_does_not_count_as_loaded(spark, lake, bases, tmp_path):
-    # What a killed job can leave behind: a file cut short in its staging area, and an empty folder.
+    # Made up to look like the remains of a killed job: a file cut short in its staging area, and an empty folder.
     staged = tmp_path / ".spark-staging-1" / "base_currency=USD" / "date=2025-07-04"
     staged.mkdir(parents=True)
     (staged / "part-0.parquet").write_bytes(b"PAR1")

@@ -1,4 +1,4 @@
-"""Loading received events into the log table."""
+"""Loading received events into the log table. The receipts, broken ones included, are made up for the test."""
 
 import pytest
 from pyspark.sql import DataFrameWriter

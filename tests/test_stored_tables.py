@@ -76,6 +76,16 @@ def test_a_date_can_be_emptied(spark, folder):
     assert table.dates == [TUESDAY]
 
 
+def test_only_writes_that_hold_no_live_date_are_superseded(spark, folder):
+    table = DatedTable(spark, folder, SCHEMA, "day")
+    table.append(frame(spark, SCHEMA, [(MONDAY, 1, "a"), (TUESDAY, 1, "a")]))
+    for value in "bc":
+        table.replace([TUESDAY], frame(spark, SCHEMA, [(TUESDAY, 1, value)]))
+    os.mkdir(f"{folder}/write=4-running")
+    (superseded,) = table.superseded_folders()
+    assert superseded.startswith(f"{folder}/write=2-")
+
+
 def test_many_appends_do_not_leave_many_files(spark, folder, monkeypatch):
     monkeypatch.setattr(stored, "MAX_FOLDERS_PER_DATE", 2)
     table = DatedTable(spark, folder, SCHEMA, "day")
