@@ -125,31 +125,39 @@ def _resolve_in_blocks(claims: DataFrame, keys: list[str]) -> DataFrame:
     claim is filed under the outermost blocks of each size that it covers whole, which together cover it.
     The claims on a stretch are then found in the one block of each size that contains the stretch.
     """
-    start, end = F.col("_claim")[VALID_FROM], F.col("_claim")[VALID_TO]
-    bounds = materialize(claims.select(*keys, F.explode(F.array(start, end)).alias(VALID_FROM)).distinct(), "bounds")
-    in_order = OrderedRows.of(bounds, keys, [VALID_FROM])
+    ends = {"_first": F.col("_claim")[VALID_FROM], "_beyond": F.col("_claim")[VALID_TO]}
+    bounds = claims.select(*keys, F.explode(F.array(*ends.values())).alias(VALID_FROM)).distinct()
+    in_order = OrderedRows.of(materialize(bounds, "bounds"), keys, [VALID_FROM])
     stretches = materialize(in_order.with_next(**{VALID_TO: VALID_FROM}).with_row_number("_no").to_frame(), "stretches")
-    for name, bound in (("_first", start), ("_beyond", end)):
+    for name, bound in ends.items():
         numbers = stretches.select(*keys, VALID_FROM, F.col("_no").alias(name))
         claims = lookup(claims.withColumn(VALID_FROM, bound), numbers, [*keys, VALID_FROM])
 
-    def sizes_up_to(length: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.length(F.bin(length)) - 1)
-        return F.explode(F.transform(levels, lambda level: F.pow(2, level).cast("long")))
-
-    def block_of(number: Column) -> Column:
-        return F.call_function("div", number, F.col("_size"))
-
-    first_block, last_block = block_of(F.col("_first") + F.col("_size") - 1), block_of(F.col("_beyond")) - 1
+    block = [*keys, "_size", "_block"]
+    first_block, last_block = _block_of(F.col("_first") - 1) + 1, _block_of(F.col("_beyond")) - 1
     filed = (
-        claims.withColumn("_size", sizes_up_to(F.col("_beyond") - F.col("_first")))
+        claims.withColumn("_size", _sizes_up_to(F.col("_beyond") - F.col("_first")))
         .where(first_block <= last_block)
         .withColumn("_block", F.explode(F.array_distinct(F.array(first_block, last_block))))
-        .groupBy(*keys, "_size", "_block")
+        .groupBy(*block)
         .agg(F.max("_claim").alias("_claim"))
     )
     filed = materialize(filed, "filed-claims")
-    largest = F.least("_no", filed.agg(F.max("_size")).scalar())
-    probes = stretches.withColumn("_largest", largest).withColumn("_size", sizes_up_to(F.col("_largest")))
-    found = lookup(probes.withColumn("_block", block_of(F.col("_no"))), filed, [*keys, "_size", "_block"], "inner")
-    return found.groupBy(*keys, VALID_FROM, VALID_TO).agg(F.max("_claim").alias("_claim"))
+
+    probes = (
+        stretches.withColumn("_largest", F.least("_no", filed.agg(F.max("_size")).scalar()))
+        .withColumn("_size", _sizes_up_to(F.col("_largest")))
+        .withColumn("_block", _block_of(F.col("_no")))
+    )
+    found = lookup(probes, filed, block).groupBy(*keys, VALID_FROM, VALID_TO).agg(F.max("_claim").alias("_claim"))
+    return found.where(F.isnotnull("_claim"))
+
+
+def _sizes_up_to(length: Column) -> Column:
+    """One row for each of 1, 2, 4, ... that does not exceed ``length``."""
+    levels = F.sequence(F.lit(0), F.length(F.bin(length)) - 1)
+    return F.explode(F.transform(levels, lambda level: F.pow(2, level).cast("long")))
+
+
+def _block_of(stretch_no: Column) -> Column:
+    return F.call_function("div", stretch_no, F.col("_size"))

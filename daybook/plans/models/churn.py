@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from daybook.plans.sessions.activity import active_days
 from daybook.sources.scratch import materialize
 from daybook.sources.stored import SnapshotTable
+from daybook.sources.tables import one_row
 
 HORIZON_DAYS = 10
 
@@ -40,15 +42,17 @@ def train(events: DataFrame, cutoff: date, model: SnapshotTable, horizon_days: i
     # Profiles are a few small counts, so millions of users collapse into few weighted examples.
     examples = profiles.groupBy(*_COUNTS, "churned").count()
     # One imagined user of each outcome keeps the fit defined when the log shows only one, or none.
-    prior = spark.range(0, 2, 1, 1).select(*(F.lit(1) for _ in _COUNTS), F.col("id") == 1, F.lit(1))
-    training = materialize(examples.union(prior), "churn-examples").select(
+    imagined = one_row(spark, count=1, **dict.fromkeys(_COUNTS, 1))
+    prior = imagined.withColumn("churned", F.explode(F.lit([False, True])))
+    training = materialize(examples.unionByName(prior), "churn-examples").select(
         array_to_vector(F.array(*_features().values())).alias("features"),
         F.col("churned").cast("double").alias("label"),
         "count",
     )
     fitted = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-2, tol=1e-4).fit(training)
-    weights = {"intercept": fitted.intercept, **dict(zip(_features(), fitted.coefficients.toArray().tolist()))}
-    model.publish(spark.range(0, 1, 1, 1).select(*(F.lit(weight).alias(name) for name, weight in weights.items())))
+    # The last digits depend on the order in which tasks finish, so they are not kept.
+    weights = np.append(fitted.intercept, fitted.coefficients.toArray()).round(6).tolist()
+    model.publish(one_row(spark, **dict(zip(["intercept", *_features()], weights))))
 
 
 def score(events: DataFrame, cutoff: date, model: SnapshotTable, horizon_days: int = HORIZON_DAYS) -> DataFrame:

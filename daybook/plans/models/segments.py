@@ -9,6 +9,7 @@ from daybook.functions import clock
 from daybook.plans.sessions.pairing import closed_sessions
 from daybook.session import run_concurrently
 from daybook.sources.stored import SnapshotTable
+from daybook.sources.tables import one_row
 
 FEATURES = ["log_sessions", "log_minutes", "evening_share", "weekend_share"]
 
@@ -51,8 +52,8 @@ def train(features: DataFrame, model: SnapshotTable, n_segments: int = 4) -> Non
         fits = run_concurrently(features.sparkSession, lambda search: search.fit(points), searches)
         best = min((fit.result() for fit in fits), key=lambda fitted: fitted.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    rows = features.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(centres)).alias("segment", "centre"))
-    model.publish(rows.withColumn("scaling", F.lit(scaling)))
+    learned = one_row(features.sparkSession, centres=centres, scaling=scaling)
+    model.publish(learned.select(F.posexplode("centres").alias("segment", "centre"), "scaling"))
 
 
 def assign(features: DataFrame, model: SnapshotTable) -> DataFrame:

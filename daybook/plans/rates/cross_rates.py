@@ -8,6 +8,7 @@ from daybook.operators.spread import spread, with_block_pairs
 from daybook.plans.rates.quotes import USD, latest_rates
 from daybook.sources.rate_lake import REQUEST
 from daybook.sources.scratch import materialize, scratch_folder
+from daybook.sources.tables import one_row
 
 BLOCK_SIZE = 256
 
@@ -66,9 +67,9 @@ def routes_from_usd(lake: DataFrame) -> DataFrame:
         level.write.parquet(f"{folder}/hops={hops}")
         return spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
 
-    start = spark.range(0, 1, 1, 1).select(F.lit(USD), F.lit(None).cast("string"), F.lit(1.0))
+    start = one_row(spark, currency_code=USD, via_currency=F.lit(None).cast("string"), units_per_usd=1.0)
     hops = 0
-    previous = frontier = store(start.toDF("currency_code", "via_currency", "units_per_usd"), hops)
+    previous = frontier = store(start, hops)
     while not frontier.isEmpty():
         nearer = frontier.select(F.col("currency_code").alias("via_currency"), "units_per_usd")
         route = F.struct("via_currency", (F.col("units_per_usd") * F.col("rate")).alias("units_per_usd"))

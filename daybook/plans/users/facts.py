@@ -13,6 +13,7 @@ from daybook.operators.point_in_time import attach_version
 from daybook.plans.sessions.pairing import closed_sessions
 from daybook.plans.users.loads import USERS
 from daybook.sources.stored import replace_partitions
+from daybook.sources.tables import one_row
 
 ALL = "(all)"
 
@@ -60,7 +61,7 @@ def hours_by_place(events: DataFrame, accounts: DataFrame, versions: DataFrame)
     residents = sessions.groupBy(or_unknown("country").alias("country"), or_unknown("city").alias("city"), "id_user")
     residents = residents.agg(F.count("*").alias("n_sessions"), F.sum("duration_us").alias("total_us"))
     # A rollup of no rows has no grand total, so one empty row is always put in.
-    nobody = events.sparkSession.range(1).select(F.lit(0).alias("n_sessions"), F.lit(0).alias("total_us"))
+    nobody = one_row(events.sparkSession, n_sessions=0, total_us=0)
     grain = F.when(F.grouping("country") == 1, "all").when(F.grouping("city") == 1, "country").otherwise("city")
     return (
         residents.unionByName(nobody, allowMissingColumns=True)

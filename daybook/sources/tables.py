@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "users_sessions": "id bigint, id_user bigint, action string, date_action timestamp_ntz",
@@ -49,3 +50,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty and prunes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of literals, made without starting Python workers."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
