@@ -1,5 +1,6 @@
-"""Building a few rows by hand, and reading results back as plain tuples."""
+"""Helpers to build a few rows by hand, to look at results, and to disturb a job."""
 
+from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
@@ -38,6 +39,21 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def changed_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def stop_at(monkeypatch, owner, name, call=1):
     """Make the given call of ``owner.name`` raise :class:`Stop` instead of running."""
     original, calls = getattr(owner, name), []

@@ -3,10 +3,9 @@ from contextlib import ExitStack
 
 import pytest
 
-from daybook.operators.ordered import SLICE_ROWS_SETTING
-from daybook.operators.point_in_time import SHORT_HISTORY_SETTING
 from daybook.session import build_session
 from tests import odd_tables
+from tests.build import changed_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -32,23 +31,7 @@ def spark(tmp_path_factory):
 def configure(spark):
     """Change session settings for the length of one test."""
     with ExitStack() as undo:
-
-        def change(settings):
-            for name, value in settings.items():
-                before = spark.conf.get(name, None)
-                if before is None:
-                    undo.callback(spark.conf.unset, name)
-                else:
-                    undo.callback(spark.conf.set, name, before)
-                spark.conf.set(name, value)
-
-        yield change
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Send a few dozen rows down the paths that are meant for keys with millions."""
-    configure({SLICE_ROWS_SETTING: 64, SHORT_HISTORY_SETTING: 4})
+        yield lambda settings: undo.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,13 @@
 """Every query whose result SQL can state is compared with that SQL, on ordinary, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
+from daybook.operators.ordered import SLICE_ROWS_SETTING
+from daybook.operators.point_in_time import SHORT_HISTORY_SETTING
 from daybook.plans.payments import sql as payments
 from daybook.plans.rates import sql as rates
 from daybook.plans.sessions import sql as sessions
@@ -11,7 +15,7 @@ from daybook.plans.users import sql as users
 from daybook.plans.warehouse import sql as warehouse
 from daybook.queries import all_queries
 from daybook.streaming import sql as streams
-from tests.build import plan_of
+from tests.build import changed_settings, plan_of
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
@@ -38,42 +42,53 @@ INEXACT = {
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
-
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
-    actual, expected = result.toArrow(), run_sql(SQL[name], data_dir)
-    if "user_sk" in actual.column_names and "user_sk" not in expected.column_names:
-        rows = actual.to_pylist()
-        assert len({row["user_sk"] for row in rows}) == len(rows)
-        for row in rows:
-            assert row["user_sk"] == row["old_sk"] if row.get("old_sk") else UUID.fullmatch(row["user_sk"])
-        actual = actual.drop_columns("user_sk")
-    assert_same_table(actual, expected)
-    return actual
+# The odd tables also take the paths meant for keys with millions of rows, in a zone whose clocks skip some
+# of their times on 2025-10-05.
+SETTINGS = {
+    "small_data": {},
+    "odd_data": {SLICE_ROWS_SETTING: 64, SHORT_HISTORY_SETTING: 4, "spark.sql.session.timeZone": "Australia/Sydney"},
+    "empty_data": {},
+}
 
 
-def test_every_query_is_checked_somewhere():
-    assert set(SQL) | INEXACT == set(QUERIES)
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """The selected queries on one data folder. They run side by side, as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [case["name"] for case in cases if case["runs"] == request.param]
 
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
 
-@pytest.mark.parametrize("name", SQL)
-def test_ordinary_tables(spark, small_data, name):
-    check(spark, name, small_data)
+    with changed_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(run, name) for name in names}
+    return SimpleNamespace(kind=request.param, data_dir=data_dir, outcomes=outcomes)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_odd_tables(spark, odd_data, as_if_large, configure, name):
-    # Some of the odd times do not exist in this zone, whose clocks jump on 2025-10-05.
-    configure({"spark.sql.session.timeZone": "Australia/Sydney"})
-    assert check(spark, name, odd_data).num_rows > 0
+def without_random_keys(table):
+    rows = table.to_pylist()
+    assert len({row["user_sk"] for row in rows}) == len(rows)
+    for row in rows:
+        assert row["user_sk"] == row["old_sk"] if row.get("old_sk") else UUID.fullmatch(row["user_sk"])
+    return table.drop_columns("user_sk")
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_every_query_is_checked_somewhere():
+    assert set(SQL) | INEXACT == set(QUERIES)
 
 
-@pytest.mark.parametrize("name", sorted(INEXACT))
-def test_inexact_queries_give_nothing_for_empty_tables(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).count() == 0
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(runs, name):
+    plan, actual = runs.outcomes[name].result()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    if runs.kind == "odd_data":
+        assert actual.num_rows > 0
+    if name in INEXACT:
+        assert (actual.num_rows == 0) == (runs.kind == "empty_data")
+        return
+    expected = run_sql(SQL[name], runs.data_dir)
+    if "user_sk" in actual.column_names and "user_sk" not in expected.column_names:
+        actual = without_random_keys(actual)
+    assert_same_table(actual, expected)

@@ -1,6 +1,7 @@
 """Streaming results depend neither on arrival order, nor on batch borders, nor on stops."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from daybook.streaming.sessions import ClosedSessions, DailyHours, HourlyActivit
 from daybook.streaming.users import DimensionLoad
 from tests.build import Stop, arrow_table, at, frame, rows_of, stop_at
 from tests.compare import assert_matches_sql
+from tests.odd_tables import write_tables
 
 # Each job with the SQL of its final result and the number of tables that one batch commits.
 JOBS = [
@@ -78,6 +80,24 @@ def test_shuffled_arrival_with_stops(spark, odd_data, folder, inbox, monkeypatch
         assert_matches_sql(job.quarantine.read().select("response_id", "reason"), rejects, odd_data)
 
 
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [(ClosedSessions, sql.STREAM_CLOSED_SESSIONS), (UnclosedSessionAlerts, sql.STREAM_UNCLOSED_SESSION_ALERTS)],
+    ids=["sessions", "alerts"],
+)
+def test_results_are_right_after_every_batch_that_touches_only_some_dates(spark, tmp_path, kind, expected):
+    rng, start = random.Random(2), at("2025-10-01")
+    events = [
+        (number, rng.randint(1, 3), rng.choice(["open", "close"] * 2 + [None]), start + timedelta(hours=6 * slot))
+        for number, slot in enumerate(rng.choices(range(120), k=120))
+    ]
+    events.sort(key=lambda event: event[3] + timedelta(days=rng.choice([0] * 12 + [1, 3, 10])))
+    job = kind(spark, str(tmp_path / "job"))
+    for batch_id, end in enumerate(range(20, 121, 20)):
+        job.apply(frame(spark, job.source, events[end - 20 : end]), batch_id)
+        assert_matches_sql(job.result(), expected, write_tables(tmp_path, {job.source: events[:end]}))
+
+
 def test_a_late_event_undoes_a_pair_without_touching_older_dates(spark, folder, deliver):
     job = ClosedSessions(spark, folder)
     old_session = [(1, 2, "open", at("2025-01-01 08:00")), (2, 2, "close", at("2025-01-01 09:00"))]
