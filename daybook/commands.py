@@ -155,14 +155,14 @@ def rates_fetch(
     delay: float = RetryPolicy.delay_seconds,
     timeout: float = RetryPolicy.timeout_seconds,
 ) -> None:
-    """Ask the service for the days that the lake lacks, or for a range of days, and land its answers."""
-    policy, bases = RetryPolicy(retries, delay, timeout), read_table(spark, data, "rate_bases")
+    """Fetch and load the days that the lake lacks, or all days from a first one on."""
+    fetcher, policy = HttpFetcher(service_url), RetryPolicy(retries, delay, timeout)
+    bases, target = read_table(spark, data, "rate_bases"), RateLake(spark, lake)
     if first_day:
         wanted = requests.due_requests(bases, last_day, first_day)
     else:
-        wanted = requests.pending_requests(bases, RateLake(spark, lake).read(), last_day)
-    tries = requests.fetch_requests(wanted, HttpFetcher(service_url), landing, policy, connections)
-    require_none(requests.run_outcomes(tries).where(~F.col("ok")), "some requests got no usable answer")
+        wanted = requests.pending_requests(bases, target.read(), last_day)
+    _require_loaded(rate_loads.fetch_and_load(wanted, fetcher, landing, target, policy, connections))
 
 
 def rates_load(spark: SparkSession, data: str, lake: str, day: date, bases: list[str] | None = None) -> None:

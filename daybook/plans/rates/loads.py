@@ -1,4 +1,4 @@
-"""Loading recorded answers into the rate lake.
+"""Loading the service's answers into the rate lake.
 
 The jobs differ only in which requests they take on. All return one row per request, with the number of
 rates written in ``n_rows`` and, if it failed, the ``reason``; the same rows go to the lake's load log.
@@ -14,8 +14,9 @@ from daybook.functions.clock import read_clock, timestamp
 from daybook.functions.values import or_zero
 from daybook.operators.joins import lookup
 from daybook.plans.rates.answers import best_answers, decode, rate_rows
-from daybook.plans.rates.requests import due_requests, pending_requests
+from daybook.plans.rates.requests import DEFAULT_CONNECTIONS, due_requests, fetch_requests, pending_requests
 from daybook.sources.rate_lake import REQUEST, RateLake
+from daybook.sources.rate_service import Fetcher, RetryPolicy
 from daybook.sources.scratch import materialize
 
 
@@ -43,6 +44,19 @@ def load_requests(requests: DataFrame, responses: DataFrame, lake: RateLake) ->
     return outcomes
 
 
+def fetch_and_load(
+    requests: DataFrame,
+    fetcher: Fetcher,
+    landing: str,
+    lake: RateLake,
+    policy: RetryPolicy = RetryPolicy(),
+    connections: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """The whole way from the service to the lake: fetch ``requests``, land the raw answers, load the good ones."""
+    requests = materialize(requests, "requests")
+    return load_requests(requests, fetch_requests(requests, fetcher, landing, policy, connections), lake)
+
+
 def load_day(logical_date: date, bases: DataFrame, responses: DataFrame, lake: RateLake) -> DataFrame:
     """Load one day for the bases that have started by then."""
     require_settings(logical_date=logical_date, bases=bases, lake=lake)

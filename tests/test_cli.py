@@ -1,19 +1,23 @@
 """The command line, from options to stored results."""
 
 import shutil
+from datetime import date
 
 import pytest
 
+from daybook import commands
 from daybook.cli import main
 from daybook.plans.rates.sql import RATES_BACKFILL_LOAD, RATES_PENDING_REQUESTS
 from daybook.plans.sessions.sql import DAILY_SESSION_HOURS_WHOLE_SECONDS
 from daybook.sources.rate_lake import RateLake
+from daybook.sources.rate_service import Answer
 from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_table
 from daybook.streaming.payments import DailyRevenue
 from daybook.streaming.sql import STREAM_DAILY_USD_REVENUE
 from tests.build import rows_of
 from tests.compare import assert_matches_sql
+from tests.odd_tables import write_tables
 
 
 def run(line):
@@ -71,6 +75,23 @@ def test_failed_requests_give_a_failing_status_after_the_others_are_loaded(spark
     assert_matches_sql(RateLake(spark, folder).read(), RATES_BACKFILL_LOAD, odd_data)
 
 
+def test_fetching_asks_only_for_what_the_lake_lacks(spark, tmp_path, folder, monkeypatch):
+    def service(request, attempt, timeout_seconds):
+        """A made-up service that fails every first try and has published nothing since Friday."""
+        return Answer(200, '{"date":"2025-07-04","rates":{"A":2}}') if attempt > 1 else Answer(503, "")
+
+    monkeypatch.setattr(commands, "HttpFetcher", lambda service_url: service)
+    friday = date(2025, 7, 4)
+    write_tables(tmp_path, {"rate_bases": [("USD", friday)]})
+    places = f"--data {folder} --lake {folder}/lake --landing {folder}/landing --service-url https://rates.invalid"
+    for last_day in ("2025-07-05", "2025-07-06"):
+        assert run(f"rates-fetch {places} --last-day {last_day} --delay 0") == 0
+
+    expected = [("USD", date(2025, 7, day), "A", 2.0, friday) for day in (4, 5, 6)]
+    assert rows_of(RateLake(spark, f"{folder}/lake").read()) == expected
+    assert spark.read.parquet(f"{folder}/landing").count() == 6
+
+
 def test_stream(spark, small_data, tmp_path_factory, folder):
     inbox = tmp_path_factory.mktemp("inbox")
     shutil.copyfile(f"{small_data}/payments.parquet", inbox / "first.parquet")
