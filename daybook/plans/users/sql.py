@@ -260,7 +260,7 @@ SELECT snapshot_date, country, count(*) AS n_users FROM residents GROUP BY ALL
 
 # DuckDB lower-cases letter by letter, so the two Unicode rules that go beyond that are spelled out:
 # a dotted capital I keeps its dot, and a sigma that ends a word takes its final form.
-_FOLDED = r"lower(regexp_replace(replace(trim(part, ' '), 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+_FOLDED = r"lower(replace(regexp_replace(trim(part, ' '), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'), 'İ', 'i' || chr(775)))"
 
 USER_IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE signed AS (

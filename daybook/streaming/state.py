@@ -27,4 +27,6 @@ def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> li
 
 def restate_dates(summary: SnapshotTable, day: Column, dates: Sequence[date], rows: DataFrame) -> None:
     """Put ``rows`` in place of those whose ``day`` is among ``dates``, in a table too small to partition."""
-    summary.publish(summary.read().where(~day.isin(*dates)).unionByName(rows).hint("rebalance"))
+    # As text, because PySpark cannot make literals of dates before the year 1000.
+    is_restated = day.cast("string").isin([restated.isoformat() for restated in dates])
+    summary.publish(summary.read().where(~is_restated).unionByName(rows).hint("rebalance"))

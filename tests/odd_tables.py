@@ -42,11 +42,28 @@ ODD_BODIES = [
     *('\n{ "rates": {"A":1, "B":0, "A":2e-3, "a":-1, "":4, "\\u00e9":5, "B":null} }\n',),
 ]
 
+# Rows at the ends of what their types can hold, and names that only full Unicode case rules make equal.
+EXTREMES = {
+    "session_feed": [
+        (2**63 - 1, datetime.max, 1, "open", "9999-12-31 23:59:59.999999"),
+        (-(2**63), datetime.min, 1, "close", "1582-10-10"),
+    ],
+    "dim_user": [
+        ("x1", "far", "İΣ", "Aland", "Port", datetime.min, datetime.max),
+        ("x2", "near", "İΣ".lower(), "Aland", "Port", OPEN_END, datetime.max),
+    ],
+    "rate_lake": [("ENDS", date.min, "AAA", 1.0, None), ("ENDS", date.max, "AAA", 1.0, None)],
+    "payments": [
+        (-100, 7, datetime.min, Decimal("-9999999999999999.99"), "USD", "USD"),
+        (6000, 7, datetime.max, Decimal("9999999999999999.99"), "AAA", "BBB"),
+    ],
+}
+
 
 def generate(seed):
     """The rows of every table, as tuples in the order of its schema."""
     rng = random.Random(seed)
-    return {
+    tables = {
         "users_sessions": _events(rng),
         "session_feed": _with_copies(rng, _receipts(rng)),
         "user_accounts": [(7, "hot", None), (3, "stranger", None), (4, "stranger", None), (5, None, None)]
@@ -61,6 +78,7 @@ def generate(seed):
         "rate_lake": _rates(rng),
         "payments": _with_copies(rng, _payments(rng)),
     }
+    return {name: rows + EXTREMES.get(name, []) for name, rows in tables.items()}
 
 
 def write_tables(folder, tables):

@@ -107,7 +107,8 @@ def test_compaction_gives_one_file_a_month_however_often_it_runs(spark, odd_data
     for _ in range(2):
         maintenance.compact(source, archive)
     assert archive.read().count() == source.count()
-    assert len(archive.read().inputFiles()) == 2
+    months = {f"month_start={day.replace(day=1)}" for (day,) in rows_of(source, "logical_date")}
+    assert sorted(path.split("/")[-2] for path in archive.read().inputFiles()) == sorted(months)
 
 
 @pytest.mark.parametrize(
