@@ -131,9 +131,11 @@ def latest_records(feed: DataFrame) -> DataFrame:
 
 
 def stage_feed(feed: DataFrame, staging: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
-    """Reduce the raw feed to a staging batch, which is published only if its keys are unique."""
+    """Reduce the raw feed to a staging batch, which is written only if its keys are unique."""
     quarantine.include(keyless_records(feed))
-    return staging.publish(latest_records(feed), verify=check_staging)
+    batch = latest_records(feed)
+    check_staging(batch)
+    return staging.publish(batch)
 
 
 def preview(versions: DataFrame, staging: DataFrame) -> DataFrame:

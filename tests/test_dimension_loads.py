@@ -169,6 +169,14 @@ def test_batches_that_were_rolled_back_are_applied_again(spark, dimension):
     assert without_keys(loads.replay_feed(dimension, feed, quarantine)) == loaded
 
 
+def test_a_staged_feed_sets_keyless_records_aside_and_can_be_loaded(spark, odd_data, odd_dimension):
+    feed, quarantine = read_table(spark, odd_data, "user_feed"), scratch_table(spark, "quarantine")
+    batch = loads.stage_feed(feed, scratch_table(spark, "staging"), quarantine)
+    assert rows_of(quarantine.read()) == rows_of(feed.where("user_bk is null").distinct()) != []
+    current = loads.load_batch(odd_dimension, batch, at("2025-12-01")).where(scd.is_current())
+    assert set(rows_of(batch, "user_bk")) <= set(rows_of(current, "user_bk"))
+
+
 def test_placeholders_are_added_once(spark, odd_data, odd_dimension):
     inputs, before = read_tables(spark, odd_data, "users_sessions", "user_accounts"), odd_dimension.read()
     added = loads.add_placeholders(odd_dimension, *inputs).where("user_bk = 'stranger'").first()
