@@ -1,6 +1,5 @@
 """Working storage that outlives executors, in the shared folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,7 +7,6 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.errors import SettingsError
 from daybook.sources import files
 from daybook.sources.catalog import create_namespace
 from daybook.sources.stored import SnapshotTable
@@ -17,14 +15,9 @@ _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
-    return context.getCheckpointDir()
+    """The checkpoint folder or, where none is set, one in the warehouse, which executors share too."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
