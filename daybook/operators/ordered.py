@@ -43,23 +43,17 @@ class OrderedRows:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _sliced: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Arrange ``rows`` by ``order``, which must be unique within ``keys``.
 
-        The rows are counted, and no key is cut if all keys together fit one slice. Since the rows are
-        read more than once, pass a stored table rather than the result of costly work.
+        The rows are read once more to find the cuts, so pass a stored table rather than the result of
+        costly work.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        n_rows = rows.count()
-        if keys and n_rows <= slice_rows:
-            return cls(rows, tuple(keys), tuple(order), False)
-        stride = max(slice_rows // _CUTS_PER_SLICE, 2 * n_rows // MAX_CUTS, 1)
-        max_cuts = min(2 * n_rows // stride + 7, MAX_CUTS)
-        cuts = _choose_cuts(rows, [*keys, *order], stride, max_cuts)
-        return cls(_assign_slices(rows, cuts, keys, order, max_cuts), tuple(keys), tuple(order), True)
+        cuts = _choose_cuts(rows, [*keys, *order], stride=max(slice_rows // _CUTS_PER_SLICE, 1))
+        return cls(_assign_slices(rows, cuts, keys, order), tuple(keys), tuple(order))
 
     def to_frame(self) -> DataFrame:
         """Every input row once, with the columns added so far."""
@@ -88,14 +82,11 @@ class OrderedRows:
 
     @property
     def _window(self) -> WindowSpec:
-        partition = [*self._keys, _SLICE] if self._sliced else self._keys
-        return Window.partitionBy(*partition).orderBy(*self._order)
+        return Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
 
     def _with_neighbour(self, shift: Callable, sources: dict, cut_row_slice: Column) -> OrderedRows:
         """A cut's own row joins the slices on both sides of it, so every adjacent pair shares a slice."""
         neighbours = {name: shift(source).over(self._window) for name, source in sources.items()}
-        if not self._sliced:
-            return self.with_columns(**neighbours)
         cut_no = F.col(_CUT_NO)
         slices = F.when(cut_no.isNull(), F.array(_SLICE)).otherwise(F.array(cut_no - 1, cut_no))
         rows = self._rows.withColumn(_SLICE, F.explode(slices)).withColumns(neighbours)
@@ -105,8 +96,6 @@ class OrderedRows:
         """Combine the aggregate of the slice's earlier rows with that of the key's earlier slices."""
         earlier = (Window.unboundedPreceding, -1)
         within_slice = aggregate(value).over(self._window.rowsBetween(*earlier))
-        if not self._sliced:
-            return self.with_columns(**{name: combine(within_slice, F.lit(None))})
         earlier_slices = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(*earlier)
         carried = (
             self._rows.where(F.isnotnull(_SLICE))
@@ -121,15 +110,13 @@ class OrderedRows:
         return replace(self, _rows=rows.drop("_carried", "_carried_into"))
 
 
-def _choose_cuts(rows: DataFrame, position: Sequence[str], stride: int, max_cuts: int) -> DataFrame:
+def _choose_cuts(rows: DataFrame, position: Sequence[str], stride: int) -> DataFrame:
     """About every ``stride``-th row. Hashing picks the same ones again when a lost task is recomputed."""
     draw = F.xxhash64(*position)
-    return rows.select(*position).where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, *position).limit(max_cuts)
+    return rows.select(*position).where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, *position).limit(MAX_CUTS)
 
 
-def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int
-) -> DataFrame:
+def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """A row's slice is the number of its key's cuts at or before it, found by binary search."""
     position, passed = F.struct(*keys, *order), F.col(_SLICE)
     in_order = F.sort_array(F.collect_set(position)).alias("_cuts")
@@ -143,10 +130,9 @@ def _assign_slices(
 
     has_cuts = F.isnotnull("_cuts")
     search = search.withColumns({"_position": F.when(has_cuts, position), _SLICE: F.when(has_cuts, 0)})
-    for power in reversed(range(max_cuts.bit_length())):
-        further = passed + 2**power
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        search = search.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+    for power in reversed(range(MAX_CUTS.bit_length())):
+        further = f"{_SLICE} + {2**power}"
+        search = search.withColumn(_SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, {_SLICE})"))
     cut_no = F.when(F.get("_cuts", passed - 1) == F.col("_position"), passed)
     # The result leaves through a generator, which the optimizer does not look behind. Tracing a plain
     # column back through the steps would triple the size of its expression at each one.
