@@ -29,8 +29,13 @@ def key_range(keys: np.ndarray, n_ranges: int) -> np.ndarray:
 
 def contains(cells: np.ndarray, keys: np.ndarray, level: int = 0) -> np.ndarray:
     """For each key, whether it may have been entered at ``level``. False is always right."""
-    places, bits = _locate(len(cells), keys, level)
-    return cells[places] & bits == bits
+    places, draws = _locate(len(cells), keys, level)
+    held = cells[places]
+    # Most absent keys fail on their first bit, so the other bits are worked out only for the rest.
+    found = ((held >> (draws & 63)) & 1).astype(bool)
+    likely = np.flatnonzero(found)
+    found[likely] = (_bits(draws[likely]) & ~held[likely]) == 0
+    return found
 
 
 def build(entries: DataFrame, size_bytes: float, first_level: int = 0) -> np.ndarray:
@@ -46,7 +51,8 @@ def build(entries: DataFrame, size_bytes: float, first_level: int = 0) -> np.nda
             keys, levels = batch["key"].to_numpy().view(np.uint64), batch["level"].to_numpy()
             for level in range(first_level, int(levels.max(initial=-1)) + 1):
                 keys, levels = keys[levels >= level], levels[levels >= level]
-                np.bitwise_or.at(blocks.reshape(-1), *_locate(blocks.size, keys, level))
+                places, draws = _locate(blocks.size, keys, level)
+                np.bitwise_or.at(blocks.reshape(-1), places, _bits(draws))
         for block in np.flatnonzero(blocks.any(axis=1)):
             yield pa.record_batch({"block": [block], "cells": [blocks[block].tobytes()]})
 
@@ -63,9 +69,13 @@ def build(entries: DataFrame, size_bytes: float, first_level: int = 0) -> np.nda
 
 
 def _locate(n_cells: int, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    draw = scramble(keys + np.uint64(level))
-    places = key_range(keys, n_cells // _BLOCK_CELLS) * _BLOCK_CELLS + key_range(draw, _BLOCK_CELLS)
-    bits = np.zeros_like(draw)
+    """Each entry's cell, and the random number that chose it and that chooses its bits."""
+    draws = scramble(keys + np.uint64(level))
+    return key_range(keys, n_cells // _BLOCK_CELLS) * _BLOCK_CELLS + key_range(draws, _BLOCK_CELLS), draws
+
+
+def _bits(draws: np.ndarray) -> np.ndarray:
+    bits = np.zeros_like(draws)
     for field in range(_BITS_SET):
-        bits |= np.uint64(1) << ((draw >> (6 * field)) & 63)
-    return places, bits
+        bits |= np.uint64(1) << ((draws >> (6 * field)) & 63)
+    return bits
