@@ -16,6 +16,9 @@ from daybook.operators.joins import join_null_safe
 # Texts are worked on in groups of about this many bytes, which bounds the arrays that are made from them.
 CHUNK_BYTES = 1 << 20
 
+# A batch on its way to Python is held several times over outside the heap, and Spark's default is 16 times this.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Findings are matched to rows by these, so that rows which share an id but not a text are kept apart.
 ROW_KEY = ("doc_id", "text_hash")
 
@@ -25,6 +28,13 @@ def text_hash(text: str = "text") -> Column:
     return F.xxhash64(text).alias("text_hash")
 
 
+def text_for_python(docs: DataFrame) -> Column:
+    """The texts, to be sent in small batches. This sets the session's batch size unless it has been set."""
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return F.col("text").cast("string")
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
     """Small groups of consecutive rows, each with its texts free of nulls. A text is never divided."""
     for batch in batches:
@@ -43,7 +53,7 @@ def map_texts(
     ``measure`` returns one value per text under each name. To return any number of rows instead, it adds
     under ``owner`` the index of the text that each row belongs to.
     """
-    rows = docs.select(*carried, F.col("text").cast("string"))
+    rows = docs.select(*carried, text_for_python(docs))
     measured = StructType.fromDDL(schema)
     fields = to_arrow_schema(measured)
 
@@ -66,7 +76,7 @@ def filter_texts(docs: DataFrame, accept: Callable[[pa.StringArray], np.ndarray]
         marks = [accept(texts) for _, texts in text_chunks([pa.record_batch({"text": column})])]
         return pa.array(np.concatenate([np.zeros(0, bool), *marks]))
 
-    return docs.where(accepted(F.col("text").cast("string")))
+    return docs.where(accepted(text_for_python(docs)))
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.bloom import key_range
-from daybook.llm.documents import text_chunks
+from daybook.llm.documents import text_chunks, text_for_python
 from daybook.llm.words import GOLDEN, Words, hash_all
 
 # A task adds up this many tokens before it sends their counts on.
-_TOKENS_PER_FLUSH = 4_000_000
+_TOKENS_PER_FLUSH = 2_000_000
 
 # There is one range of keys for each so many bytes of text, which bounds the distinct n-grams in a range.
 _TEXT_BYTES_PER_RANGE = 8 << 20
@@ -88,7 +88,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             counts = np.bincount(places, np.append(counts, _unpack(batch["counts"], np.uint32))).astype(np.int64)
         yield pa.record_batch({"n": pa.repeat(group[0], len(keys)), "key": keys.view(np.int64), "count": counts})
 
-    texts = docs.select(F.col("text").cast("string"))
+    texts = docs.select(text_for_python(docs))
     partial = texts.mapInArrow(count_locally, "n int, range long, keys binary, counts binary")
     return partial.groupBy("n", "range").applyInArrow(add_up, "n int, key long, count long")
 

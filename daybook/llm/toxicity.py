@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.documents import ROW_KEY, join_findings, map_texts, text_chunks, text_hash
+from daybook.llm.documents import ROW_KEY, join_findings, map_texts, text_chunks, text_for_python, text_hash
 from daybook.llm.folding import folding
 from daybook.llm.logistic import fit_logistic
 from daybook.llm.words import Words, scramble, window_hashes
@@ -210,4 +210,4 @@ def _count_terms(examples: DataFrame) -> DataFrame:
                 yield from flush(counters)
         yield from flush(counters)
 
-    return examples.mapInArrow(count, "term string, toxic long, clean long")
+    return examples.select(text_for_python(examples), "toxic").mapInArrow(count, "term string, toxic long, clean long")
