@@ -43,7 +43,7 @@ MAX_TERMS = 100_000
 # A learned term is a word or a beginning of these lengths. It must be this much likelier in toxic texts, as a
 # natural logarithm, and its counts must tell it from chance by this log-likelihood ratio.
 _STEM_LENGTHS = range(4, 8)
-_MIN_WEIGHT = 2.0
+_MIN_WEIGHT = 3.0
 _MIN_EVIDENCE = 9.0
 
 # Each term counts as seen in this many more texts, toxic as often as any.
