@@ -56,7 +56,8 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     frequent n-gram adds no more to the shuffle than a rare one, and hashing keeps the ranges even.
     """
     n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    n_ranges = max(ceil(n_bytes / _TEXT_BYTES_PER_RANGE), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(ceil(n_bytes / _TEXT_BYTES_PER_RANGE), n_partitions)
 
     def flush(pending: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for n, parts in enumerate(pending, 1):

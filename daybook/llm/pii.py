@@ -227,7 +227,10 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         back = F.pow(2, power).cast("int")
         return F.transform(partial, lambda own, index: combine(own, F.coalesce(F.get(partial, index - back), F.lit(0))))
 
-    return _let(numbers, lambda first: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(first))) - 1), first, step))
+    def scan(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(first))) - 1), first, step)
+
+    return _let(numbers, scan)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -86,9 +86,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), default_tokenizer(spark), packed=True, round_trip=True)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = bpe.encode(docs, default_tokenizer(spark), packed=True, round_trip=True)
     return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

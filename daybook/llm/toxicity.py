@@ -182,7 +182,8 @@ def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], max_terms: i
     )
     evidence = F.when(F.isnotnull(ratio), float("inf")).otherwise(evidence)
     terms = counts.groupBy("term").agg(weight.alias("weight"), evidence.alias("evidence"), ratio.alias("ratio"))
-    telling = (F.col("weight") >= F.least(F.lit(_MIN_WEIGHT), F.log("ratio") / 2)) & (F.col("evidence") >= _MIN_EVIDENCE)
+    least_weight = F.least(F.lit(_MIN_WEIGHT), F.log("ratio") / 2)
+    telling = (F.col("weight") >= least_weight) & (F.col("evidence") >= _MIN_EVIDENCE)
     best = terms.where(telling).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return {row.term: row.weight for row in best.collect()}
 

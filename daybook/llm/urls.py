@@ -96,7 +96,7 @@ def host_reputation(
         )
     rate = F.col("alpha") / F.col("weight")
     bound = _lower_bound(rate, F.col("weight") + 1, NormalDist().inv_cdf(confidence))
-    return posterior.select("site", F.col("n").alias("n_labelled"), rate.alias("bad_rate"), bound.alias("bad_rate_bound"))
+    return posterior.select("site", "n", rate, bound).toDF("site", "n_labelled", "bad_rate", "bad_rate_bound")
 
 
 def judge_urls(

@@ -22,7 +22,8 @@ def tokenizer(spark):
 @pytest.fixture(scope="module")
 def whole(tokenizer):
     ranks = tokenizer.ranks.value
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.mark.parametrize("packed", [False, True])

@@ -27,7 +27,8 @@ def brute_force(texts, items, allowed):
         width = min(len(theirs), WINDOW)
         for doc_id, ours in enumerate(coded):
             if 8 <= width <= len(ours):
-                differing = (sliding_window_view(ours, width)[:, None] != sliding_window_view(theirs, width)).sum(axis=2)
+                our_windows, their_windows = (sliding_window_view(words, width) for words in (ours, theirs))
+                differing = (our_windows[:, None] != their_windows).sum(axis=2)
                 starts = np.flatnonzero(differing.min(axis=1) <= (allowed if width == WINDOW else 0))
                 found |= {(doc_id, int(start) + offset): item_id for start in starts for offset in range(width)}
     return sorted((*place, item_id) for place, item_id in found.items())
@@ -53,7 +54,8 @@ def test_overlaps_equal_brute_force(spark, allowed):
         passage = rng.choice(passages)
         start = rng.choice([0, rng.randrange(len(passage))])
         rate = rng.choice([0, 0.1, 0.25])
-        edited = ["other" if rng.random() < rate else word for word in passage[start : start + rng.choice([13, 20, 200])]]
+        excerpt = passage[start : start + rng.choice([13, 20, 200])]
+        edited = ["other" if rng.random() < rate else word for word in excerpt]
         words = writer.words(rng.choice([0, 3, 55, 62, 130])) + edited + writer.words(rng.choice([0, 9]))
         texts.append(rng.choice([" ", ", ", " | ", "!\n"]).join(words).title())
 

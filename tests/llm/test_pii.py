@@ -105,6 +105,5 @@ def test_redaction(spark):
 
 
 def test_no_python_runs_on_the_texts(spark):
-    assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(pii.find_candidates(spark.range(1).selectExpr(
-        "id as doc_id", "string(id) as text"
-    ))))
+    candidates = pii.find_candidates(spark.range(1).selectExpr("id as doc_id", "string(id) as text"))
+    assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(candidates))

@@ -93,7 +93,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c"), (2, "A B C"), (None, "a b c"), (5, "twice"), (5, "twice"), (5, "other"), (None, "x"), (None, "x")]
+    rows = [(3, "a b c"), (2, "A B C"), (None, "a b c"), (5, "other"), *[(5, "twice"), (None, "x")] * 2]
     kept = simhash.drop_near_duplicates(frame(spark, DOCS, [*rows, (8, ""), (7, None)]))
     assert rows_of(kept) == [(None, "x"), (2, "A B C"), (5, "other"), (5, "twice"), (7, None)]
 

@@ -26,7 +26,8 @@ DISGUISED = [
     "just shut,\n up",
     "the trash can wait, you trash",
 ]
-HARMLESS = ["take out the trash", "a Trash  can", "an oxymoron", "pond-scum", "call 5717 or 10532", "scumble", *ODD_TEXTS]
+HARMLESS = ["take out the trash", "a Trash  can", "an oxymoron", "pond-scum", "call 5717 or 10532", "scumble"]
+HARMLESS += ODD_TEXTS
 
 
 def test_disguises_are_seen_through_and_exceptions_are_not_matched(spark):

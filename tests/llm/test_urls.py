@@ -54,7 +54,8 @@ def test_hosts_inherit_from_domain_and_suffix_until_their_own_pages_say_otherwis
     assert home["new.zip"].bad_rate > 0.7 and home["new.com"].bad_rate < 0.2
     assert home["hacked.fine1.com:8080"].verdict == home["h0.spam.co.uk"].verdict == "block"
     assert home["unlucky.fine0.com"].verdict == home["honest.spam.co.uk"].verdict == "allow"
-    assert {(row.path, row.verdict) for row in judged if row.host == "rotten.org"} == {("/", "block"), ("/fr/", "allow")}
+    ruled = {(row.path, row.verdict) for row in judged if row.host == "rotten.org"}
+    assert ruled == {("/", "block"), ("/fr/", "allow")}
 
 
 def test_estimates_are_close_to_the_posterior_under_the_true_prior(spark):
