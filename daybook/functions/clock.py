@@ -5,7 +5,8 @@ All stored times are wall-clock values without a zone. Several of Spark's own he
 ones that fall into a daylight-saving gap. Nothing here depends on that zone.
 """
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(read_clock(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def is_among(day: Column, dates: Iterable[date]) -> Column:
+    """Whether ``day`` is one of ``dates``. They pass as text, as PySpark has no literals before the year 1000."""
+    return day.isin([F.lit(listed.isoformat()).cast("date") for listed in dates])
+
+
 def midnight(day: Column) -> Column:
     """The first instant of a date."""
     return day.cast("timestamp_ntz")

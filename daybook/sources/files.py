@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on whatever file system the cluster is set up for."""
 
+import random
+import time
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +14,34 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+class Store:
+    """The file system that serves ``path``, looked up once for many operations."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._file_system = locate(spark, path)[0]
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._file_system.exists(self._path(path))
+
+    def list_names(self, folder: str) -> list[str]:
+        """The names directly inside ``folder``, sorted and without hidden ones; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith("."))
+
+    def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents unless they exist."""
+        self._file_system.mkdirs(self._path(folder))
+
+    def rename(self, source: str, target: str) -> None:
+        """Rename into a folder that exists. What happens if ``target`` is taken is up to the file system."""
+        if not self._file_system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that it means the same wherever it is used."""
     file_system, location = locate(spark, path)
@@ -20,8 +50,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
+    return Store(spark, path).exists(path)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
@@ -31,11 +60,8 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``, sorted; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    """See :meth:`Store.list_names`."""
+    return Store(spark, folder).list_names(folder)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -50,16 +76,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to a name that must still be free."""
-    file_system, location = locate(spark, target)
-    file_system.mkdirs(location.getParent())
-    if file_system.exists(location):
+    store = Store(spark, target)
+    store.make_folder(target.rpartition("/")[0])
+    if store.exists(target):
         raise FileExistsError(target)
-    if not file_system.rename(locate(spark, source)[1], location):
-        raise OSError(f"could not rename {source} to {target}")
+    store.rename(source, target)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replaces another."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     file_system, location = locate(spark, draft)
@@ -69,3 +94,41 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`write_text`, but of several writers with different texts exactly one succeeds.
+
+    The others get ``FileExistsError``. This holds even where a rename overwrites, as on an object store,
+    because the writers first agree on one text and all write that.
+    """
+    store, (folder, _, name) = Store(spark, path), path.rpartition("/")
+    if store.exists(path):
+        raise FileExistsError(path)
+    agreed = _agree(spark, f"{folder}/.{name}.ballots", text)
+    try:
+        write_text(spark, path, agreed)
+    except OSError:
+        if not store.exists(path):
+            raise
+    if agreed != text:
+        raise FileExistsError(path)
+
+
+def _agree(spark: SparkSession, folder: str, text: str) -> str:
+    """The one text that all callers with this ``folder`` get, by Disk Paxos (Gafni and Lamport, 2003).
+
+    A caller announces a ballot, votes for the latest text voted for or else its own, and is done if no later
+    ballot has been announced by then. No name is written twice, and a caller that dies blocks nobody. All it
+    needs of the store is that a listing shows the files written before it.
+    """
+    store = Store(spark, folder)
+    while True:
+        ballot = f"{len(store.list_names(folder)):06d}-{uuid.uuid4().hex}"
+        store.make_folder(f"{folder}/{ballot}.announced")
+        votes = [name for name in store.list_names(folder) if name.endswith(".vote")]
+        choice = read_text(spark, f"{folder}/{votes[-1]}") if votes else text
+        write_text(spark, f"{folder}/{ballot}.vote", choice)
+        if store.list_names(folder)[-1].startswith(ballot):
+            return choice
+        time.sleep(random.random())

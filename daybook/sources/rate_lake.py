@@ -6,12 +6,14 @@ is earlier on weekends and holidays, is kept inside the files as ``rate_date``.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.errors import require_settings
+from daybook.operators.joins import lookup
 from daybook.operators.spread import spread
 from daybook.sources import files
-from daybook.sources.stored import replace_partitions
+from daybook.sources.partitions import replace_partitions, unfinished_writes
 from daybook.sources.tables import SCHEMAS, empty_table
 
 REQUEST = ["base_currency", "logical_date"]
@@ -19,6 +21,19 @@ LAKE_COLUMNS = [*REQUEST, "currency_code", "rate", "rate_date"]
 
 _STORED_SCHEMA = "currency_code string, rate double, rate_date date, base_currency string, date date"
 
+# Most file systems allow this many bytes in a name. Spark writes each of these characters as three, and keeps
+# one name for null.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def has_folder_name() -> Column:
+    """Whether a row's base can name a folder and be read back from it unchanged."""
+    base = F.col("base_currency")
+    n_bytes = len("base_currency=") + F.octet_length(base) + 2 * F.regexp_count(base, F.lit(_ESCAPED))
+    return (n_bytes <= _MAX_NAME_BYTES) & (base != _NULL_NAME) & ~base.contains("\0")
+
 
 class RateLake:
     """The lake in the folder ``root``, which need not exist yet."""
@@ -33,17 +48,22 @@ class RateLake:
         """Where loads record how each request fared. Readers of the lake skip this folder."""
         return f"{self.root}/_meta/load_log"
 
+    @property
+    def landing(self) -> str:
+        """Where fetches keep the service's raw answers unless they are given another folder."""
+        return f"{self.root}/_meta/landing"
+
     def read(self, day: date | None = None) -> DataFrame:
         """All stored rates, or those of one ``day`` without listing the others.
 
-        Filters on the base or the logical date skip whole folders.
+        Filters on the base or the logical date skip whole folders. If a load stopped while it moved its
+        folders into place, its days are read from where they wait.
         """
-        folders = f"{self.root}/base_currency=*/date={day}" if day else self.root
-        if not files.any_match(self.spark, folders):
-            return empty_table(self.spark, SCHEMAS["rate_lake"])
-        stored = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.root).parquet(folders)
-        # Folder names cannot tell empty text from null, and a base is never null.
-        return stored.fillna("", "base_currency").withColumnRenamed("date", "logical_date").select(*LAKE_COLUMNS)
+        rates = self._read_folders(self.root, day)
+        for staged in unfinished_writes(self.spark, self.root):
+            waiting = self._read_folders(staged, day)
+            rates = lookup(rates, waiting.select(*REQUEST).distinct(), REQUEST, "left_anti").unionByName(waiting)
+        return rates
 
     def replace_days(self, rates: DataFrame) -> None:
         """Store ``rates`` in place of whatever their bases and days held; leave all others alone.
@@ -51,4 +71,12 @@ class RateLake:
         Each folder is written aside as a single file and then renamed, so no day is ever half there.
         """
         rows = spread(rates.select(*LAKE_COLUMNS), REQUEST).withColumnRenamed("logical_date", "date")
-        replace_partitions(rows, self.root, "base_currency", "date")
+        replace_partitions(rows, self.root, ["base_currency", "date"])
+
+    def _read_folders(self, root: str, day: date | None) -> DataFrame:
+        folders = f"{root}/base_currency=*/date={day}" if day else root
+        if not files.any_match(self.spark, folders):
+            return empty_table(self.spark, SCHEMAS["rate_lake"])
+        stored = self.spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(folders)
+        # Folder names cannot tell empty text from null, and a base is never null.
+        return stored.fillna("", "base_currency").withColumnRenamed("date", "logical_date").select(*LAKE_COLUMNS)

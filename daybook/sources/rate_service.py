@@ -90,6 +90,11 @@ def replay_recorded(request: dict, attempt: int, timeout_seconds: float) -> Answ
     return Answer(recorded["http_status"], recorded["body"], recorded["response_id"])
 
 
+def replay_or_time_out(request: dict, attempt: int, timeout_seconds: float) -> Answer:
+    """Like :func:`replay_recorded`, but a try that has no recorded answer fails and the next is made."""
+    return replay_recorded(request, attempt, timeout_seconds) or Answer(http_status=None, body=None)
+
+
 def fetch(requests: DataFrame, fetcher: Fetcher, policy: RetryPolicy) -> DataFrame:
     """Make the requests ``(run_id, base_currency, logical_date, ...)`` and return one row per try.
 

@@ -10,10 +10,12 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.errors import ConcurrentWriteError
 from daybook.sources import files
@@ -24,6 +26,9 @@ logger = logging.getLogger(__name__)
 # A date that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_DATE = 32
 
+# When settled rows lie in this many folders, all but the first are rewritten as one.
+MAX_SETTLED_FOLDERS = 32
+
 _WRITE_NAME = re.compile(r"write=(?P<version>\d+)-\w+")
 
 
@@ -32,12 +37,6 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
-def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write plain Hive-style folders that any tool can read, replacing only those that get new rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, partitionBy=list(partition_by), compression="snappy")
-
-
 class CommittedTable:
     """A table as of the latest commit at the time it was opened, plus the writes made through it."""
 
@@ -53,12 +52,20 @@ class CommittedTable:
         """What the jobs that write this table have noted along with their rows."""
         return self._commit.get("progress", {})
 
+    def write_names(self) -> list[str]:
+        """The folders of all writes, whether published, superseded, failed or still running."""
+        return list(filter(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.root)))
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and failed writes, which can be removed once no reader is left on them."""
         in_use = {name for names in self._folders.values() for name in names}
-        unused = (_WRITE_NAME.fullmatch(name) for name in files.list_names(self.spark, self.root) if name not in in_use)
+        partly_used = {name.partition("/")[0] for name in in_use if "/" in name}
+        writes = map(_WRITE_NAME.fullmatch, self.write_names())
         # A write for the next version may still be running.
-        return [f"{self.root}/{write.string}" for write in unused if write and int(write["version"]) <= self.version]
+        names = {write.string for write in writes if int(write["version"]) <= self.version} - partly_used
+        for write in partly_used:
+            names |= {f"{write}/{part}" for part in files.list_names(self.spark, f"{self.root}/{write}") if "=" in part}
+        return [f"{self.root}/{name}" for name in sorted(names - in_use)]
 
     @property
     def _folders(self) -> dict[str, list[str]]:
@@ -68,10 +75,13 @@ class CommittedTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _read_folders(self, names: Sequence[str], schema: str) -> DataFrame:
+        if not names:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in names))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = f"write={self.version + 1}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.parquet(f"{self.root}/{name}", partitionBy=list(partition_by), compression="snappy")
         return name
 
@@ -86,7 +96,7 @@ class CommittedTable:
 
 
 class SnapshotTable(CommittedTable):
-    """A table that each write replaces whole.
+    """A table that each write replaces: whole, or apart from the rows that are settled for good.
 
     Until the first write it holds ``initial``, so an existing table can be adopted without copying it.
     """
@@ -97,17 +107,23 @@ class SnapshotTable(CommittedTable):
 
     @property
     def location(self) -> str:
-        """The plain Parquet folder that holds the published rows."""
+        """The plain Parquet folder that holds the published rows, or a pattern that matches several."""
         if not self.version:
             raise FileNotFoundError(f"nothing has been published at {self.root}")
-        return f"{self.root}/{self._folders['all'][0]}"
+        names = [name for names in self._folders.values() for name in names]
+        return f"{self.root}/{names[0]}" if len(names) == 1 else f"{self.root}/{{{','.join(names)}}}"
 
     def read(self) -> DataFrame:
         """The published rows."""
         if not self.version and self._initial is not None:
             return self._initial
-        location = self.location
-        return self._read(location, self._commit["schema"], self._commit["columns"])
+        return self._read(self.location, self._commit["schema"])
+
+    def read_unsettled(self) -> DataFrame:
+        """The published rows that :meth:`advance` has not set apart; all of them if it did not write last."""
+        if "settled" not in self._folders:
+            return self.read()
+        return self._read_folders(self._folders["unsettled"], self._commit["schema"])
 
     def publish(
         self,
@@ -120,19 +136,69 @@ class SnapshotTable(CommittedTable):
 
         ``verify`` gets the written copy first, and keeps it from being published by raising.
         """
-        folder, schema = self._write(rows, partition_by), rows.schema.toNullable().toDDL()
-        stored = self._read(f"{self.root}/{folder}", schema, rows.columns)
+        folder = self._write(rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by)
+        schema = rows.schema.toNullable().toDDL()
+        stored = self._read(f"{self.root}/{folder}", schema)
         if verify:
             verify(stored)
-        self._record(progress, folders={"all": [folder]}, schema=schema, columns=rows.columns)
+        self._record(progress, folders={"all": [folder]}, schema=schema)
         return stored
 
+    def advance(
+        self,
+        rows: DataFrame,
+        settled: Column,
+        progress: dict | None = None,
+        then: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Put ``rows`` in place of :meth:`read_unsettled`, and return the whole table as stored.
+
+        Rows that are ``settled`` will not change again. They go to files of their own, which later calls
+        neither read nor write. ``then`` gets the other rows as written, and returns more to publish with them.
+        """
+        schema, kept = rows.schema.toNullable().toDDL(), self._folders.get("settled", [])
+        if len(kept) >= MAX_SETTLED_FOLDERS:
+            rows, kept = rows.unionByName(self._read_folders(kept[1:], schema)), kept[:1]
+        write = self._write(rows.withColumn("part", F.when(settled, "settled").otherwise("unsettled")), ["part"])
+        written = {name: [f"{write}/{name}"] for name in files.list_names(self.spark, f"{self.root}/{write}")}
+        folders = {"settled": kept + written.get("part=settled", []), "unsettled": written.get("part=unsettled", [])}
+        if then:
+            folders["unsettled"] += [self._write(then(self._read_folders(folders["unsettled"], schema)))]
+        self._record(progress, folders=folders if any(folders.values()) else {"all": [write]}, schema=schema)
+        return self.read()
+
     def include(self, rows: DataFrame) -> None:
-        """Add the ``rows`` that the table does not have yet, each once. This suits a quarantine."""
-        self.publish((self.read().unionByName(rows) if self.version else rows).distinct())
+        """Append the ``rows`` that the table does not have yet, each once. This suits a quarantine."""
+        new = rows.distinct()
+        if self.version:
+            new = self.read_unsettled().unionByName(new.subtract(self.read().select(*rows.columns)))
+        self.advance(new, settled=F.lit(True))
+
+    def _read(self, location: str, schema: str) -> DataFrame:
+        """Spark moves partition columns to the end, so the declared order is restored."""
+        return self.spark.read.schema(schema).parquet(location).select(*StructType.fromDDL(schema).names)
 
-    def _read(self, location: str, schema: str, columns: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(location).select(*columns)
+
+class Release(CommittedTable):
+    """Several tables that are published together, so that readers never get them from different writes."""
+
+    def read(self) -> dict[str, DataFrame]:
+        """The published tables by name; none before the first write."""
+        return {name: self._read_folders(names, self._commit["schemas"][name]) for name, names in self._folders.items()}
+
+    def publish(
+        self, tables: Mapping[str, DataFrame], verify: Callable[[str, DataFrame], None] | None = None
+    ) -> dict[str, DataFrame]:
+        """Make ``tables`` the next release unless another writer has made one, and return them as stored.
+
+        ``verify`` gets each name and written copy first, and keeps all from being published by raising.
+        """
+        folders = {name: [self._write(rows)] for name, rows in tables.items()}
+        schemas = {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()}
+        for name in tables if verify else ():
+            verify(name, self._read_folders(folders[name], schemas[name]))
+        self._record(None, folders=folders, schemas=schemas)
+        return self.read()
 
 
 class DatedTable(CommittedTable):
@@ -155,6 +221,11 @@ class DatedTable(CommittedTable):
         """The dates that have rows, ascending."""
         return sorted(date.fromisoformat(day) for day in self._folders)
 
+    @property
+    def fragmented_dates(self) -> list[date]:
+        """The dates that are due to be rewritten as one folder."""
+        return [day for day in self.dates if len(self._folders[day.isoformat()]) >= MAX_FOLDERS_PER_DATE]
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``dates``, or all rows. The folders of other dates are not even listed."""
         paths = [
@@ -173,14 +244,14 @@ class DatedTable(CommittedTable):
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add ``rows`` to what is stored."""
-        fragmented = [day for day in self.dates if len(self._folders[day.isoformat()]) >= MAX_FOLDERS_PER_DATE]
+        fragmented = self.fragmented_dates
         self.replace(fragmented, rows.select(*self._columns).union(self.read(fragmented)), progress)
 
     def replace(self, dates: Iterable[date], rows: DataFrame, progress: dict | None = None) -> None:
         """Drop the stored rows of ``dates`` and add ``rows``, in one step."""
         dropped = {day.isoformat() for day in dates}
         folders = {day: names for day, names in self._folders.items() if day not in dropped}
-        written = self._write(rows.select(*self._columns), self._partition_by)
+        written = self._write(rows.select(*self._columns).hint("rebalance", *self._partition_by), self._partition_by)
         for name in files.list_names(self.spark, f"{self.root}/{written}"):
             column, _, value = name.partition("=")
             if column == self.date_column:

@@ -2,6 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from daybook.functions.clock import from_epoch_micros
+
+# A data folder named like "catalog:NAMESPACE" stands for the tables of that namespace.
+CATALOG_PREFIX = "catalog:"
 
 SCHEMAS = {
     "users_sessions": "id bigint, id_user bigint, action string, date_action timestamp_ntz",
@@ -38,10 +44,31 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder with its declared schema."""
+    """Read a table of a data folder or of a catalog namespace with its declared schema."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return read_catalog_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read the catalog's ``table`` with the declared schema of the input table ``name``."""
+    return without_zones(spark.table(table)).select(
+        *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+    )
+
+
+def without_zones(rows: DataFrame) -> DataFrame:
+    """Turn each zoned time into its plain UTC value, whatever the session's time zone."""
+    # In a UTC session a cast does the same, and lets filters on the time reach the scan.
+    in_utc = rows.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC"
+    plain = {
+        name: F.col(name).cast("timestamp_ntz") if in_utc else from_epoch_micros(F.unix_micros(name))
+        for name, kind in rows.dtypes
+        if kind == "timestamp"
+    }
+    return rows.withColumns(plain) if plain else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of one data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -1,7 +1,9 @@
 """The guarantees of input tables, stored outputs, scratch storage and catalog tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 from daybook.errors import ConcurrentWriteError, SettingsError
 from daybook.sources import files, stored
 from daybook.sources.catalog import recreate_table
+from daybook.sources.change_log import ChangeLog, difference
 from daybook.sources.scratch import discarding_intermediates, materialize, scratch_folder
-from daybook.sources.stored import DatedTable, SnapshotTable
+from daybook.sources.stored import DatedTable, Release, SnapshotTable
 from daybook.sources.tables import read_table
 from tests.build import Stop, at, frame, rows_of, stop_at
 
@@ -57,6 +60,57 @@ def test_a_second_writer_is_refused(spark, folder):
     assert SnapshotTable(spark, folder).read().count() == 1
 
 
+def test_one_of_racing_writers_wins_even_where_renames_overwrite(spark, folder, monkeypatch):
+    monkeypatch.setattr(files, "move", lambda _, source, target: os.replace(source, target))
+    all_ready = Barrier(3)
+
+    def wins(path, text):
+        all_ready.wait()
+        try:
+            files.create_text(spark, path, text)
+        except FileExistsError:
+            return None
+        return text
+
+    with ThreadPoolExecutor(3) as pool:
+        for path in (f"{folder}/{number}.json" for number in range(5)):
+            assert list(filter(None, pool.map(wins, [path] * 3, "abc"))) == [files.read_text(spark, path)]
+
+
+def test_a_writer_that_dies_after_winning_is_neither_lost_nor_in_the_way(spark, folder, monkeypatch):
+    stop_at(monkeypatch, files, "write_text", call=2)
+    with pytest.raises(Stop):
+        Release(spark, folder).publish({"rates": spark.range(1), "users": spark.range(1)})
+    assert Release(spark, folder).read() == {}
+    with pytest.raises(ConcurrentWriteError):
+        Release(spark, folder).publish({"rates": spark.range(2), "users": spark.range(2)})
+    assert [rows.count() for rows in Release(spark, folder).read().values()] == [1, 1]
+    assert Release(spark, folder).publish({"rates": spark.range(3)})["rates"].count() == 3
+
+
+def test_a_quarantine_appends_only_new_rows_and_keeps_its_folders_few(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_SETTLED_FOLDERS", 2)
+    table = SnapshotTable(spark, folder)
+    table.include(spark.range(0))
+    assert table.read().isEmpty()
+    table.include(spark.range(2).union(spark.range(2)))
+    first_files = set(table.read().inputFiles())
+    for end in (3, 4):
+        table.include(spark.range(end))
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert first_files < set(table.read().inputFiles())
+    assert len(set(map(os.path.dirname, table.read().inputFiles()))) == 2
+
+
+def test_corrections_cancel_out_and_are_dropped_when_a_date_is_rewritten(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS_PER_DATE", 3)
+    log = ChangeLog(spark, folder, SCHEMA, "day")
+    for value in "abac":
+        log.change(difference(log.read(), frame(spark, SCHEMA, [(MONDAY, 1, value), (MONDAY, 2, None)])))
+        assert rows_of(log.read()) == [(MONDAY, 1, value), (MONDAY, 2, None)]
+    assert log.table.read().count() == 2
+
+
 def test_an_upsert_rewrites_only_its_dates(spark, folder):
     table = DatedTable(spark, folder, SCHEMA, "day")
     table.append(frame(spark, SCHEMA, [(MONDAY, 1, "a"), (TUESDAY, 1, "a"), (TUESDAY, 2, "a")]), {"step": 1})
@@ -104,10 +158,10 @@ def test_only_intermediates_made_inside_are_discarded(spark):
     assert outside.count() == 1
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    with pytest.raises(SettingsError):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+def test_scratch_storage_is_the_checkpoint_folder_or_else_in_the_warehouse():
+    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
+    unset = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context)
+    assert scratch_folder(unset, "work").startswith("hdfs:///tables/scratch/daybook-app/work-")
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert scratch_folder(configured, "work").startswith("hdfs:///shared/daybook-app/work-")
 
