@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.clock import timestamp
+from daybook.functions.values import floor_div, or_zero
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import OrderedRows
 from daybook.operators.reduce import latest_per_key
 from daybook.operators.scd import VALID_FROM, VALID_TO, Dimension, is_current
 from daybook.sources.scratch import materialize
 
-# Up to this many versions, a key's history is handled as one array and its facts are compared with each
-# period. Keys with more take a slower path that never holds or pairs up a whole history.
+# Up to this many versions, a key's history is resolved as one array; longer ones never are held whole. It is
+# also the number of periods or index entries on a page, and so the most that a fact is compared with in a join.
 SHORT_HISTORY_SETTING = "spark.daybook.shortHistory"
 DEFAULT_SHORT_HISTORY = 100
 
+# With pages of 100, this serves 100 million periods of one key. Beyond that the top page grows.
+_INDEX_LEVELS = 3
+
 
 def versions_at(versions: DataFrame, spec: Dimension, moment: datetime) -> DataFrame:
     """Each key's version at ``moment``."""
@@ -36,39 +40,38 @@ def current_versions(versions: DataFrame, spec: Dimension) -> DataFrame:
 
 def timeline(versions: DataFrame, spec: Dimension, columns: Sequence[str]) -> DataFrame:
     """Per key, periods that do not overlap, each with the ``columns`` of the version that holds in it."""
-    short, long = _timelines(versions, spec, columns)
-    return short if long is None else short.unionByName(long)
+    return _numbered_periods(versions, spec, columns).drop("_no")
 
 
 def attach_version(
-    facts: DataFrame, fact_id: str, at: str, versions: DataFrame, spec: Dimension, columns: Sequence[str]
+    facts: DataFrame, at: str, versions: DataFrame, spec: Dimension, columns: Sequence[str]
 ) -> DataFrame:
     """Add to each fact the ``columns`` of its key's version at the time ``at``; null if there is none.
 
-    ``fact_id`` must be unique and never null. No fact is lost or doubled.
+    No fact is lost or doubled, and the facts are read once and never copied. A long timeline is divided into
+    pages, and a fact finds its page by descending an index of their time spans, one join per level. First
+    pages need no entry, so the index is empty for short histories and small for long ones.
     """
-    keys = spec.business_key
-
-    def compare_with(periods: DataFrame, rows: DataFrame) -> DataFrame:
-        return lookup(rows, periods, keys, also=_contains(F.col(at))).drop(VALID_FROM, VALID_TO)
-
-    short, long = _timelines(versions, spec, columns)
-    short = materialize(short, "timeline")
-    if long is None:
-        return compare_with(short, facts)
-
-    # The facts of long histories are put into one sequence with the starts of their key's periods, where
-    # each fact follows the only period that can contain it.
-    period = F.struct(VALID_FROM, VALID_TO, *columns).alias("_period")
-    starts = materialize(long.select(*keys, F.col(VALID_FROM).alias(at), period, F.lit(True).alias("_long")), "starts")
-    marked = lookup(facts, materialize(starts.select(*keys, "_long").distinct(), "long-keys"), keys)
-    mixed = materialize(marked.unionByName(starts, allowMissingColumns=True), "facts-and-starts")
-    sequence = OrderedRows.of(mixed.where("_long"), keys, [at, fact_id]).with_max_before("_latest", F.col("_period"))
-    holding = F.when(F.col(at) < F.col("_latest")[VALID_TO], F.col("_latest"))
-    merged = sequence.with_columns(**{name: holding[name] for name in columns}).to_frame().where(F.isnull("_period"))
-
-    ordinary = mixed.where(F.isnull("_long")).select(*facts.columns)
-    return compare_with(short, ordinary).unionByName(merged.select(*facts.columns, *columns))
+    keys, page_size = list(spec.business_key), max(_short_history(versions), 2)
+    periods = materialize(_numbered_periods(versions, spec, columns), "timeline")
+
+    def find(rows: DataFrame, entries: DataFrame, is_top: bool = False) -> DataFrame:
+        paged = entries.withColumn("_page", F.lit(0) if is_top else floor_div(F.col("_no"), page_size))
+        return lookup(rows, paged, [*keys, "_page"], also=_contains(F.col(at))).drop(VALID_FROM, VALID_TO, "_page")
+
+    sizes = [page_size**level for level in range(_INDEX_LEVELS, 0, -1)]
+    index = (
+        periods.withColumn("_size", F.explode(F.lit(sizes)))
+        .where(F.col("_no") >= F.col("_size"))
+        .groupBy(*keys, "_size", _block_of(F.col("_no")).alias("_no"))
+        .agg(F.min(VALID_FROM).alias(VALID_FROM), F.max(VALID_TO).alias(VALID_TO))
+    )
+    index = materialize(index, "timeline-index")
+    facts = facts.withColumn("_page", F.lit(0))
+    for size in sizes:
+        facts = find(facts, index.where(F.col("_size") == size).drop("_size"), is_top=size == sizes[0])
+        facts = facts.withColumn("_page", or_zero("_no")).drop("_no")
+    return find(facts, periods).drop("_no")
 
 
 def _contains(moment: Column) -> Column:
@@ -80,24 +83,22 @@ def _last_started(versions: DataFrame, spec: Dimension) -> DataFrame:
     return latest_per_key(keyed, spec.business_key, [VALID_FROM, spec.surrogate_key])
 
 
-def _timelines(versions: DataFrame, spec: Dimension, columns: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The timelines of the keys with short histories, and those of the other keys if there are any."""
+def _short_history(versions: DataFrame) -> int:
+    return int(versions.sparkSession.conf.get(SHORT_HISTORY_SETTING, str(DEFAULT_SHORT_HISTORY)))
+
+
+def _numbered_periods(versions: DataFrame, spec: Dimension, columns: Sequence[str]) -> DataFrame:
+    """The timeline with a number ``_no`` that rises through each long history, and is 0 in short ones."""
     keys = list(spec.business_key)
     # The fields are in order of precedence, so the greatest claim on a time is the one that holds.
     claim = F.struct(VALID_FROM, spec.surrogate_key, VALID_TO, F.struct(*columns).alias("values"))
     sound = versions.dropna(subset=keys).where(F.col(VALID_FROM) < F.col(VALID_TO))
     claims = sound.select(*keys, claim.alias("_claim"))
-    short_history = int(versions.sparkSession.conf.get(SHORT_HISTORY_SETTING, str(DEFAULT_SHORT_HISTORY)))
-    long_keys = sound.groupBy(*keys).count().where(F.col("count") > short_history)
-
-    def periods(resolved: DataFrame) -> DataFrame:
-        return resolved.select(*keys, VALID_FROM, VALID_TO, "_claim.values.*")
-
-    if long_keys.isEmpty():
-        return periods(_resolve_in_arrays(claims, keys)), None
+    long_keys = sound.groupBy(*keys).count().where(F.col("count") > _short_history(versions))
     long_keys = materialize(long_keys, "long-histories")
     short, long = (lookup(claims, long_keys, keys, how) for how in ("left_anti", "left_semi"))
-    return periods(_resolve_in_arrays(short, keys)), periods(_resolve_in_blocks(long, keys))
+    resolved = _resolve_in_arrays(short, keys).withColumn("_no", F.lit(0)).unionByName(_resolve_in_blocks(long, keys))
+    return resolved.select(*keys, "_no", VALID_FROM, VALID_TO, "_claim.values.*")
 
 
 def _resolve_in_arrays(claims: DataFrame, keys: list[str]) -> DataFrame:
@@ -149,8 +150,8 @@ def _resolve_in_blocks(claims: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("_size", _sizes_up_to(F.col("_largest")))
         .withColumn("_block", _block_of(F.col("_no")))
     )
-    found = lookup(probes, filed, block).groupBy(*keys, VALID_FROM, VALID_TO).agg(F.max("_claim").alias("_claim"))
-    return found.where(F.isnotnull("_claim"))
+    found = lookup(probes, filed, block, "inner")
+    return found.groupBy(*keys, "_no", VALID_FROM, VALID_TO).agg(F.max("_claim").alias("_claim"))
 
 
 def _sizes_up_to(length: Column) -> Column:

@@ -20,8 +20,8 @@ from daybook.sources.scratch import materialize
 
 def revenue_by_country(payments: DataFrame, lake: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """Monthly revenue in USD, by the country that each payer lived in when they paid."""
-    converted = to_usd(payments, lake).select("payment_id", "id_user", "paid_at", "usd_amount")
-    placed = with_user_attributes(converted, "payment_id", "paid_at", accounts, versions, ["country"])
+    converted = to_usd(payments, lake).select("id_user", "paid_at", "usd_amount")
+    placed = with_user_attributes(converted, "paid_at", accounts, versions, ["country"])
     month = F.trunc(F.to_date("paid_at"), "month")
     return placed.groupBy(month.alias("month_start"), or_unknown("country").alias("country")).agg(*revenue_totals())
 

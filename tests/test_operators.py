@@ -70,7 +70,7 @@ def test_each_fact_gets_the_version_that_held(spark, configure, short_history):
         return max(claims)[1] if claims else None
 
     rows = frame(spark, "id int, user_bk string, time timestamp_ntz", facts)
-    attached = attach_version(rows, "id", "time", frame(spark, "dim_user", versions), USERS, ["user_sk"])
+    attached = attach_version(rows, "time", frame(spark, "dim_user", versions), USERS, ["user_sk"])
     assert rows_of(attached) == [(number, key, time, holder(key, time)) for number, key, time in facts]
 
 

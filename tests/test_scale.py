@@ -1,17 +1,20 @@
 """Properties of the physical plans that only matter on large or lopsided data."""
 
-from datetime import date
+import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import point_in_time
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import SLICE_ROWS_SETTING
 from daybook.plans.rates import queries as rates
 from daybook.plans.sessions import queries as sessions
 from daybook.plans.sessions.pairing import pair_events
+from daybook.plans.users.loads import USERS
 from daybook.sources.rate_lake import RateLake
-from tests.build import frame, plan_of
+from tests.build import at, frame, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +63,25 @@ def test_one_user_at_one_instant_is_spread_over_the_tasks(spark, configure):
     assert max(per_task) < 12_000
 
 
+def test_windows_have_one_plan_at_every_size_and_building_it_reads_nothing(spark):
+    def steps(n_rows):
+        unreadable = F.when(F.col("id") >= 0, F.raise_error("read too early")).otherwise(F.col("id"))
+        times = F.timestamp_seconds("id").cast("timestamp_ntz")
+        events = spark.range(n_rows).where(unreadable > 0).select("id", F.col("id") % 7, F.lit("open"), times)
+        return re.findall(r"[+:]- (\w+)", plan_of(pair_events(events.toDF("id", "id_user", "action", "date_action"))))
+
+    assert steps(500_000) == steps(10**12)
+
+
+def test_a_long_history_does_not_make_the_facts_be_read_or_copied(spark):
+    times = [at("2025-01-01") + timedelta(days=n) for n in range(102)]
+    versions = frame(spark, "dim_user", [(str(n), "long", None, None, None, *times[n : n + 2]) for n in range(101)])
+    facts = spark.range(10).select(
+        F.raise_error("read too early").cast("string").alias("user_bk"), F.localtimestamp().alias("time")
+    )
+    assert plan_of(point_in_time.attach_version(facts, "time", versions, USERS, ["user_sk"])).count("Range") == 1
+
+
 def test_a_lookup_between_two_groupings_is_split_when_skewed(spark, configure):
     configure(
         {
