@@ -2,7 +2,8 @@
 
 A dimension has one row per version, valid from ``_valid_from`` (included) to ``_valid_to`` (excluded).
 The functions here compute its next state; storing that state is up to the caller. Past versions are never
-shuffled, and a key may have any number of current versions.
+shuffled, and a key may have any number of current versions. Further columns are carried along, and are null
+on new versions.
 """
 
 from dataclasses import dataclass
@@ -83,11 +84,16 @@ def update_current(versions: DataFrame, staging: DataFrame, spec: Dimension, loa
     return versions.where(~is_current()).unionByName(updated)
 
 
-def insert_missing(versions: DataFrame, staging: DataFrame, spec: Dimension, load_time: datetime) -> DataFrame:
-    """Add a version, valid from ``load_time``, for every staged key that has no current one."""
+def missing_versions(versions: DataFrame, staging: DataFrame, spec: Dimension, load_time: datetime) -> DataFrame:
+    """A new version, valid from ``load_time``, for every staged key that has no current one."""
     current_keys = versions.where(is_current()).select(*spec.business_key).distinct()
     missing = staging.join(current_keys, list(spec.business_key), "left_anti")
-    return versions.unionByName(new_versions(missing, spec, load_time).select(*spec.columns))
+    return new_versions(missing, spec, load_time).select(*spec.columns)
+
+
+def insert_missing(versions: DataFrame, staging: DataFrame, spec: Dimension, load_time: datetime) -> DataFrame:
+    """Add the :func:`missing_versions`."""
+    return versions.unionByName(missing_versions(versions, staging, spec, load_time), allowMissingColumns=True)
 
 
 def merge_batch(versions: DataFrame, staging: DataFrame, spec: Dimension, load_time: datetime) -> DataFrame:
@@ -131,13 +137,14 @@ def merge_batches(versions: DataFrame, batches: DataFrame, spec: Dimension, load
     existing = (
         lookup(versions.where(is_current()), offers, keys)
         .withColumn("_version", F.coalesce(F.aggregate("_offers", start, advance), start))
-        .select(spec.surrogate_key, *keys, "_version.*")
+        .select(*versions.drop(*fields).columns, "_version.*")
     )
     vacancies = existing.groupBy(*keys).agg(F.max(VALID_TO).alias("_vacant_from"))
     in_time = F.filter("_offers", lambda offer: ~is_true(offer[VALID_FROM] < F.col("_vacant_from")))
     chain = F.aggregate(F.slice("_offers", 2, F.size("_offers")), F.slice("_offers", 1, 1), extend)
     inserted = offers.join(vacancies, keys, "left").withColumn("_offers", in_time).select(*keys, F.inline(chain))
-    return versions.where(~is_current()).unionByName(existing).unionByName(_with_new_keys(inserted, spec))
+    kept = versions.where(~is_current()).unionByName(existing)
+    return kept.unionByName(_with_new_keys(inserted, spec), allowMissingColumns=True)
 
 
 def preview_batch(versions: DataFrame, staging: DataFrame, spec: Dimension) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import clock
@@ -12,52 +12,74 @@ from daybook.operators.joins import lookup
 from daybook.operators.point_in_time import attach_version
 from daybook.plans.sessions.pairing import closed_sessions
 from daybook.plans.users.loads import USERS
-from daybook.sources.stored import replace_partitions
+from daybook.sources.partitions import finish_writes, replace_partitions
+from daybook.sources.scratch import materialize
+from daybook.sources.stored import distinct_dates
 from daybook.sources.tables import one_row
 
 ALL = "(all)"
 
+_FACT_COLUMNS = {
+    "open_id": "bigint",
+    "id_user": "bigint",
+    "session_date": "date",
+    "duration_us": "bigint",
+    "user_bk": "string",
+    "user_sk": "string",
+}
+
 
 def with_user_attributes(
-    facts: DataFrame, fact_id: str, at: str, accounts: DataFrame, versions: DataFrame, columns: Sequence[str]
+    facts: DataFrame, at: str, accounts: DataFrame, versions: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``user_bk`` and the user's ``columns`` at the time ``at`` to facts that have an ``id_user``."""
     keyed = lookup(facts, accounts.select("id_user", "user_bk"), ["id_user"])
-    return attach_version(keyed, fact_id, at, versions, USERS, columns)
+    return attach_version(keyed, at, versions, USERS, columns)
 
 
 def session_facts(events: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per closed session, pointing to the user's version at its open."""
-    facts = with_user_attributes(closed_sessions(events), "open_id", "open_time", accounts, versions, ["user_sk"])
-    return facts.select("open_id", "id_user", "session_date", "duration_us", "user_bk", "user_sk")
+    facts = with_user_attributes(closed_sessions(events), "open_time", accounts, versions, ["user_sk"])
+    return facts.select(*_FACT_COLUMNS)
 
 
 def load_session_facts(
     events: DataFrame, accounts: DataFrame, versions: DataFrame, output: str, first_day: date | None = None
 ) -> DataFrame:
-    """Store :func:`session_facts` by date, replacing the dates that it has, and return the table.
+    """Store :func:`session_facts` by date, in place of all that is stored, and return the table.
 
     With ``first_day``, earlier events are not read and earlier dates are left as they are.
     """
     if first_day:
         events = events.where(F.to_date("date_action") >= first_day)
-    facts = session_facts(events, accounts, versions)
-    replace_partitions(facts.hint("rebalance", "session_date"), output, "session_date")
-    return events.sparkSession.read.schema(facts.schema).parquet(output).select(*facts.columns)
+    facts = session_facts(events, accounts, versions).hint("rebalance", "session_date")
+    replace_partitions(facts, output, ["session_date"], also_clear=lambda day: not first_day or day >= str(first_day))
+    return read_session_facts(events.sparkSession, output)
+
+
+def read_session_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that :func:`load_session_facts` has stored."""
+    schema = ", ".join(map(" ".join, _FACT_COLUMNS.items()))
+    return spark.read.schema(schema).parquet(folder).select(*_FACT_COLUMNS)
 
 
-def rekey(facts: DataFrame, key_map: DataFrame) -> DataFrame:
-    """Point facts at the versions that a compaction kept, marking those that are ``rekeyed``."""
-    moved = lookup(facts, key_map.withColumnRenamed("dropped_sk", "user_sk"), ["user_sk"])
-    changes = {"user_sk": F.coalesce("kept_sk", "user_sk"), "rekeyed": F.isnotnull("kept_sk")}
-    return moved.withColumns(changes).drop("kept_sk")
+def rekey(folder: str, key_map: DataFrame) -> DataFrame:
+    """Point the stored facts at the versions that a compaction kept, and return the ``open_id`` of those moved.
+
+    Only the dates that have such a fact are rewritten, so a repeat changes nothing.
+    """
+    finish_writes(key_map.sparkSession, folder)
+    facts, moves = read_session_facts(key_map.sparkSession, folder), key_map.withColumnRenamed("dropped_sk", "user_sk")
+    stale = materialize(lookup(facts, moves, ["user_sk"], "left_semi").select("open_id", "session_date"), "stale-facts")
+    affected = facts.where(clock.is_among(F.col("session_date"), distinct_dates(stale, "session_date")))
+    mended = lookup(affected, moves, ["user_sk"]).withColumn("user_sk", F.coalesce("kept_sk", "user_sk"))
+    replace_partitions(mended.drop("kept_sk").hint("rebalance", "session_date"), folder, ["session_date"])
+    return stale.select("open_id")
 
 
 def hours_by_place(events: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
     """Closed sessions by where their users lived at the time: per city, per country and overall."""
-    sessions = with_user_attributes(
-        closed_sessions(events), "open_id", "open_time", accounts, versions, ["country", "city"]
-    )
+    sessions = with_user_attributes(closed_sessions(events), "open_time", accounts, versions, ["country", "city"])
     residents = sessions.groupBy(or_unknown("country").alias("country"), or_unknown("city").alias("city"), "id_user")
     residents = residents.agg(F.count("*").alias("n_sessions"), F.sum("duration_us").alias("total_us"))
     # A rollup of no rows has no grand total, so one empty row is always put in.

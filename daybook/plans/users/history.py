@@ -12,7 +12,7 @@ from daybook.operators.calendar import for_each_day
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import OrderedRows
 from daybook.operators.scd import VALID_FROM, VALID_TO, is_current
-from daybook.plans.users.loads import USERS
+from daybook.plans.users.loads import ADOPTED, USERS, with_origin
 
 # Older loads ended a version one second before the next began. That much is a seam, not a gap.
 SEAM = timedelta(seconds=1)
@@ -38,10 +38,10 @@ def validity_as_text(versions: DataFrame) -> DataFrame:
     return versions.withColumns({name: timestamp_text(F.col(name)) for name in (VALID_FROM, VALID_TO)})
 
 
-def load_result(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The dimension after a load, where ``old_sk`` repeats the key of versions that were there before."""
-    old_keys = before.select("user_sk", F.col("user_sk").alias("old_sk"))
-    return validity_as_text(after.join(old_keys, "user_sk", "left"))
+def load_result(versions: DataFrame) -> DataFrame:
+    """The dimension after its loads, where ``old_sk`` repeats the key of versions that were there before."""
+    old_sk = F.when(F.col(ADOPTED), F.col("user_sk"))
+    return validity_as_text(with_origin(versions)).withColumn("old_sk", old_sk).drop(ADOPTED)
 
 
 def then_and_now(versions: DataFrame, moment: datetime) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Loading the user dimension. Names are overwritten; country and city keep their history."""
+"""Loading the user dimension. Names are overwritten; country and city keep their history.
+
+A load reads and rewrites only the current versions. Those that it ends are appended to the past ones, and
+both become visible in one step.
+"""
 
 from datetime import datetime
 
@@ -14,17 +18,20 @@ from daybook.operators.reduce import latest_per_key
 from daybook.sources.catalog import recreate_table
 from daybook.sources.scratch import materialize
 from daybook.sources.stored import SnapshotTable
-from daybook.sources.tables import SCHEMAS
+from daybook.sources.tables import SCHEMAS, without_zones
 
 USERS = scd.Dimension("user_sk", business_key=("user_bk",), overwritten=("name",), versioned=("country", "city"))
 
 # A backlog is merged this many batches at a time, which bounds the rows held together for one key.
 BATCHES_PER_PASS = 32
 
+# True on the versions that the loads found in the dimension, and null on those that they inserted.
+ADOPTED = "adopted"
+
 
 def stored_versions(dimension: SnapshotTable, spec: scd.Dimension = USERS) -> DataFrame:
     """The dimension's versions, without the marks that the last job may have left on them."""
-    return dimension.read().select(*spec.columns)
+    return without_zones(dimension.read()).select(*spec.columns)
 
 
 def check_staging(staging: DataFrame, spec: scd.Dimension = USERS) -> None:
@@ -63,13 +70,18 @@ def load_batch(
 ) -> DataFrame:
     """Merge a staging batch at ``load_time`` (by default the real time). All changes appear together."""
     check_staging(staging, spec)
-    return dimension.publish(scd.merge_batch(stored_versions(dimension, spec), staging, spec, read_clock(load_time)))
+    load_time = read_clock(load_time)
+    updated = scd.update_current(_changeable_versions(dimension, spec), staging, spec, load_time)
+    return dimension.advance(
+        updated, ~scd.is_current(), then=lambda current: scd.missing_versions(current, staging, spec, load_time)
+    )
 
 
 def store_updates(dimension: SnapshotTable, staging: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """The first half of :func:`load_in_steps`, after which users who moved have no current version."""
     check_staging(staging)
-    return dimension.publish(scd.update_current(stored_versions(dimension), staging, USERS, read_clock(load_time)))
+    updated = scd.update_current(_changeable_versions(dimension), staging, USERS, read_clock(load_time))
+    return dimension.advance(updated, ~scd.is_current())
 
 
 def load_in_steps(dimension: SnapshotTable, staging: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -79,8 +91,9 @@ def load_in_steps(dimension: SnapshotTable, staging: DataFrame, load_time: datet
     time, so the history of users who moved has a gap as long as the outage.
     """
     load_time = read_clock(load_time)
-    updated = store_updates(dimension, staging, load_time)
-    return dimension.publish(scd.insert_missing(updated, staging, USERS, load_time))
+    store_updates(dimension, staging, load_time)
+    completed = scd.insert_missing(_changeable_versions(dimension), staging, USERS, load_time)
+    return dimension.advance(completed, ~scd.is_current())
 
 
 def replay_feed(
@@ -102,10 +115,10 @@ def replay_feed(
             records = backlog.where(F.col("load_ts") <= timestamp(due[-1]))
             quarantine.include(keyless_records(records))
             staged = latest_per_key(records.dropna(subset="user_bk"), ["user_bk", "load_ts"], ["change_id"])
-            merged = scd.merge_batches(stored_versions(dimension), staged, USERS, "load_ts")
-            dimension.publish(merged, batch_progress(due[-1]))
+            merged = scd.merge_batches(_changeable_versions(dimension), staged, USERS, "load_ts")
+            dimension.advance(merged, ~scd.is_current(), batch_progress(due[-1]))
         if len(due) < batches_per_pass:
-            return stored_versions(dimension)
+            return dimension.read()
 
 
 def keyless_records(feed: DataFrame) -> DataFrame:
@@ -133,7 +146,7 @@ def latest_records(feed: DataFrame) -> DataFrame:
 def stage_feed(feed: DataFrame, staging: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
     """Reduce the raw feed to a staging batch, which is written only if its keys are unique."""
     quarantine.include(keyless_records(feed))
-    batch = latest_records(feed)
+    batch = materialize(latest_records(feed), "staging-batch")
     check_staging(batch)
     return staging.publish(batch)
 
@@ -176,9 +189,19 @@ def unknown_users(events: DataFrame, accounts: DataFrame, versions: DataFrame) -
 
 def add_placeholders(dimension: SnapshotTable, events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each of the :func:`unknown_users` an empty version that always holds, and return these."""
-    versions = stored_versions(dimension)
     blanks = {name: F.lit(None).cast("string") for name in USERS.attributes}
-    users = unknown_users(events, accounts, versions).withColumns(blanks)
+    users = unknown_users(events, accounts, stored_versions(dimension)).withColumns(blanks)
     placeholders = materialize(scd.new_versions(users, USERS, scd.BEGINNING), "placeholders")
-    dimension.publish(versions.unionByName(placeholders.select(*USERS.columns)))
+    added = placeholders.select(*USERS.columns)
+    dimension.advance(_changeable_versions(dimension).unionByName(added, allowMissingColumns=True), ~scd.is_current())
     return placeholders
+
+
+def with_origin(versions: DataFrame, spec: scd.Dimension = USERS) -> DataFrame:
+    """The dimension's columns and :data:`ADOPTED`, which holds for all versions if no load wrote them last."""
+    return versions.select(*spec.columns, ADOPTED if ADOPTED in versions.columns else F.lit(True).alias(ADOPTED))
+
+
+def _changeable_versions(dimension: SnapshotTable, spec: scd.Dimension = USERS) -> DataFrame:
+    """The current versions, along with any past ones that no load has set apart yet."""
+    return with_origin(without_zones(dimension.read_unsettled()), spec)

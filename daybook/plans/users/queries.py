@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.operators.scd import VALID_FROM, VALID_TO
 from daybook.plans.defaults import LAST_DAY, LOAD_TIME, SCHEDULE_START
@@ -43,14 +44,14 @@ def user_dimension_initial_load(spark: SparkSession, data_dir: str) -> DataFrame
 def user_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the staging batch."""
     after = loads.load_batch(_dimension(spark, data_dir), _staging(spark, data_dir), LOAD_TIME)
-    return load_result(after, _versions(spark, data_dir))
+    return load_result(after)
 
 
 def user_dimension_load_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the staging batch, with changes to and from null taken as changes."""
     spec = replace(loads.USERS, null_safe=True)
     after = loads.load_batch(_dimension(spark, data_dir), _staging(spark, data_dir), LOAD_TIME, spec)
-    return load_result(after, _versions(spark, data_dir))
+    return load_result(after)
 
 
 def user_dimension_load_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +59,14 @@ def user_dimension_load_resumed(spark: SparkSession, data_dir: str) -> DataFrame
     stopped = _dimension(spark, data_dir)
     loads.store_updates(stopped, _staging(spark, data_dir), LOAD_TIME)
     after = loads.load_in_steps(SnapshotTable(spark, stopped.root), _staging(spark, data_dir), LOAD_TIME + OUTAGE)
-    return load_result(after, _versions(spark, data_dir))
+    return load_result(after)
 
 
 def user_dimension_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after the whole backlog of nightly batches."""
     feed = read_table(spark, data_dir, "user_feed")
     after = loads.replay_feed(_dimension(spark, data_dir), feed, scratch_table(spark, "keyless-records"))
-    return load_result(after, _versions(spark, data_dir))
+    return load_result(after)
 
 
 def user_dimension_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +151,12 @@ def session_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session facts after the dimension is compacted, none of them left pointing to a dropped version."""
-    key_map = scratch_table(spark, "key-map")
+    """The stored session facts after the dimension is compacted, marking those that had to be ``rekeyed``."""
+    folder, key_map = scratch_folder(spark, "session-facts"), scratch_table(spark, "key-map")
+    facts.load_session_facts(*read_tables(spark, data_dir, "users_sessions", "user_accounts", "dim_user"), folder)
     repairs.compact_history(_dimension(spark, data_dir), key_map)
-    sessions = facts.session_facts(*read_tables(spark, data_dir, "users_sessions", "user_accounts", "dim_user"))
-    return facts.rekey(sessions, key_map.read())
+    moved = facts.rekey(folder, key_map.read()).withColumn("rekeyed", F.lit(True))
+    return facts.read_session_facts(spark, folder).join(moved, "open_id", "left").fillna(False, "rekeyed")
 
 
 def session_hours_by_place(spark: SparkSession, data_dir: str) -> DataFrame:

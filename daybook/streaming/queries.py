@@ -56,7 +56,7 @@ def stream_user_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension after the feed's batches have arrived."""
     versions = read_table(spark, data_dir, "dim_user")
     job = DimensionLoad(spark, scratch_folder(spark, "dimension-load"), versions)
-    return load_result(replay(job, read_table(spark, data_dir, job.source), epoch_micros(F.col("load_ts"))), versions)
+    return load_result(replay(job, read_table(spark, data_dir, job.source), epoch_micros(F.col("load_ts"))))
 
 
 def stream_rates_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:

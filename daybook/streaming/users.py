@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.users.loads import replay_feed, stored_versions
+from daybook.plans.users.loads import replay_feed, with_origin
 from daybook.sources.stored import SnapshotTable
 from daybook.streaming.runner import StreamJob
 
@@ -25,4 +25,4 @@ class DimensionLoad(StreamJob):
         replay_feed(self.dimension, batch, self.quarantine)
 
     def result(self) -> DataFrame:
-        return stored_versions(self.dimension)
+        return with_origin(self.dimension.read())

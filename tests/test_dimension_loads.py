@@ -10,6 +10,7 @@ from daybook.operators import scd
 from daybook.operators.reduce import latest_per_key
 from daybook.operators.scd import BEGINNING, OPEN_END
 from daybook.plans.users import facts, history, loads, repairs
+from daybook.sources import files
 from daybook.sources.scratch import scratch_table
 from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_table, read_tables
@@ -102,6 +103,40 @@ def test_stored_keys_last_and_a_repeat_changes_nothing(spark, dimension, staging
     assert rows_of(loads.load_batch(SnapshotTable(spark, dimension.root), staging, LATER)) == once
 
 
+def test_a_later_load_neither_reads_nor_writes_past_versions(spark, dimension, staging):
+    past_files = {path for path in loads.load_batch(dimension, staging, LOAD).inputFiles() if "part=settled" in path}
+    assert dimension.read_unsettled().where(~scd.is_current()).isEmpty()
+    after = loads.load_batch(dimension, frame(spark, "stg_user", [("moved", "a", "Z", "r")]), LATER)
+    assert set() < past_files < set(after.inputFiles())
+    written = spark.read.parquet(*set(after.inputFiles()) - past_files)
+    assert rows_of(written.where(~scd.is_current()), "user_bk", scd.VALID_TO) == [("moved", LATER)]
+    assert rows_of(history.load_result(after).where("user_bk = 'moved'"), "old_sk") == [(None,), (None,), ("moved 0",)]
+
+
+def test_a_load_that_fails_leaves_the_old_dimension(spark, dimension, staging, monkeypatch):
+    before = rows_of(loads.load_batch(dimension, staging, LOAD))
+    stop_at(monkeypatch, files, "create_text")
+    with pytest.raises(Stop):
+        loads.load_batch(dimension, frame(spark, "stg_user", [("moved", "a", "Z", "r")]), LATER)
+    assert rows_of(SnapshotTable(spark, dimension.root).read()) == before
+
+
+def test_a_null_safe_load_takes_null_as_a_value(spark, folder):
+    cases = {"filled": ("aX-", "aXq"), "cleared": ("aXp", "aX-"), "renamed": ("aX-", "bX-"), "unnamed": ("aXp", "-Xp")}
+    rows = [(key, key, *values(old), BEGINNING, OPEN_END) for key, (old, _) in cases.items()]
+    stored = frame(spark, "dim_user", rows)
+    staged = frame(spark, "stg_user", [(key, *values(new)) for key, (_, new) in cases.items()])
+    after = loads.load_batch(SnapshotTable(spark, folder, stored), staged, LOAD, replace(loads.USERS, null_safe=True))
+    assert set(without_keys(after)) == {
+        ("filled", "a", "X", None, BEGINNING, LOAD),
+        ("filled", "a", "X", "q", LOAD, OPEN_END),
+        ("cleared", "a", "X", "p", BEGINNING, LOAD),
+        ("cleared", "a", "X", None, LOAD, OPEN_END),
+        ("renamed", "b", "X", None, BEGINNING, OPEN_END),
+        ("unnamed", None, "X", "p", BEGINNING, OPEN_END),
+    }
+
+
 def test_one_real_time_ends_the_old_version_and_starts_the_new(dimension, staging):
     moved = loads.load_batch(dimension, staging).where("user_bk = 'moved'")
     (_, ended), (started, _) = rows_of(moved, scd.VALID_FROM, scd.VALID_TO)
@@ -117,7 +152,7 @@ def test_bad_staging_keys_fail_before_anything_is_written(spark, dimension, tmp_
 
 
 def test_a_load_in_steps_is_finished_by_running_it_again(spark, dimension, staging, monkeypatch):
-    stop_at(monkeypatch, SnapshotTable, "publish", call=2)
+    stop_at(monkeypatch, SnapshotTable, "advance", call=2)
     with pytest.raises(Stop):
         loads.load_in_steps(dimension, staging, LOAD)
     reopened = SnapshotTable(spark, dimension.root)
@@ -150,7 +185,7 @@ def test_a_stopped_replay_neither_repeats_nor_skips_a_batch(spark, odd_data, odd
     twin = scratch_table(spark, "twin", odd_dimension.read())
     undisturbed = loads.replay_feed(twin, feed, scratch_table(spark, "twin-quarantine"))
 
-    stop_at(monkeypatch, odd_dimension, "publish", call=2)
+    stop_at(monkeypatch, odd_dimension, "advance", call=2)
     with pytest.raises(Stop):
         loads.replay_feed(odd_dimension, feed, quarantine, batches_per_pass=2)
     reopened = SnapshotTable(spark, odd_dimension.root)
@@ -180,10 +215,10 @@ def test_a_staged_feed_sets_keyless_records_aside_and_can_be_loaded(spark, odd_d
 def test_placeholders_are_added_once(spark, odd_data, odd_dimension):
     inputs, before = read_tables(spark, odd_data, "users_sessions", "user_accounts"), odd_dimension.read()
     added = loads.add_placeholders(odd_dimension, *inputs).where("user_bk = 'stranger'").first()
-    stored = rows_of(odd_dimension.read())
+    stored = rows_of(loads.stored_versions(odd_dimension))
     assert {*rows_of(before), (added.user_sk, "stranger", None, None, None, BEGINNING, OPEN_END)} <= set(stored)
     assert loads.add_placeholders(odd_dimension, *inputs).isEmpty()
-    assert rows_of(odd_dimension.read()) == stored
+    assert rows_of(loads.stored_versions(odd_dimension)) == stored
 
 
 def test_a_repaired_timeline_has_no_faults_and_loses_no_row(spark, odd_dimension):
@@ -225,3 +260,12 @@ def test_reloading_recent_facts_doubles_nothing_and_keeps_older_files(spark, odd
     reloaded = facts.load_session_facts(*inputs, folder, first_day=at("2025-10-20").date())
     assert rows_of(reloaded) == expected
     assert oldest_file in reloaded.inputFiles()
+
+
+def test_a_date_that_loses_its_last_session_is_cleared(spark, folder):
+    others = frame(spark, "user_accounts", []), frame(spark, "dim_user", [])
+    events = [(1, 7, "open", at("2025-10-01 10:00")), (2, 7, "close", at("2025-10-02 11:00"))]
+    facts.load_session_facts(frame(spark, "users_sessions", events), *others, folder)
+    events.append((3, 7, "open", at("2025-10-02 09:00")))
+    reloaded = facts.load_session_facts(frame(spark, "users_sessions", events), *others, folder)
+    assert rows_of(reloaded, "open_id", "duration_us") == [(3, 2 * 3600 * 10**6)]
