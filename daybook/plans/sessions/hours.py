@@ -11,8 +11,10 @@ from daybook.functions.values import or_zero
 from daybook.operators.calendar import for_each_day
 from daybook.operators.joins import lookup
 from daybook.plans.sessions import pairing
+from daybook.sources.change_log import SIGN, ChangeLog, difference
+from daybook.sources.partitions import replace_partitions
 from daybook.sources.scratch import materialize
-from daybook.sources.stored import DatedTable, replace_partitions
+from daybook.sources.stored import distinct_dates
 
 REPORT_DAYS = 10
 NOON = timedelta(hours=12)
@@ -131,10 +133,13 @@ def past_reports(
 def backfill_reports(
     events: DataFrame, first_run: date, last_run: date, output: str, days: int = REPORT_DAYS
 ) -> DataFrame:
-    """Store :func:`past_reports` by run date, replacing only those dates, and return all that is stored."""
+    """Store :func:`past_reports` by run date, and return all that is stored.
+
+    Exactly the dates from ``first_run`` to ``last_run`` are replaced, those whose report is now empty too.
+    """
     require_settings(first_run=first_run, last_run=last_run, output=output)
-    reports = past_reports(events, first_run, last_run, days=days)
-    replace_partitions(reports, output, "run_date")
+    reports = past_reports(events, first_run, last_run, days=days).hint("rebalance", "run_date")
+    replace_partitions(reports, output, ["run_date"], also_clear=lambda day: str(first_run) <= day <= str(last_run))
     return events.sparkSession.read.schema(reports.schema).parquet(output).select(*reports.columns)
 
 
@@ -149,10 +154,11 @@ class StoredReport:
     _SCHEMA = "id_user bigint, session_date date, total_us decimal(38,0)"
 
     def __init__(self, spark: SparkSession, folder: str, now: datetime | None = None, days: int = REPORT_DAYS) -> None:
-        self._totals = DatedTable(spark, folder, self._SCHEMA, "session_date")
-        if not self._totals.version:
-            self._totals.note({"now": clock.read_clock(now).isoformat(), "days": days})
-        self.now, self.days = datetime.fromisoformat(self._totals.progress["now"]), self._totals.progress["days"]
+        self._totals = ChangeLog(spark, folder, self._SCHEMA, "session_date")
+        self.table = self._totals.table
+        if not self.table.version:
+            self.table.note({"now": clock.read_clock(now).isoformat(), "days": days})
+        self.now, self.days = datetime.fromisoformat(self.table.progress["now"]), self.table.progress["days"]
         if (clock.read_clock(now or self.now), days) != (self.now, self.days):
             raise SettingsError(f"{folder} holds the report of {self.days} days up to {self.now}")
 
@@ -162,25 +168,31 @@ class StoredReport:
 
     def build(self, events: DataFrame) -> None:
         """Compute the whole report anew."""
-        self._totals.replace(self._totals.dates, daily_totals(events, self.now, self.days))
+        self._totals.reset(daily_totals(events, self.now, self.days))
 
     def restate(self, events: DataFrame, users: DataFrame) -> DataFrame:
         """Recompute the days of ``users`` from ``events``, upsert those that changed, and return them.
 
-        Only these users' events are paired, and only dates with a change are rewritten. Doing it again
-        changes nothing.
+        Only these users' events are paired, and only the changes are written. Doing it again changes nothing.
         """
         users = users.select("id_user").distinct()
-        theirs = lookup(events, users, ["id_user"], "left_semi")
-        old = lookup(self._totals.read(), users, ["id_user"], "left_semi").withColumnRenamed("total_us", "old_us")
-        compared = daily_totals(theirs, self.now, self.days).join(old, USER_DAY, "left")
-        changed = materialize(compared.where(~F.col("total_us").eqNullSafe(F.col("old_us"))), "restated-days")
-        self._totals.upsert(changed.drop("old_us"), USER_DAY)
-        return changed.select(
-            *USER_DAY,
-            clock.to_hours(F.col("old_us")).alias("old_hours"),
-            clock.to_hours(F.col("total_us")).alias("new_hours"),
-        )
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return lookup(rows, users, ["id_user"], "left_semi")
+
+        changes = difference(self._totals.read(narrow=theirs), daily_totals(theirs(events), self.now, self.days))
+        changes = materialize(changes, "restated-days")
+        self._totals.change(changes)
+        old, new = (clock.to_hours(F.max(F.when(F.col(SIGN) == sign, F.col("total_us")))) for sign in (-1, 1))
+        return changes.groupBy(*USER_DAY).agg(old.alias("old_hours"), new.alias("new_hours"))
+
+    def adjust(self, durations: DataFrame, progress: dict) -> None:
+        """Add ``durations``, whose ``total_us`` may be negative, to their user days. No other day is written."""
+        days = durations.select(*USER_DAY).distinct()
+        dates = distinct_dates(durations, "session_date")
+        old = self._totals.read(dates, lambda stored: lookup(stored, days, USER_DAY, "left_semi"))
+        new = old.unionByName(durations).groupBy(*USER_DAY).agg(clock.sum_micros(F.col("total_us")).alias("total_us"))
+        self._totals.change(difference(old, new), progress)
 
     def take_late_events(self, events: DataFrame, late_events: DataFrame) -> DataFrame:
         """Restate a report built from ``events`` for ``late_events``, which are not in the log.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.clock import micros_between, timestamp
 from daybook.functions.values import is_true
 from daybook.operators.ordered import OrderedRows
+from daybook.sources.tables import without_zones
 
 OPEN, CLOSE = "open", "close"
 
@@ -33,12 +34,12 @@ def opens_of(events: DataFrame) -> DataFrame:
 
 def dated_between(events: DataFrame, first: date, last: date) -> DataFrame:
     """The events of the calendar dates ``first`` to ``last``. The filter reaches the Parquet scan."""
-    return events.where(F.to_date("date_action").between(first, last))
+    return without_zones(events).where(F.to_date("date_action").between(first, last))
 
 
 def in_user_order(events: DataFrame) -> OrderedRows:
     """Each user's events by time and then id, with very active users spread over many tasks."""
-    return OrderedRows.of(events, ["id_user"], ["date_action", "id"])
+    return OrderedRows.of(without_zones(events), ["id_user"], ["date_action", "id"])
 
 
 def pair_events(events: DataFrame) -> DataFrame:

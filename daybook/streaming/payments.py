@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.clock import is_among
 from daybook.functions.values import or_unknown
 from daybook.plans.payments.conversion import revenue_totals, to_usd
+from daybook.sources.rate_lake import RateLake
 from daybook.sources.stored import DatedTable, SnapshotTable
 from daybook.sources.tables import empty_table
 from daybook.streaming.runner import StreamJob
-from daybook.streaming.state import append_unseen, restate_dates
+from daybook.streaming.state import append_unseen, restate
 
 
 class DailyRevenue(StreamJob):
-    """Books each payment once, in USD by the rates in ``lake``, and keeps totals per day and currency."""
+    """Books each payment once, in USD by the rates in ``lake``, and keeps totals per day and currency.
+
+    A :class:`RateLake` is read anew for each batch, so days that are loaded meanwhile are used.
+    """
 
     source = "payments"
 
-    def __init__(self, spark: SparkSession, folder: str, lake: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, lake: DataFrame | RateLake) -> None:
         super().__init__(spark, folder)
         self.lake = lake
         booked = "payment_id bigint, paid_date date, currency_code string, usd_amount double"
@@ -25,10 +30,11 @@ class DailyRevenue(StreamJob):
         self.totals = SnapshotTable(spark, f"{folder}/totals", empty_table(spark, totals))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        converted = to_usd(batch, self.lake).withColumn("paid_date", F.to_date("paid_at"))
+        rates = self.lake.read() if isinstance(self.lake, RateLake) else self.lake
+        converted = to_usd(batch, rates).withColumn("paid_date", F.to_date("paid_at"))
         dates = append_unseen(self.booked, converted, ["payment_id"])
         by_day = self.booked.read(dates).groupBy("paid_date", or_unknown("currency_code").alias("currency_code"))
-        restate_dates(self.totals, F.col("paid_date"), dates, by_day.agg(*revenue_totals()))
+        restate(self.totals, is_among(F.col("paid_date"), dates), by_day.agg(*revenue_totals()))
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -1,21 +1,25 @@
 """Streaming jobs over the event log."""
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.errors import SettingsError
 from daybook.functions import clock
 from daybook.functions.values import floor_div
 from daybook.operators.joins import lookup
 from daybook.plans.sessions.hours import REPORT_DAYS, StoredReport, recent_events
 from daybook.plans.sessions.log import LOG_COLUMNS
-from daybook.plans.sessions.pairing import CLOSE, in_user_order, is_close, is_open, opens_of
+from daybook.plans.sessions.pairing import CLOSE, is_close, is_open, opens_of
+from daybook.sources.change_log import SIGN
+from daybook.sources.scratch import materialize
 from daybook.sources.stored import DatedTable, SnapshotTable
 from daybook.sources.tables import SCHEMAS, empty_table
+from daybook.streaming.links import open_links, relink
 from daybook.streaming.runner import StreamJob
-from daybook.streaming.state import append_unseen, holds_batch, restate_dates
+from daybook.streaming.state import append_unseen, holds_batch, restate
 
 _EVENT_SCHEMA = SCHEMAS["users_sessions"]
 
@@ -25,33 +29,17 @@ def _with_event_date(events: DataFrame) -> DataFrame:
 
 
 class ClosedSessions(StreamJob):
-    """Pairs opens with closes as they arrive, and corrects the pairs when late events come between them.
-
-    Every event is stored with a link to its user's next one, under the date of that *next* event, or a
-    date at the end of time if there is none yet. A batch can only break links that end on or after its
-    earliest date. Those partitions hold all events of these dates plus each user's last one before them,
-    which is just what is needed to link them anew, however long ago a session opened.
-    """
+    """Pairs opens with closes as they arrive, and corrects the pairs when late events come between them."""
 
     source = "users_sessions"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{_EVENT_SCHEMA}, next_id bigint, next_time timestamp_ntz, next_date date, is_session boolean"
-        self.links = DatedTable(spark, f"{folder}/links", schema, "next_date", split_by=["is_session"])
+        self.links = open_links(spark, f"{folder}/links")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.to_date(F.min("date_action"))).first()[0]
-        if earliest is None or holds_batch(self.links, batch_id):
-            return
-        affected = [day for day in self.links.dates if day >= earliest]
-        events = self.links.read(affected).select(*LOG_COLUMNS).unionByName(batch)
-        links = in_user_order(events).with_next(next_id="id", next_action="action", next_time="date_action").to_frame()
-        placement = {
-            "next_date": F.coalesce(F.to_date("next_time"), F.lit(date.max)),
-            "is_session": is_open() & is_close("next_action"),
-        }
-        self.links.replace(affected, links.withColumns(placement), {"batch_id": batch_id})
+        if not holds_batch(self.links.table, batch_id) and (changes := relink(self.links, batch)) is not None:
+            self.links.change(changes, {"batch_id": batch_id})
 
     def result(self) -> DataFrame:
         sessions = self.links.read().where("is_session").select("id", "next_id", "id_user", "date_action", "next_time")
@@ -59,25 +47,33 @@ class ClosedSessions(StreamJob):
 
 
 class DailyHours(StreamJob):
-    """Keeps the hours report for one time, restating the days of the users in each batch.
+    """Keeps the hours report for one time, adjusting it by the sessions that each batch makes and breaks.
 
-    That time is ``now``, or else when the job was first started.
+    That time is ``now``, or else when the job was first started. The links are stored after the report, so
+    a batch that was cut short finds the same changes again.
     """
 
     source = "users_sessions"
 
     def __init__(self, spark: SparkSession, folder: str, now: datetime | None = None, days: int = REPORT_DAYS) -> None:
         super().__init__(spark, folder)
-        self.events = DatedTable(spark, f"{folder}/events", f"{_EVENT_SCHEMA}, event_date date", "event_date")
+        self.links = open_links(spark, f"{folder}/links")
         self.report = StoredReport(spark, f"{folder}/report", now, days)
+        if self.report.table.dates and not holds_batch(self.report.table, 0):
+            raise SettingsError(f"{folder} holds a report without the links behind it; start in a new folder")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        recent = recent_events(batch, self.report.now, self.report.days)
-        if recent.isEmpty():
+        recent, progress = recent_events(batch, self.report.now, self.report.days), {"batch_id": batch_id}
+        if holds_batch(self.links.table, batch_id) or (changes := relink(self.links, recent)) is None:
             return
-        if not holds_batch(self.events, batch_id):
-            self.events.append(_with_event_date(recent), {"batch_id": batch_id})
-        self.report.restate(self.events.read(), users=recent)
+        changes = materialize(changes, "changed-links")
+        if not holds_batch(self.report.table, batch_id):
+            start = F.col("date_action")
+            end = F.when(F.col("is_session"), F.col("next_time")).otherwise(clock.timestamp(self.report.now))
+            signed_length = F.col(SIGN) * clock.micros_between(start, end)
+            durations = opens_of(changes).select("id_user", F.to_date(start), signed_length)
+            self.report.adjust(durations.toDF("id_user", "session_date", "total_us"), progress)
+        self.links.change(changes, progress)
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -96,16 +92,23 @@ class HourlyActivity(StreamJob):
         self.counts = SnapshotTable(spark, f"{folder}/counts", empty_table(spark, counts))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        identity = ["id_user", "action", "date_action"]
-        dates = append_unseen(self.events, _with_event_date(batch.select(*identity).distinct()), identity)
-        by_hour = self.events.read(dates).groupBy(clock.hour_start(F.col("date_action")).alias("hour_start"))
+        identity, hour = ["id_user", "action", "date_action"], clock.hour_start(F.col("date_action"))
+        # The calendar bounds the number of hours.
+        hours = [row[0] for row in batch.select(clock.epoch_micros(hour)).distinct().collect()]
+
+        def is_touched(hour_start: Column) -> Column:
+            return clock.epoch_micros(hour_start).isin(hours)
+
+        events = _with_event_date(batch.select(*identity).distinct())
+        dates = append_unseen(self.events, events, identity, near=is_touched(hour))
+        by_hour = self.events.read(dates).where(is_touched(hour)).groupBy(hour.alias("hour_start"))
         counts = by_hour.agg(
             F.count_if(is_open()).alias("n_opens"),
             F.count_if(is_close()).alias("n_closes"),
             F.count_if(~is_open() & ~is_close()).alias("n_other"),
             F.count_distinct("id_user").alias("n_users"),
         )
-        restate_dates(self.counts, F.to_date("hour_start"), dates, counts)
+        restate(self.counts, is_touched(F.col("hour_start")), counts)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_null_safe
 from daybook.sources.stored import DatedTable, SnapshotTable, distinct_dates
@@ -14,19 +15,18 @@ def holds_batch(table: DatedTable, batch_id: int) -> bool:
     return table.progress.get("batch_id", -1) >= batch_id
 
 
-def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> list[date]:
+def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str], near: Column | None = None) -> list[date]:
     """Append the rows whose ``keys`` are not stored yet, and return the dates of all ``rows``.
 
     ``rows`` must have each key once. Copies of a row share its date, however far apart they arrive, so
-    only those dates are searched.
+    only those dates are searched, and in them only the rows that are ``near``, if that is given.
     """
     dates = distinct_dates(rows, table.date_column)
-    table.append(join_null_safe(rows, table.read(dates).select(*keys), keys, "left_anti"))
+    stored = table.read(dates).where(F.lit(True) if near is None else near)
+    table.append(join_null_safe(rows, stored.select(*keys), keys, "left_anti"))
     return dates
 
 
-def restate_dates(summary: SnapshotTable, day: Column, dates: Sequence[date], rows: DataFrame) -> None:
-    """Put ``rows`` in place of those whose ``day`` is among ``dates``, in a table too small to partition."""
-    # As text, because PySpark cannot make literals of dates before the year 1000.
-    is_restated = day.cast("string").isin([restated.isoformat() for restated in dates])
+def restate(summary: SnapshotTable, is_restated: Column, rows: DataFrame) -> None:
+    """Put ``rows`` in place of those for which ``is_restated`` holds, in a table too small to partition."""
     summary.publish(summary.read().where(~is_restated).unionByName(rows).hint("rebalance"))

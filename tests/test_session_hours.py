@@ -122,6 +122,14 @@ def test_rerunning_one_date_replaces_only_that_report(spark, events, folder):
     assert after == [row for row in before if row[0] == first] + [(last, 0, last, 1.0)]
 
 
+def test_a_report_that_a_rerun_leaves_empty_disappears(spark, events, folder):
+    first, last = date(2024, 1, 29), date(2024, 1, 30)
+    before = hours.backfill_reports(events, first, last, folder)
+    first_files = {path for path in before.inputFiles() if str(first) in path}
+    after = hours.backfill_reports(log_of(spark, ["close 30 11:00"]), last, last, folder)
+    assert set(after.inputFiles()) == first_files != set()
+
+
 def test_refreshed_report_equals_a_recomputation(spark, odd_data, folder):
     now = at("2025-10-30 12:00")
     events, received = read_tables(spark, odd_data, "users_sessions", "session_feed")

@@ -102,11 +102,23 @@ def test_a_late_event_undoes_a_pair_without_touching_older_dates(spark, folder,
     job = ClosedSessions(spark, folder)
     old_session = [(1, 2, "open", at("2025-01-01 08:00")), (2, 2, "close", at("2025-01-01 09:00"))]
     deliver(job, *old_session, (3, 1, "open", at("2025-01-01 10:00")))
-    old_files = job.links.read(job.links.dates[:1]).inputFiles()
+    old_files = job.links.read(job.links.table.dates[:1]).inputFiles()
 
     assert rows_of(deliver(job, (4, 1, "close", at("2025-03-01"))), "open_id", "close_id") == [(1, 2), (3, 4)]
     assert rows_of(deliver(job, (5, 1, None, at("2025-02-01"))), "open_id", "close_id") == [(1, 2)]
-    assert job.links.read(job.links.dates[:1]).inputFiles() == old_files
+    assert job.links.read(job.links.table.dates[:1]).inputFiles() == old_files
+
+
+@pytest.mark.parametrize(("kind", "n_written"), [(ClosedSessions, 3), (DailyHours, 5)])
+def test_one_late_event_writes_only_what_it_changes(spark, tmp_path, kind, n_written):
+    job = kind(spark, str(tmp_path), *([REPORT_TIME] if kind is DailyHours else []))
+    times = [at("2025-10-22") + timedelta(hours=12 * slot) for slot in range(16)]
+    events = [(user, ["open", "close"][slot % 2], time) for user in range(5) for slot, time in enumerate(times)]
+    job.apply(frame(spark, job.source, [(number, *event) for number, event in enumerate(events)]), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.apply(frame(spark, job.source, [(1000, 3, None, at("2025-10-22 06:00"))]), 1)
+    written = [pq.ParquetFile(path).read()["id_user"] for path in set(tmp_path.rglob("*.parquet")) - before]
+    assert [user for users in written for user in users.to_pylist()] == [3] * n_written
 
 
 def test_an_alert_is_raised_by_the_events_of_others_and_withdrawn_by_a_late_close(spark, folder, deliver):
