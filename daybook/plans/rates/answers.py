@@ -7,7 +7,7 @@ from daybook.functions.clock import parse_date
 from daybook.functions.values import is_true
 from daybook.operators.joins import lookup
 from daybook.operators.reduce import latest_per_key
-from daybook.sources.rate_lake import LAKE_COLUMNS, REQUEST
+from daybook.sources.rate_lake import LAKE_COLUMNS, REQUEST, has_folder_name
 from daybook.sources.rate_service import FIRST_ERROR_STATUS
 from daybook.sources.scratch import materialize
 
@@ -39,25 +39,35 @@ def decode(responses: DataFrame) -> DataFrame:
     """Add why each response is unusable (``reason``, null if it is good), its ``rate_date`` and ``rates``.
 
     The rate date is the body's own, or the logical date if the body has no such field. The body's base
-    and any other fields are ignored.
+    and any other fields are ignored. Of a repeated field, the last counts.
     """
-    rates, day = F.col("_document.rates"), F.col("_document.date")
-    lenient = F.from_json("body", _LENIENT_SCHEMA, _STANDARD_JSON)
-    date_text = F.when(day.isNull(), lenient["date"]).otherwise(day.cast("string"))
+
+    def lenient(text: Column | str) -> Column:
+        return F.from_json(text, _LENIENT_SCHEMA, _STANDARD_JSON)
+
+    last_rates, day = F.col("_last_rates"), F.col("_document.date")
+    reparsed = F.from_json(last_rates, BODY_SCHEMA, _STANDARD_JSON)
+    rates = F.when(last_rates.isNull(), F.col("_document.rates")).otherwise(reparsed["rates"])
+    has_entries = F.size(lenient(F.coalesce(last_rates, "body"))["rates"]) > 0
+    date_text = F.when(day.isNull(), lenient("body")["date"]).otherwise(day.cast("string"))
     body_date = parse_date(day.cast("string"))
     reason = (
         F.when(F.isnull("http_status"), "timeout")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
         .when(~is_json_object(F.col("body")), "bad_json")
-        .when(~is_true(F.size(rates) > 0), F.when(F.size(lenient["rates"]) > 0, "bad_rate").otherwise("no_rates"))
+        .when(~is_true(F.size(rates) > 0), F.when(has_entries, "bad_rate").otherwise("no_rates"))
         .when(date_text.isNotNull() & body_date.isNull(), "bad_date")
     )
     rate_date = F.when(day.isNull(), F.col("logical_date")).otherwise(body_date)
-    return (
-        responses.withColumn("_document", F.from_json("body", BODY_SCHEMA, _STANDARD_JSON))
-        .withColumns({"reason": reason, "rate_date": rate_date, "rates": F.map_entries(rates)})
-        .drop("_document")
-    )
+    parsed = {"_document": F.from_json("body", BODY_SCHEMA, _STANDARD_JSON), "_last_rates": _last_rates(F.col("body"))}
+    decoded = {"reason": reason, "rate_date": rate_date, "rates": F.map_entries(rates)}
+    return responses.withColumns(parsed).withColumns(decoded).drop(*parsed)
+
+
+def refuse_unwritable(decoded: DataFrame) -> DataFrame:
+    """Fail the good answers whose base cannot name a folder of the lake, so that they stop no others."""
+    reason = F.coalesce("reason", F.when(~has_folder_name(), "unwritable_base"))
+    return decoded.withColumns({"reason": reason, "rates": F.when(has_folder_name(), F.col("rates"))})
 
 
 def is_good() -> Column:
@@ -122,3 +132,16 @@ def service_health(responses: DataFrame) -> DataFrame:
         calls_that(~reason.isin("timeout", "http_error")).alias("n_bad_bodies"),
         (calls_that(is_good()) / F.sum("n_calls")).alias("good_share"),
     )
+
+
+def _last_rates(body: Column) -> Column:
+    """For a body that repeats ``rates``, a document with only the last of them; otherwise null.
+
+    Spark's parser would fall back on an earlier value if the last does not fit the schema.
+    """
+    may_repeat = body.contains("\\u") | (F.regexp_count(body, F.lit('"rates"')) > 1)
+    repeats = F.when(may_repeat, F.size(F.filter(F.json_object_keys(body), lambda name: name == "rates")) > 1)
+    text, value = (F.from_json(body, f"rates {kind}", _STANDARD_JSON)["rates"] for kind in ("string", "variant"))
+    is_quoted = (F.schema_of_variant(value) == "STRING") & (value.cast("string") == text)
+    is_object = text.startswith("{") & ~is_true(is_quoted)
+    return F.when(repeats, F.when(is_object, F.concat(F.lit('{"rates":'), text, F.lit("}"))).otherwise("{}"))

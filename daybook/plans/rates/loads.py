@@ -13,7 +13,7 @@ from daybook.errors import SettingsError, require_settings
 from daybook.functions.clock import read_clock, timestamp
 from daybook.functions.values import or_zero
 from daybook.operators.joins import lookup
-from daybook.plans.rates.answers import best_answers, decode, rate_rows
+from daybook.plans.rates.answers import best_answers, decode, rate_rows, refuse_unwritable
 from daybook.plans.rates.requests import DEFAULT_CONNECTIONS, due_requests, fetch_requests, pending_requests
 from daybook.sources.rate_lake import REQUEST, RateLake
 from daybook.sources.rate_service import Fetcher, RetryPolicy
@@ -23,7 +23,8 @@ from daybook.sources.scratch import materialize
 def answer_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request with the ``rates`` of its latest good response, or with the ``reason`` why it has none."""
     reason = F.when(F.isnull("response_id"), "no_response").otherwise(F.col("reason"))
-    return requests.join(best_answers(decode(responses)), REQUEST, "left").withColumn("reason", reason)
+    answers = refuse_unwritable(best_answers(decode(responses)))
+    return requests.join(answers, REQUEST, "left").withColumn("reason", reason)
 
 
 def outcomes_of(answered: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def fetch_and_load(
 ) -> DataFrame:
     """The whole way from the service to the lake: fetch ``requests``, land the raw answers, load the good ones."""
     requests = materialize(requests, "requests")
-    return load_requests(requests, fetch_requests(requests, fetcher, landing, policy, connections), lake)
+    tries = fetch_requests(requests, fetcher, landing, policy, connections)
+    return load_requests(requests.select(*REQUEST), tries, lake)
 
 
 def load_day(logical_date: date, bases: DataFrame, responses: DataFrame, lake: RateLake) -> DataFrame:

@@ -1,19 +1,23 @@
 """Moving rates between layouts: compacting the lake, and importing one in the legacy layout."""
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.errors import DataQualityError
 from daybook.functions.clock import MICROS_PER_DAY
 from daybook.functions.values import floor_div, is_finite
 from daybook.operators.quality import require_same_rows
+from daybook.sources import files
 from daybook.sources.rate_lake import LAKE_COLUMNS
 from daybook.sources.stored import SnapshotTable
 
-# Spark has no nanosecond timestamps, so the legacy files' date is read as a plain count of nanoseconds.
-LEGACY_FILE_SCHEMA = "date bigint, base_currency string, currency_code string, rate double"
+LEGACY_FILE_SCHEMA = "date {}, base_currency string, currency_code string, rate double"
 
 _LEGACY_READ_SETTINGS = {
+    # Spark has no nanosecond timestamps, so they are read as plain counts.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.session.timeZone": "UTC",
     # The files hold a few kilobytes each, so far more of them fit a task than Spark assumes.
     "spark.sql.files.openCostInBytes": "128k",
 }
@@ -50,15 +54,36 @@ def import_legacy_lake(folder: str, target: SnapshotTable) -> DataFrame:
 
     Read as a partitioned table, the folder's date (the day asked for) would hide the column (the day of
     publication). So the files are read without partition discovery, and the day is taken from each path.
+    The column may be a date or a timestamp of any unit, but a lake whose files disagree on it is refused.
     """
     # A session of its own keeps the read settings away from other jobs.
     spark = target.spark.newSession()
     for name, value in _LEGACY_READ_SETTINGS.items():
         spark.conf.set(name, value)
-    legacy = spark.read.schema(LEGACY_FILE_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    date_type = _stored_date_type(spark, folder)
+    legacy = spark.read.schema(LEGACY_FILE_SCHEMA.format(date_type)).parquet(folder, recursiveFileLookup=True)
     dates = {
         "logical_date": F.to_date(F.regexp_extract("_metadata.file_path", r"/date=([^/]+)/[^/]+$", 1)),
-        "rate_date": F.date_from_unix_date(floor_div(F.col("date"), 1_000 * MICROS_PER_DAY).cast("int")),
+        "rate_date": _date_of_nanos(F.col("date")) if date_type == "bigint" else F.to_date("date"),
     }
     rates = legacy.withColumns(dates).select(*LAKE_COLUMNS)
     return target.publish(rates.withColumn("age_days", F.datediff("logical_date", "rate_date")))
+
+
+def _stored_date_type(spark: SparkSession, folder: str) -> str:
+    """The type of ``date`` by the footers of all files, which the executors read."""
+    if not any("=" in name for name in files.list_names(spark, folder)):
+        return "date"
+    try:
+        found = dict(spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True).dtypes).get("date")
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise DataQualityError(f"the files in {folder} differ in their column types; import each kind apart") from error
+    if found not in ("bigint", "date", "timestamp", "timestamp_ntz"):
+        raise DataQualityError(f"the files in {folder} need a date or timestamp in their column date, not {found}")
+    return found
+
+
+def _date_of_nanos(nanos: Column) -> Column:
+    return F.date_from_unix_date(floor_div(nanos, 1_000 * MICROS_PER_DAY).cast("int"))

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from daybook.functions.clock import is_among
 from daybook.functions.values import is_finite
 from daybook.operators.joins import lookup
 from daybook.sources.rate_lake import REQUEST
 from daybook.sources.scratch import materialize
+from daybook.sources.stored import distinct_dates
 
 USD = "USD"
 PAIR = ["base_currency", "currency_code"]
@@ -34,6 +36,7 @@ def in_date_order() -> WindowSpec:
 
 def latest_rates(lake: DataFrame) -> DataFrame:
     """The usable rates of each base's latest stored day, apart from any for the base itself."""
-    last_days = lake.groupBy("base_currency").agg(F.max("logical_date").alias("logical_date"))
-    usable = lake.where(is_usable() & (F.col("currency_code") != F.col("base_currency")))
-    return lookup(usable.drop("rate_date"), materialize(last_days, "last-days"), REQUEST, "left_semi")
+    last_days = materialize(lake.groupBy("base_currency").agg(F.max("logical_date").alias("logical_date")), "last-days")
+    recent = lake.where(is_among(F.col("logical_date"), distinct_dates(last_days, "logical_date")))
+    usable = recent.where(is_usable() & (F.col("currency_code") != F.col("base_currency")))
+    return lookup(usable.drop("rate_date"), last_days, REQUEST, "left_semi")

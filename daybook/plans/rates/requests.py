@@ -68,14 +68,13 @@ def fetch_requests(
 
 def recorded_runs(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
     """One request per recorded run, carrying in ``recorded`` as many answers as ``policy`` can ask for."""
-    in_order = Window.partitionBy(*RUN).orderBy("attempt", "response_id")
-    answer = F.struct("attempt", "response_id", "http_status", "body")
-    return (
-        responses.withColumn("try_no", F.row_number().over(in_order))
-        .where(F.col("try_no") <= policy.retries + 1)
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(answer)).alias("recorded"))
-    )
+    return _first_answers(responses, RUN, "attempt", policy)
+
+
+def with_recorded(requests: DataFrame, responses: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """Give each request in ``recorded`` the earliest answers for its base and day, whatever their runs."""
+    answered = requests.join(_first_answers(responses, REQUEST, "fetched_at", policy), REQUEST, "left")
+    return answered.withColumn("recorded", F.coalesce("recorded", F.array()))
 
 
 def run_outcomes(tries: DataFrame) -> DataFrame:
@@ -88,3 +87,14 @@ def run_outcomes(tries: DataFrame) -> DataFrame:
         "http_status",
         F.when(F.col("ok"), F.col("body")).alias("body"),
     )
+
+
+def _first_answers(responses: DataFrame, keys: list[str], order: str, policy: RetryPolicy) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(order, "response_id")
+    answer = F.struct("try_no", "response_id", "http_status", "body")
+    return (
+        responses.withColumn("try_no", F.row_number().over(in_order))
+        .where(F.col("try_no") <= policy.retries + 1)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(answer)).alias("recorded"))
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup
-from daybook.plans.rates.answers import RECENCY, best_answers, decode, is_good, keep_bad_bodies, rate_rows
+from daybook.plans.rates import answers
+from daybook.plans.rates.answers import RECENCY, best_answers, is_good, rate_rows
 from daybook.sources.rate_lake import REQUEST, RateLake
 from daybook.sources.scratch import materialize
 from daybook.sources.stored import DatedTable, distinct_dates
@@ -35,7 +36,8 @@ class LakeLoad(StreamJob):
         self.quarantine = DatedTable(spark, f"{folder}/quarantine", rejects, "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = materialize(keep_bad_bodies(decode(batch)), "decoded-responses")
+        decoded = answers.refuse_unwritable(answers.decode(batch))
+        decoded = materialize(answers.keep_bad_bodies(decoded), "decoded-responses")
         if not holds_batch(self.quarantine, batch_id):
             self.quarantine.append(_with_month(decoded.where(~is_good())), {"batch_id": batch_id})
 

@@ -43,6 +43,15 @@ REASONS = {
     '{"rates":{"A":"Infinity"}}': "bad_rate",
     '{"rates":{"A":""}}': "bad_rate",
     '{"rates":{"A":[1],"B":2}}': "bad_rate",
+    '{"rates":7,"rates":{"A":1}}': None,
+    '{"rates":"{\\"B\\":1}","rates":{"A":1,"A":2}}': None,
+    '{"more":{"rates":7},"rates":{"A":1}}': None,
+    '{"rates":{"A":1},"rates":{}}': "no_rates",
+    '{"rates":{"A":1},"rates":7}': "no_rates",
+    '{"rates":{"A":1},"rates":null}': "no_rates",
+    '{"rates":{"A":1},"r\\u0061tes":[]}': "no_rates",
+    '{"rates":{"A":1},"rates":"{\\"B\\":1}"}': "no_rates",
+    '{"rates":{"A":1},"rates":{"A":"1"}}': "bad_rate",
     '{"rates":{"A":1},"date":"2025-7-4"}': "bad_date",
     '{"rates":{"A":1},"date":"2025-07-04 00:00:00"}': "bad_date",
     '{"rates":{"A":1},"date":20250704}': "bad_date",
@@ -114,5 +123,9 @@ def test_a_repeated_code_keeps_its_last_rate(spark):
     assert loaded(spark, body) == [("A", 16203.0, SUNDAY), ("B", None, SUNDAY), ("a", 3.0, SUNDAY)]
 
 
+def test_the_last_of_repeated_fields_is_loaded(spark):
+    assert loaded(spark, '{"date":"x","rates":{"A":1},"rates":{"B":2},"date":"2025-07-04"}') == [("B", 2.0, FRIDAY)]
+
+
 def test_a_later_bad_answer_does_not_hide_a_good_one(spark):
     assert loaded(spark, GOOD, '{"rates":{"B":2}}', '{"rates":{"C":3},"date":"x"}') == [("B", 2.0, SUNDAY)]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from daybook.errors import DataQualityError, SettingsError
 from daybook.plans.rates import loads, maintenance
+from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_table
-from tests.build import at, frame, rows_of
+from tests.build import Stop, at, frame, rows_of, stop_at
 
 FRIDAY, SATURDAY, SUNDAY = (date(2025, 7, day) for day in (4, 5, 6))
 
@@ -92,6 +93,30 @@ def test_a_failed_write_keeps_the_old_day(spark, lake, bases):
     assert stored(lake) == [(FRIDAY, "A", 1)]
 
 
+@pytest.mark.parametrize("n_renames", [2, 3])
+def test_a_stop_while_folders_are_swapped_loses_no_day(spark, lake, tmp_path, monkeypatch, n_renames):
+    def days(*rates):
+        return frame(spark, "rate_lake", [("USD", day, "A", rate, FRIDAY) for day, rate in rates])
+
+    lake.replace_days(days((FRIDAY, 1.0), (SATURDAY, 1.0)))
+    # The renames are those of the note, the old day and the new day.
+    stop_at(monkeypatch, files.Store, "rename", call=n_renames)
+    with pytest.raises(Stop):
+        lake.replace_days(days((FRIDAY, 2.0)))
+    assert stored(lake) == [(FRIDAY, "A", 2), (SATURDAY, "A", 1)]
+    lake.replace_days(days((SUNDAY, 3.0)))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "date", "rate") == [(FRIDAY, 2), (SATURDAY, 1), (SUNDAY, 3)]
+
+
+def test_a_base_that_cannot_name_a_folder_stops_no_other(spark, lake):
+    writable, unwritable = ["USD", "L" * 241], ["L" * 300, "/" * 81, "__HIVE_DEFAULT_PARTITION__", "A\0"]
+    responses = answers(spark, {FRIDAY: {"A": 1}}).withColumn("base_currency", F.explode(F.lit(writable + unwritable)))
+    outcomes = loads.rerun(FRIDAY, FRIDAY, responses, lake)
+    expected = dict.fromkeys(writable) | dict.fromkeys(unwritable, "unwritable_base")
+    assert dict(rows_of(outcomes, "base_currency", "reason")) == expected
+    assert {row.base_currency for row in lake.read().collect()} == set(writable)
+
+
 def test_settings_are_checked_first(spark, lake, bases, tmp_path):
     with pytest.raises(SettingsError, match="lake_folder"):
         RateLake(spark, " ")
@@ -125,13 +150,24 @@ def test_a_damaged_copy_is_not_published(spark, odd_data, folder, monkeypatch, d
     assert SnapshotTable(spark, folder).version == 0
 
 
-def test_legacy_files_keep_both_dates(spark, tmp_path):
-    partition = tmp_path / "old" / "base_currency=USD" / "date=2025-07-06"
+def write_legacy_day(root, day, unit):
+    partition = root / "old" / "base_currency=USD" / f"date={day}"
     partition.mkdir(parents=True)
-    dates = pd.to_datetime(["2025-07-04", None, "1969-12-31"]).astype("datetime64[ns]")
+    dates = pd.to_datetime(["2025-07-04", None, "1969-12-31"]).astype(f"datetime64[{unit}]")
     content = {"date": dates, "base_currency": "USD", "currency_code": ["A", "B", "C"], "rate": [1.5, 2.0, 0.0]}
     pd.DataFrame(content).to_parquet(partition / "data.parquet", index=False)
 
+
+def test_legacy_files_that_disagree_on_the_unit_are_refused(spark, tmp_path):
+    write_legacy_day(tmp_path, SATURDAY, "ns")
+    write_legacy_day(tmp_path, SUNDAY, "us")
+    with pytest.raises(DataQualityError):
+        maintenance.import_legacy_lake(str(tmp_path / "old"), SnapshotTable(spark, str(tmp_path / "new")))
+
+
+@pytest.mark.parametrize("unit", ["ns", "us", "ms"])
+def test_legacy_files_keep_both_dates(spark, tmp_path, unit):
+    write_legacy_day(tmp_path, SUNDAY, unit)
     imported = maintenance.import_legacy_lake(str(tmp_path / "old"), SnapshotTable(spark, str(tmp_path / "new")))
     assert rows_of(imported) == [
         ("USD", SUNDAY, "A", 1.5, FRIDAY, 2),
