@@ -24,6 +24,31 @@ def rates_as_of(wanted: DataFrame, lake: DataFrame) -> DataFrame:
     return materialize(found, "rates-as-of")
 
 
+def with_base_rates(rows: DataFrame, lake: DataFrame, base: str, **codes: str) -> DataFrame:
+    """Add under each name in ``codes`` the rate against ``base``, on the row's ``day``, of that column's code.
+
+    The base's own rate is always 1.
+    """
+    wanted = rows.select(F.lit(base).alias("base_currency"), F.explode(F.array(*codes.values())), "day")
+    rates = rates_as_of(wanted.toDF(*PAIR, "day"), lake.where(F.col("base_currency") == base))
+    for name, code in codes.items():
+        rows = lookup(rows, rates.select("currency_code", "day", "rate").toDF(code, "day", name), [code, "day"])
+        rows = rows.withColumn(name, F.when(F.col(code) == base, 1.0).otherwise(F.col(name)))
+    return rows
+
+
+def through_base(payments: DataFrame, lake: DataFrame, base: str = USD) -> DataFrame:
+    """Each payment once, in its ledger currency, by the rates of both currencies against one base.
+
+    An amount that is in its ledger currency already needs no rate. Otherwise a missing rate gives null.
+    """
+    dated = payments.withColumn("day", F.to_date("paid_at")).distinct()
+    priced = with_base_rates(dated, lake, base, from_rate="currency_code", to_rate="ledger_currency")
+    amount, is_same = F.col("amount"), F.col("currency_code") == F.col("ledger_currency")
+    converted = F.when(is_same, amount).otherwise(amount * F.col("to_rate") / F.col("from_rate")).alias("ledger_amount")
+    return priced.select("payment_id", "currency_code", "ledger_currency", "from_rate", "to_rate", converted)
+
+
 def to_usd(payments: DataFrame, lake: DataFrame) -> DataFrame:
     """Each payment once, with its ``rate``, ``rate_day`` and ``usd_amount``; null where no rate is known."""
     is_usd = F.col("currency_code") == USD

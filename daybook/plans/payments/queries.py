@@ -1,10 +1,21 @@
 """The payment reports over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.plans.payments import conversion, reports
+from daybook.plans.defaults import LAST_DAY
+from daybook.plans.payments import conversion, ledger, reports
+from daybook.plans.rates.quotes import USD
+from daybook.sources.rate_lake import RateLake
+from daybook.sources.rate_service import RetryPolicy, replay_or_time_out
+from daybook.sources.scratch import scratch_folder
+from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_tables
 
+MONTH_END = date(2025, 10, 31)
+
 
 def payments_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment in USD, at the latest rate known on its day."""
@@ -37,3 +48,18 @@ def user_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present country, time spent and money paid for every account."""
     inputs = read_tables(spark, data_dir, "user_accounts", "dim_user", "users_sessions", "payments", "rate_lake")
     return reports.account_values(*inputs)
+
+
+def currency_balance_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily balance of each currency, with its booked and its present value in USD."""
+    return ledger.revalued_balances(*read_tables(spark, data_dir, "payments", "rate_lake"), MONTH_END)
+
+
+def rates_fetch_to_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments as the daily run stores them, on a copy of the USD lake and with the recorded answers."""
+    stored, responses, payments = read_tables(spark, data_dir, "rate_lake", "rate_responses", "payments")
+    lake, output = scratch_folder(spark, "rate-lake"), scratch_folder(spark, "ledger")
+    RateLake(spark, lake).replace_days(stored.where(F.col("base_currency") == USD))
+    settings = ledger.LedgerSettings(USD, lake, output, LAST_DAY, policy=RetryPolicy(delay_seconds=0))
+    ledger.run_ledger(payments, settings, replay_or_time_out, responses)
+    return SnapshotTable(spark, output).read()

@@ -95,3 +95,50 @@ SELECT id_user, country,
        (SELECT coalesce(sum(usd_amount), 0) FROM converted c WHERE c.id_user = a.id_user) AS usd_paid
 FROM user_accounts a LEFT JOIN current_versions USING (user_bk)
 """
+
+_USD_RATE = "if({code} = 'USD', 1, " + _LATEST.format(column="rate", base="'USD'", code="{code}") + ")"
+
+CURRENCY_BALANCE_REVALUATION = f"""
+WITH {CONVERTED_PAYMENTS_CTE},
+booked AS (SELECT * FROM converted WHERE usd_amount IS NOT NULL),
+days AS (
+    SELECT currency_code, unnest(generate_series(min(paid_date), DATE '2025-10-31', INTERVAL 1 DAY))::DATE AS paid_date
+    FROM booked GROUP BY currency_code
+),
+rated AS (SELECT *, {_USD_RATE.format(code="p.currency_code")} AS rate FROM days p),
+balances AS (
+    SELECT r.currency_code, r.paid_date AS balance_date, sum(amount) AS balance, sum(usd_amount) AS booked_usd, r.rate
+    FROM rated r JOIN booked b ON b.currency_code = r.currency_code AND b.paid_date <= r.paid_date GROUP BY ALL
+)
+SELECT *, balance::DOUBLE / rate AS value_usd,
+       coalesce((lag(balance) OVER w)::DOUBLE * (1 / rate - 1 / lag(rate) OVER w), 0) AS gain_usd
+FROM balances WINDOW w AS (PARTITION BY currency_code ORDER BY balance_date)
+"""
+
+_FETCHED_RATE = _USD_RATE.replace("rate_lake", "filled_lake")
+
+RATES_FETCH_TO_LEDGER_RUN = f"""
+WITH {ANSWERED_RATES_CTE},
+tries AS (
+    SELECT *, row_number() OVER (PARTITION BY logical_date ORDER BY fetched_at, response_id) AS try_no
+    FROM judged ANTI JOIN rate_lake USING (base_currency, logical_date)
+    WHERE base_currency = 'USD' AND logical_date BETWEEN '2025-07-01' AND '2025-10-30'
+),
+accepted AS (
+    SELECT * FROM tries WHERE try_no <= 6 AND http_status < 400 AND document IS NOT NULL
+    QUALIFY try_no = min(try_no) OVER (PARTITION BY logical_date)
+),
+filled_lake AS (
+    SELECT base_currency, logical_date, currency_code, rate FROM rate_lake
+    UNION ALL
+    SELECT base_currency, logical_date, currency_code, rate FROM accepted JOIN entries USING (response_id)
+    WHERE reason IS NULL QUALIFY position = max(position) OVER (PARTITION BY response_id, currency_code)
+)
+SELECT payment_id, currency_code, ledger_currency, from_rate, to_rate,
+       if(currency_code = ledger_currency, amount::DOUBLE, amount::DOUBLE * to_rate / from_rate) AS ledger_amount
+FROM (
+    SELECT *, {_FETCHED_RATE.format(code="p.currency_code")} AS from_rate,
+           {_FETCHED_RATE.format(code="p.ledger_currency")} AS to_rate
+    FROM {_PAYMENTS}
+)
+"""
