@@ -1,13 +1,18 @@
 """The warehouse-wide jobs over a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.defaults import LOAD_TIME, RATE_DAY, REPORT_TIME
-from daybook.plans.warehouse import keys
+from daybook.plans.warehouse import erasure, keys, transfer
 from daybook.plans.warehouse.nightly import NightlySettings, run_nightly
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import scratch_folder, scratch_table
+from daybook.sources.stored import Release
 from daybook.sources.tables import SCHEMAS, read_table
 
+RETENTION_CUTOFF = datetime(2025, 10, 30)
+
 
 def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each job of a nightly run into scratch storage has stored."""
@@ -23,3 +28,16 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, business keys and bases that tables mention but their home table does not have."""
     return keys.dangling_keys({name: read_table(spark, data_dir, name) for name in SCHEMAS})
+
+
+def departed_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departed users, and how much about each was erased from scratch copies of the tables."""
+    copies = (scratch_table(spark, name, read_table(spark, data_dir, name)) for name in erasure.UserTables._fields)
+    return erasure.erase_departed(erasure.UserTables(*copies), RETENTION_CUTOFF, scratch_table(spark, "erasure"))
+
+
+def object_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds after the rates and the dimension are published as one release."""
+    folder = scratch_folder(spark, "release")
+    Release(spark, folder).publish({name: read_table(spark, data_dir, name) for name in ("rate_lake", "dim_user")})
+    return transfer.release_contents(Release(spark, folder))

@@ -32,3 +32,19 @@ FOREIGN_KEY_VIOLATIONS = " UNION ALL ".join(
     """
     for child, column, parent in FOREIGN_KEYS
 )
+
+DEPARTED_USER_ERASURE = """
+SELECT user_bk, strftime(max(_valid_to), '%Y-%m-%d %H:%M:%S.%f') AS departed_at, count(*) AS n_versions,
+       (SELECT count(*) FROM user_accounts a WHERE a.user_bk = d.user_bk) AS n_accounts,
+       (SELECT count(*) FROM user_accounts a JOIN users_sessions USING (id_user) WHERE a.user_bk = d.user_bk)
+           AS n_events,
+       (SELECT count(DISTINCT payment_id) FROM user_accounts a JOIN payments USING (id_user)
+        WHERE a.user_bk = d.user_bk) AS n_payments
+FROM dim_user d WHERE user_bk IS NOT NULL
+GROUP BY user_bk HAVING count(*) = count(*) FILTER (_valid_to < '2025-10-30')
+"""
+
+OBJECT_STORE_PUBLISH = """
+SELECT 'rate_lake' AS table_name, 1 AS version, count(*) AS n_rows FROM rate_lake
+UNION ALL SELECT 'dim_user', 1, count(*) FROM dim_user
+"""
