@@ -20,13 +20,16 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "job": {"choices": sorted(STREAMS), "help": "the streaming job"},
-    "data": {"help": "folder with the input tables, each as NAME.parquet"},
+    "data": {"help": "folder with the input tables, each as NAME.parquet; or catalog:NAMESPACE"},
+    "events_table": {"help": "catalog table with the event log, as namespace.table"},
+    "versions_table": {"help": "catalog table with the user dimension to start from, as namespace.table"},
+    "staging_table": {"help": "catalog table with the staging batch, as namespace.table"},
     "output": {"help": "folder of the stored result"},
     "dimension": {"help": "folder of the stored user dimension"},
     "lake": {"help": "folder of the rate lake"},
     "quarantine": {"help": "folder for records that cannot be loaded"},
     "key_map": {"help": "folder of the map from dropped surrogate keys to kept ones"},
-    "landing": {"help": "folder to add the raw answers to; it has the columns of rate_responses"},
+    "landing": {"help": "folder to add the raw answers to, as rate_responses (default: inside the lake)"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "namespace": {"help": "catalog namespace for the tables"},
     "table": {"help": "catalog table to define over the result, as namespace.table"},
@@ -35,10 +38,13 @@ OPTIONS = {
     "restore_time": {**_TIME, "help": "time to go back to"},
     "day": {**_DATE, "help": "logical date of the rates"},
     "first_day": {**_DATE, "help": "first date, included"},
-    "last_day": {**_DATE, "help": "last date, included"},
+    "last_day": {**_DATE, "help": "last date, included; if optional, today by default"},
+    "start_date": {**_DATE, "help": "first date that is due for the bases named here (default %(default)s)"},
+    "cutoff": {**_TIME, "help": "users whose versions all ended before this time are erased"},
     "days": {"type": int, "help": "calendar dates in a report (default %(default)s)"},
     "whole_seconds": {"action": "store_true", "help": "cut each session to whole seconds"},
     "null_safe": {"action": "store_true", "help": "take changes to and from null as changes"},
+    "base": {"metavar": "CODE", "help": "base currency"},
     "bases": {"nargs": "+", "metavar": "CODE", "help": "base currencies (default: those in rate_bases)"},
     "service_url": {"help": "address of the rate service, which answers GET /DATE?base=CODE"},
     "connections": {"type": int, "help": "most calls at a time (default %(default)s)"},

@@ -10,19 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.errors import require_settings
+from daybook.functions.clock import read_clock
 from daybook.operators.quality import require_none
+from daybook.plans.defaults import SCHEDULE_START
+from daybook.plans.payments import conversion, ledger
 from daybook.plans.rates import loads as rate_loads
 from daybook.plans.rates import maintenance, requests
 from daybook.plans.sessions import feed, hours, log
 from daybook.plans.users import facts, repairs
 from daybook.plans.users import loads as user_loads
+from daybook.plans.warehouse import erasure, transfer
 from daybook.plans.warehouse.nightly import NightlySettings, run_nightly
 from daybook.queries import all_queries
 from daybook.sources.catalog import recreate_table
+from daybook.sources.partitions import replaced_folders
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.rate_service import HttpFetcher, RetryPolicy
-from daybook.sources.stored import CommittedTable, SnapshotTable
-from daybook.sources.tables import SCHEMAS, read_table, read_tables
+from daybook.sources.stored import CommittedTable, Release, SnapshotTable
+from daybook.sources.tables import SCHEMAS, read_catalog_table, read_table, read_tables
 from daybook.streaming import runner
 from daybook.streaming.feed import FeedIngest
 from daybook.streaming.payments import DailyRevenue
@@ -53,14 +58,15 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 def hours_report(
     spark: SparkSession,
-    data: str,
     output: str,
+    data: str | None = None,
+    events_table: str | None = None,
     now: datetime | None = None,
     days: int = hours.REPORT_DAYS,
     whole_seconds: bool = False,
 ) -> None:
     """Publish the hours per user and day over the last days."""
-    report = hours.daily_hours(read_table(spark, data, "users_sessions"), now, days, whole_seconds)
+    report = hours.daily_hours(_input(spark, data, "users_sessions", events_table), now, days, whole_seconds)
     SnapshotTable(spark, output).publish(report)
 
 
@@ -95,6 +101,11 @@ def facts_load(
     facts.load_session_facts(events, accounts, versions, output, first_day)
 
 
+def facts_rekey(spark: SparkSession, output: str, key_map: str) -> None:
+    """Point the stored session facts at the versions that dimension-compact has kept."""
+    facts.rekey(output, SnapshotTable(spark, key_map).read())
+
+
 def dimension_init(spark: SparkSession, data: str, output: str, namespace: str) -> None:
     """Create the staging and dimension tables, with a first version of every staged user."""
     user_loads.create_tables(read_table(spark, data, "stg_user"), namespace, output)
@@ -102,21 +113,24 @@ def dimension_init(spark: SparkSession, data: str, output: str, namespace: str)
 
 def dimension_load(
     spark: SparkSession,
-    data: str,
     dimension: str,
+    data: str | None = None,
+    versions_table: str | None = None,
+    staging_table: str | None = None,
     load_time: datetime | None = None,
     null_safe: bool = False,
     table: str | None = None,
 ) -> None:
     """Merge the staging batch into the dimension."""
-    stored, spec = _open_dimension(spark, data, dimension), replace(user_loads.USERS, null_safe=null_safe)
-    user_loads.load_batch(stored, read_table(spark, data, "stg_user"), load_time, spec)
+    stored = _open_stored(spark, dimension, data, "dim_user", versions_table)
+    spec = replace(user_loads.USERS, null_safe=null_safe)
+    user_loads.load_batch(stored, _input(spark, data, "stg_user", staging_table), load_time, spec)
     _point_table_at(stored, table)
 
 
 def dimension_replay(spark: SparkSession, data: str, dimension: str, quarantine: str, table: str | None = None) -> None:
     """Apply the feed's batches that the dimension does not hold yet."""
-    stored = _open_dimension(spark, data, dimension)
+    stored = _open_stored(spark, dimension, data, "dim_user")
     user_loads.replay_feed(stored, read_table(spark, data, "user_feed"), SnapshotTable(spark, quarantine))
     _point_table_at(stored, table)
 
@@ -144,11 +158,13 @@ def dimension_compact(spark: SparkSession, dimension: str, key_map: str, table:
 
 def rates_fetch(
     spark: SparkSession,
-    data: str,
     lake: str,
     service_url: str,
-    landing: str,
-    last_day: date,
+    data: str | None = None,
+    bases: list[str] | None = None,
+    start_date: date = SCHEDULE_START,
+    landing: str | None = None,
+    last_day: date | None = None,
     first_day: date | None = None,
     connections: int = requests.DEFAULT_CONNECTIONS,
     retries: int = RetryPolicy.retries,
@@ -157,20 +173,18 @@ def rates_fetch(
 ) -> None:
     """Fetch and load the days that the lake lacks, or all days from a first one on."""
     fetcher, policy = HttpFetcher(service_url), RetryPolicy(retries, delay, timeout)
-    bases, target = read_table(spark, data, "rate_bases"), RateLake(spark, lake)
+    chosen, target = _bases(spark, data, bases, start_date), RateLake(spark, lake)
+    last_day = last_day or read_clock().date()
     if first_day:
-        wanted = requests.due_requests(bases, last_day, first_day)
+        wanted = requests.due_requests(chosen, last_day, first_day)
     else:
-        wanted = requests.pending_requests(bases, target.read(), last_day)
-    _require_loaded(rate_loads.fetch_and_load(wanted, fetcher, landing, target, policy, connections))
+        wanted = requests.pending_requests(chosen, target.read(), last_day)
+    _require_loaded(rate_loads.fetch_and_load(wanted, fetcher, landing or target.landing, target, policy, connections))
 
 
 def rates_load(spark: SparkSession, data: str, lake: str, day: date, bases: list[str] | None = None) -> None:
     """Load one day's rates from the recorded answers."""
-    if bases:
-        chosen = spark.createDataFrame([(base, day) for base in set(bases)], SCHEMAS["rate_bases"])
-    else:
-        chosen = read_table(spark, data, "rate_bases")
+    chosen = _bases(spark, data, bases, day)
     _require_loaded(rate_loads.load_day(day, chosen, read_table(spark, data, "rate_responses"), RateLake(spark, lake)))
 
 
@@ -202,6 +216,50 @@ def rates_import(spark: SparkSession, lake: str, output: str) -> None:
     maintenance.import_legacy_lake(lake, SnapshotTable(spark, output))
 
 
+def payments_convert(spark: SparkSession, data: str, output: str, lake: str | None = None) -> None:
+    """Publish every payment in its ledger currency, by the best route that the rates offer."""
+    rates = RateLake(spark, lake).read() if lake else read_table(spark, data, "rate_lake")
+    SnapshotTable(spark, output).publish(conversion.to_ledger_currency(read_table(spark, data, "payments"), rates))
+
+
+def ledger_run(
+    spark: SparkSession,
+    data: str,
+    base: str,
+    lake: str,
+    output: str,
+    service_url: str,
+    start_date: date = SCHEDULE_START,
+    last_day: date | None = None,
+    retries: int = RetryPolicy.retries,
+    delay: float = RetryPolicy.delay_seconds,
+    timeout: float = RetryPolicy.timeout_seconds,
+) -> None:
+    """Fetch one base's missing days into the lake, then convert and publish all payments with it."""
+    policy = RetryPolicy(retries, delay, timeout)
+    settings = ledger.LedgerSettings(base, lake, output, last_day or read_clock().date(), start_date, policy)
+    _require_loaded(ledger.run_ledger(read_table(spark, data, "payments"), settings, HttpFetcher(service_url)))
+
+
+def catalog_import(spark: SparkSession, events_table: str, versions_table: str, output: str) -> None:
+    """Publish checked copies of a catalog's log and dimension, with their times in plain UTC."""
+    sources = {"users_sessions": events_table, "dim_user": versions_table}
+    transfer.import_catalog_tables(spark, sources, Release(spark, output))
+
+
+def release(spark: SparkSession, lake: str, dimension: str, output: str) -> None:
+    """Publish the rates and the dimension together; of two writers that race, one is refused."""
+    versions = user_loads.stored_versions(SnapshotTable(spark, dimension))
+    Release(spark, output).publish({"rate_lake": RateLake(spark, lake).read(), "dim_user": versions})
+
+
+def erase_departed(spark: SparkSession, output: str, cutoff: datetime, data: str | None = None) -> None:
+    """Erase the users whose history ended before a cut-off from the tables stored under a folder."""
+    stored = (_open_stored(spark, f"{output}/{name}", data, name) for name in erasure.UserTables._fields)
+    record = SnapshotTable(spark, f"{output}/erasures/{read_clock(cutoff):%Y%m%dT%H%M%S}")
+    erasure.erase_departed(erasure.UserTables(*stored), cutoff, record)
+
+
 def nightly(spark: SparkSession, data: str, output: str, now: datetime, load_time: datetime, day: date) -> None:
     """Run the hours report, the dimension load and a day's rate load; repeat the call to resume."""
     run_nightly(spark, NightlySettings(data, output, now, load_time, day)).show(truncate=False)
@@ -213,6 +271,7 @@ def stream(
     inbox: str,
     output: str,
     data: str | None = None,
+    lake: str | None = None,
     now: datetime | None = None,
     interval: str | None = None,
     max_files: int | None = None,
@@ -221,22 +280,39 @@ def stream(
     kind, arguments = STREAMS[job], []
     if kind is DailyHours:
         arguments = [now]
-    elif kind in (DimensionLoad, DailyRevenue):
-        require_settings(data=data)
-        arguments = [read_table(spark, data, "dim_user" if kind is DimensionLoad else "rate_lake")]
+    elif kind is DimensionLoad:
+        arguments = [_input(spark, data, "dim_user")]
+    elif kind is DailyRevenue:
+        arguments = [RateLake(spark, lake) if lake else _input(spark, data, "rate_lake")]
     runner.start(kind(spark, output, *arguments), inbox, interval, max_files).awaitTermination()
 
 
 def superseded(spark: SparkSession, output: str) -> None:
     """List the folders that a stored result no longer uses, for a retention job to remove."""
-    for folder in CommittedTable(spark, output).superseded_folders():
+    for folder in CommittedTable(spark, output).superseded_folders() + replaced_folders(spark, output):
         print(folder)
 
 
-def _open_dimension(spark: SparkSession, data: str, folder: str) -> SnapshotTable:
-    """The dimension in ``folder``, which starts from the data folder's ``dim_user`` if it is new."""
+def _input(spark: SparkSession, data: str | None, name: str, table: str | None = None) -> DataFrame:
+    """An input table: the catalog's ``table`` if one is named, or else that of the data folder."""
+    if table:
+        return read_catalog_table(spark, table, name)
+    require_settings(data=data)
+    return read_table(spark, data, name)
+
+
+def _open_stored(
+    spark: SparkSession, folder: str, data: str | None, name: str, table: str | None = None
+) -> SnapshotTable:
+    """The table in ``folder``, which starts from the :func:`_input` of that name if it is new."""
     stored = SnapshotTable(spark, folder)
-    return stored if stored.version else SnapshotTable(spark, folder, read_table(spark, data, "dim_user"))
+    return stored if stored.version else SnapshotTable(spark, folder, _input(spark, data, name, table))
+
+
+def _bases(spark: SparkSession, data: str | None, codes: list[str] | None, start_date: date) -> DataFrame:
+    if not codes:
+        return _input(spark, data, "rate_bases")
+    return spark.createDataFrame([(code, start_date) for code in set(codes)], SCHEMAS["rate_bases"])
 
 
 def _point_table_at(dimension: SnapshotTable, table: str | None) -> None:
@@ -255,6 +331,7 @@ COMMANDS = [
     hours_refresh,
     log_load,
     facts_load,
+    facts_rekey,
     dimension_init,
     dimension_load,
     dimension_replay,
@@ -268,6 +345,11 @@ COMMANDS = [
     rates_rerun,
     rates_compact,
     rates_import,
+    payments_convert,
+    ledger_run,
+    catalog_import,
+    release,
+    erase_departed,
     nightly,
     stream,
     superseded,

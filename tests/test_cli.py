@@ -1,21 +1,24 @@
 """The command line, from options to stored results."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from daybook import commands
 from daybook.cli import main
+from daybook.functions.clock import read_clock
+from daybook.operators.scd import BEGINNING, OPEN_END
 from daybook.plans.rates.sql import RATES_BACKFILL_LOAD, RATES_PENDING_REQUESTS
 from daybook.plans.sessions.sql import DAILY_SESSION_HOURS_WHOLE_SECONDS
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.rate_service import Answer
-from daybook.sources.stored import SnapshotTable
-from daybook.sources.tables import read_table
+from daybook.sources.stored import Release, SnapshotTable
+from daybook.sources.tables import SCHEMAS, read_table
 from daybook.streaming.payments import DailyRevenue
 from daybook.streaming.sql import STREAM_DAILY_USD_REVENUE
-from tests.build import rows_of
+from tests.build import at, frame, rows_of
 from tests.compare import assert_matches_sql
 from tests.odd_tables import write_tables
 
@@ -92,6 +95,68 @@ def test_fetching_asks_only_for_what_the_lake_lacks(spark, tmp_path, folder, mon
     assert spark.read.parquet(f"{folder}/landing").count() == 6
 
 
+def test_from_the_service_to_converted_payments_without_naming_a_day(spark, tmp_path, folder, monkeypatch):
+    def service(request, attempt, timeout_seconds):
+        """A made-up service with the same rates every day."""
+        return Answer(200, '{"rates":{"A":2,"B":8}}')
+
+    monkeypatch.setattr(commands, "HttpFetcher", lambda service_url: service)
+    now = read_clock()
+    write_tables(tmp_path, {"payments": [(1, 7, now, Decimal(10), "A", "B")]})
+    source = f"--lake {folder}/lake --service-url https://rates.invalid --start-date {now.date() - timedelta(1)}"
+    assert run(f"rates-fetch {source} --bases USD") == 0
+    assert (now.date(),) in rows_of(RateLake(spark, f"{folder}/lake").read(), "logical_date")
+    assert run(f"payments-convert --data {folder} --lake {folder}/lake --output {folder}/routed") == 0
+    assert run(f"ledger-run --data {folder} {source} --base USD --output {folder}/ledger") == 0
+    for output in ("routed", "ledger"):
+        assert rows_of(SnapshotTable(spark, f"{folder}/{output}").read(), "ledger_amount") == [(40,)]
+
+
+def test_stored_facts_follow_a_compaction(spark, tmp_path, folder):
+    seam, times = at("2025-10-02"), [at(f"2025-10-0{day} {hour}:00") for day in (1, 2) for hour in (10, 11)]
+    tables = {
+        "dim_user": [("old", "k", "a", "X", "p", BEGINNING, seam), ("new", "k", "a", "X", "p", seam, OPEN_END)],
+        "user_accounts": [(7, "k", None)],
+        "users_sessions": [(n, 7, ["open", "close"][n % 2], time) for n, time in enumerate(times)],
+    }
+    write_tables(tmp_path, tables)
+    assert run(f"facts-load --data {folder} --output {folder}/facts") == 0
+    first_day = set(tmp_path.glob("facts/session_date=2025-10-01/*.parquet"))
+    assert run(f"dimension-load --data {folder} --dimension {folder}/users") == 0
+    assert run(f"dimension-compact --dimension {folder}/users --key-map {folder}/keys") == 0
+    assert run(f"facts-rekey --output {folder}/facts --key-map {folder}/keys") == 0
+    assert rows_of(spark.read.parquet(f"{folder}/facts"), "open_id", "user_sk") == [(0, "old"), (2, "old")]
+    assert set(tmp_path.glob("facts/session_date=2025-10-01/*.parquet")) == first_day
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_zoned_catalog_tables_are_read_as_utc(spark, folder, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
+    prefix = f"default.{zone.replace('/', '_')}"
+    # Berlin's clocks go back between the open and the close.
+    events = [(1, 7, "open", at("2025-10-26 00:30Z")), (2, 7, "close", at("2025-10-26 01:30Z"))]
+    frame(spark, "id int, id_user int, action string, date_action timestamp", events).write.saveAsTable(f"{prefix}_log")
+    version = ("sk", "k", "a", "X", "p", at("1000-01-01 00:00Z"), at("9999-12-31 23:59:59Z"))
+    frame(spark, SCHEMAS["dim_user"].replace("_ntz", ""), [version]).write.saveAsTable(f"{prefix}_users")
+    frame(spark, "stg_user", [("k", "b", "X", "p")]).write.saveAsTable(f"{prefix}_staging")
+
+    commands.hours_report(spark, f"{folder}/hours", events_table=f"{prefix}_log", now=at("2025-10-30"))
+    assert rows_of(SnapshotTable(spark, f"{folder}/hours").read()) == [(7, date(2025, 10, 26), 1.0)]
+    sources = {"versions_table": f"{prefix}_users", "staging_table": f"{prefix}_staging"}
+    commands.dimension_load(spark, f"{folder}/users", **sources)
+    renamed = SnapshotTable(spark, f"{folder}/users").read()
+    assert rows_of(renamed) == [("sk", "k", "b", "X", "p", BEGINNING, OPEN_END, True)]
+    for _ in range(2):
+        commands.catalog_import(spark, f"{prefix}_log", f"{prefix}_users", f"{folder}/copies")
+    copies = Release(spark, f"{folder}/copies").read()
+    assert rows_of(copies["users_sessions"], "date_action") == [(at("2025-10-26 00:30"),), (at("2025-10-26 01:30"),)]
+
+
+def test_a_namespace_can_stand_for_the_data_folder(spark):
+    frame(spark, "currencies", [("USD", "dollar")]).write.saveAsTable("default.currencies")
+    assert rows_of(read_table(spark, "catalog:default", "currencies")) == [("USD", "dollar")]
+
+
 def test_stream(spark, small_data, tmp_path_factory, folder):
     inbox = tmp_path_factory.mktemp("inbox")
     shutil.copyfile(f"{small_data}/payments.parquet", inbox / "first.parquet")
