@@ -260,9 +260,18 @@ def erase_departed(spark: SparkSession, output: str, cutoff: datetime, data: str
     erasure.erase_departed(erasure.UserTables(*stored), cutoff, record)
 
 
-def nightly(spark: SparkSession, data: str, output: str, now: datetime, load_time: datetime, day: date) -> None:
-    """Run the hours report, the dimension load and a day's rate load; repeat the call to resume."""
-    run_nightly(spark, NightlySettings(data, output, now, load_time, day)).show(truncate=False)
+def nightly(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    now: datetime,
+    load_time: datetime,
+    day: date,
+    service_url: str | None = None,
+) -> None:
+    """Run the hours report, the dimension load and a day's rate load or fetch; repeat the call to resume."""
+    fetcher = HttpFetcher(service_url) if service_url else None
+    run_nightly(spark, NightlySettings(data, output, now, load_time, day), fetcher).show(truncate=False)
 
 
 def stream(

@@ -4,16 +4,19 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.errors import SettingsError, require_settings
-from daybook.plans.rates.loads import load_day
+from daybook.plans.rates.loads import fetch_and_load, load_day
+from daybook.plans.rates.requests import due_requests
 from daybook.plans.sessions.hours import daily_hours
 from daybook.plans.users.loads import load_batch
 from daybook.session import run_concurrently
 from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
+from daybook.sources.rate_service import Fetcher
 from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_table, read_tables
 
@@ -53,9 +56,12 @@ def _load_dimension(spark: SparkSession, settings: NightlySettings) -> DataFrame
     return load_batch(SnapshotTable(spark, f"{settings.output}/dim_user", versions), staging, settings.load_time)
 
 
-def _load_rates(spark: SparkSession, settings: NightlySettings) -> DataFrame:
-    lake = RateLake(spark, f"{settings.output}/rates")
-    load_day(settings.rate_day, *read_tables(spark, settings.data_dir, "rate_bases", "rate_responses"), lake)
+def _load_rates(spark: SparkSession, settings: NightlySettings, fetcher: Fetcher | None = None) -> DataFrame:
+    lake, bases = RateLake(spark, f"{settings.output}/rates"), read_table(spark, settings.data_dir, "rate_bases")
+    if fetcher:
+        fetch_and_load(due_requests(bases, settings.rate_day, settings.rate_day), fetcher, lake.landing, lake)
+    else:
+        load_day(settings.rate_day, bases, read_table(spark, settings.data_dir, "rate_responses"), lake)
     return lake.read(settings.rate_day)
 
 
@@ -67,14 +73,16 @@ JOBS = {
 }
 
 
-def run_nightly(spark: SparkSession, settings: NightlySettings) -> DataFrame:
+def run_nightly(spark: SparkSession, settings: NightlySettings, fetcher: Fetcher | None = None) -> DataFrame:
     """Run the jobs that the run log does not show as finished, and return the log as ``(job, n_rows)``.
 
-    The jobs are independent and run side by side. Failures are raised together once all have ended.
+    The jobs are independent and run side by side. Failures are raised together once all have ended. Rates
+    come from ``fetcher`` if one is given, and otherwise from the recorded answers.
     """
+    jobs = JOBS | {"rates_daily_load": partial(_load_rates, fetcher=fetcher)}
 
     def run(name: str) -> None:
-        n_rows = JOBS[name](spark, settings).count()
+        n_rows = jobs[name](spark, settings).count()
         files.create_text(spark, f"{settings.run_log}/{name}.json", json.dumps({"job": name, "n_rows": n_rows}))
         logger.info("%s stored %d rows", name, n_rows)
 

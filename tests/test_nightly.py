@@ -13,9 +13,11 @@ from daybook.plans.warehouse.nightly import NightlySettings, run_nightly
 from daybook.plans.warehouse.sql import NIGHTLY_WAREHOUSE_RUN
 from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
+from daybook.sources.rate_service import Answer
 from daybook.sources.stored import SnapshotTable
-from tests.build import stop_at
+from tests.build import rows_of, stop_at
 from tests.compare import assert_matches_sql
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture
@@ -40,3 +42,13 @@ def test_a_restart_runs_only_the_job_that_failed(spark, settings, folder, monkey
     report, lake = SnapshotTable(spark, f"{folder}/daily_session_hours"), RateLake(spark, f"{folder}/rates")
     assert_matches_sql(report.read(), DAILY_SESSION_HOURS, settings.data_dir)
     assert_matches_sql(lake.read(), RATES_DAILY_LOAD, settings.data_dir)
+
+
+def test_rates_can_come_from_the_service(spark, settings, tmp_path):
+    def service(request, attempt, timeout_seconds):
+        """A made-up service with one rate."""
+        return Answer(200, '{"rates":{"A":2}}')
+
+    data_dir = write_tables(tmp_path, {"rate_bases": [("USD", RATE_DAY)]})
+    run_nightly(spark, replace(settings, data_dir=data_dir), service)
+    assert rows_of(RateLake(spark, f"{settings.output}/rates").read()) == [("USD", RATE_DAY, "A", 2, RATE_DAY)]
