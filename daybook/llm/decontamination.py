@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybook.errors import SettingsError
 from daybook.llm import bloom
-from daybook.llm.documents import ROW_KEY, join_findings, map_texts, text_hash
+from daybook.llm.documents import ROW_KEY, drop_rows, join_findings, map_texts, text_hash
 from daybook.llm.words import Words, grouped, window_hashes
 from daybook.operators.joins import lookup
 from daybook.sources.scratch import materialize
@@ -83,7 +83,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, max_substitutions: int
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_substitutions: int = MAX_SUBSTITUTIONS) -> DataFrame:
     """The rows of ``docs`` that :func:`contamination` finds clean; all of them if the benchmark is empty."""
     contaminated = materialize(_contaminated(docs, benchmark, max_substitutions).select(*ROW_KEY), "contaminated")
-    return join_findings(docs, contaminated, "left_anti").select("doc.*")
+    return drop_rows(docs, contaminated)
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, max_substitutions: int) -> DataFrame:

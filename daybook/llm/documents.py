@@ -22,6 +22,9 @@ BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 # Findings are matched to rows by these, so that rows which share an id but not a text are kept apart.
 ROW_KEY = ("doc_id", "text_hash")
 
+# The bitmap that :func:`drop_rows` broadcasts has at most this many rows of 64 bits.
+_BITMAP_CELLS = 1 << 20
+
 
 def text_hash(text: str = "text") -> Column:
     """The second part of :data:`ROW_KEY`."""
@@ -81,5 +84,23 @@ def filter_texts(docs: DataFrame, accept: Callable[[pa.StringArray], np.ndarray]
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join on :data:`ROW_KEY`. Each document is wrapped in a struct ``doc``, so that no names can clash."""
-    wrapped = docs.select("doc_id", text_hash(), F.struct("*").alias("doc"))
-    return join_null_safe(wrapped, findings, ROW_KEY, how)
+    return join_null_safe(_wrapped(docs), findings, ROW_KEY, how)
+
+
+def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs`` without the few rows whose :data:`ROW_KEY` is in the stored table ``unwanted``.
+
+    A bitmap of hashed keys clears most rows where they lie. Only the others are shuffled for the exact join.
+    """
+    draw = F.xxhash64(F.col("doc_id").cast("string"), "text_hash")
+    cell = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(draw, F.lit(64)).cast("int"))
+    bitmap = unwanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    marked = _wrapped(docs).withColumn("cell", cell).join(F.broadcast(bitmap), "cell", "left")
+    is_suspect = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    cleared = join_null_safe(marked.where(is_suspect), unwanted, ROW_KEY, "left_anti")
+    return marked.where(~is_suspect).unionByName(cleared).select("doc.*")
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_hash(), F.struct("*").alias("doc"))

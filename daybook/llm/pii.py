@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.documents import ROW_KEY, join_findings, text_hash
+from daybook.llm.documents import ROW_KEY, text_hash
 from daybook.llm.label_model import LabelModel
 from daybook.llm.logistic import fit_logistic, logit
 from daybook.llm.pii_kinds import IMPERSONAL_CUES, KINDS, Kind
@@ -54,47 +54,37 @@ def find_pii(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     ``min_probability`` and overlap no certain span. Null and empty texts have no spans.
     """
     candidates = materialize(find_candidates(docs), "pii-candidates")
-    classifier = fit_classifier(candidates)
-    names, needs_check = F.lit([kind.name for kind in KINDS]), F.lit([kind.certain for kind in KINDS])
-
-    def accepted(span: Column) -> Column:
-        return span["certain"] | (~needs_check[span["kind"]] & (span["probability"] >= min_probability))
-
-    def reported(span: Column) -> Column:
-        return span.withField("kind", names[span["kind"]]).dropFields("votes", "shape", "value_hash")
+    spans = _spans(F.col("candidates"), fit_classifier(candidates), min_probability)
+    return candidates.select(*ROW_KEY, spans.alias("spans"))
 
-    scored = F.transform("candidates", lambda span: span.withField("probability", classifier.probability(span)))
-    spans = F.sort_array(_without_clashes(F.filter(scored, accepted)))
-    return candidates.select(*ROW_KEY, F.transform(spans, reported).alias("spans"))
 
-
-def redact(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def redact(docs: DataFrame, min_probability: float = 0.5, classifier: SpanClassifier | None = None) -> DataFrame:
     """``docs`` with each span of :func:`find_pii` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans go together under the first one's kind. Texts without spans stay as they are, nulls
     too. A column ``n_chars``, if there is one, is brought up to date where the text changes.
+
+    Texts are never shuffled or copied. They are read twice, or once if a fitted ``classifier`` is given.
     """
-    found = find_pii(docs, min_probability).where(F.size("spans") > 0).distinct()
-    rows = join_findings(docs, materialize(found, "pii-spans"), "left")
+    classifier = classifier or fit_classifier(find_candidates(docs))
+    doc, text = F.col("doc"), F.col("doc.text").cast("string")
 
-    def rewritten(text: Column) -> Column:
-        doc = F.col("doc").withField("text", text)
+    def rewritten(masked: Column) -> Column:
+        changed = doc.withField("text", masked)
         if "n_chars" not in docs.columns:
-            return doc
-        return doc.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+            return changed
+        return changed.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
+
+    def redacted(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _let(_masked(text, spans), rewritten)).otherwise(doc)
 
-    changed = _let(_masked(F.col("doc.text"), F.col("spans")), rewritten)
-    return rows.select(F.inline(F.array(F.when(F.isnull("spans"), F.col("doc")).otherwise(changed))))
+    rows = F.transform(F.array(_spans(_candidates(text), classifier, min_probability)), redacted)
+    return docs.select(F.struct("*").alias("doc")).select(F.inline(rows))
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Each row's ``candidates``: where they are, how the labelers vote on them, and their shape."""
-    hints = sorted({kind.hint for kind in KINDS})
-    text = F.col("text").cast("string")
-    hinted = docs.select("doc_id", text_hash(), text, F.array(*map(text.rlike, hints)).alias("hints"))
-    matches = [F.when(F.col("hints")[hints.index(kind.hint)], _matches(text, kind)) for kind in KINDS]
-    candidates = F.transform(F.flatten(F.array_compact(F.array(*matches))), _labelled)
-    return hinted.select(*ROW_KEY, candidates.alias("candidates"))
+    return docs.select("doc_id", text_hash(), _candidates(F.col("text").cast("string")).alias("candidates"))
 
 
 def fit_classifier(candidates: DataFrame) -> SpanClassifier:
@@ -115,6 +105,29 @@ def fit_classifier(candidates: DataFrame) -> SpanClassifier:
     return SpanClassifier(labelers, fit_logistic(features, labelers.posterior(votes), counts, prior))
 
 
+def _candidates(text: Column) -> Column:
+    hints = sorted({kind.hint for kind in KINDS})
+
+    def matches(hinted: Column) -> Column:
+        per_kind = (F.when(hinted[hints.index(kind.hint)], _matches(text, kind)) for kind in KINDS)
+        return F.flatten(F.array_compact(F.array(*per_kind)))
+
+    return F.transform(_let(F.array(*map(text.rlike, hints)), matches), _labelled)
+
+
+def _spans(candidates: Column, classifier: SpanClassifier, min_probability: float) -> Column:
+    names, needs_check = F.lit([kind.name for kind in KINDS]), F.lit([kind.certain for kind in KINDS])
+
+    def accepted(span: Column) -> Column:
+        return span["certain"] | (~needs_check[span["kind"]] & (span["probability"] >= min_probability))
+
+    def reported(span: Column) -> Column:
+        return span.withField("kind", names[span["kind"]]).dropFields("votes", "shape", "value_hash")
+
+    scored = F.transform(candidates, lambda span: span.withField("probability", classifier.probability(span)))
+    return F.transform(F.sort_array(_without_clashes(F.filter(scored, accepted))), reported)
+
+
 def _matches(text: Column, kind: Kind) -> Column:
     """The matches of one kind. Their places follow from the lengths of the matches and of the gaps between."""
 

@@ -7,7 +7,7 @@ import pytest
 import regex
 from numpy.lib.stride_tricks import sliding_window_view
 
-from daybook.llm import decontamination
+from daybook.llm import decontamination, documents
 from daybook.llm.decontamination import MASKS, WINDOW
 from tests.build import frame, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, Writer, numbered, words_of
@@ -79,3 +79,10 @@ def test_rows_that_share_an_id_are_judged_apart(spark):
 def test_an_empty_benchmark_removes_nothing(spark):
     docs = numbered(spark, ODD_TEXTS)
     assert rows_of(decontamination.decontaminate(docs, frame(spark, BENCHMARK, []))) == rows_of(docs)
+
+
+def test_a_full_bitmap_drops_no_other_row(spark, monkeypatch):
+    monkeypatch.setattr(documents, "_BITMAP_CELLS", 1)
+    docs = frame(spark, DOCS, [(doc_id, text) for doc_id in [None, *range(60)] for text in ("leak", "clean", None)])
+    unwanted = docs.where("text = 'leak'").select("doc_id", documents.text_hash())
+    assert rows_of(documents.drop_rows(docs, unwanted)) == rows_of(docs.where("text is distinct from 'leak'"))
