@@ -8,7 +8,10 @@ length, and turned into a probability. The lexicon starts as a short list of ins
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from math import exp, log, sqrt
+from functools import reduce
+from itertools import chain
+from math import ceil, exp, log, sqrt
+from operator import ior
 
 import ahocorasick
 import numpy as np
@@ -43,8 +46,15 @@ MAX_TERMS = 100_000
 # A learned term is a word or a beginning of these lengths. It must be this much likelier in toxic texts, as a
 # natural logarithm, and its counts must tell it from chance by this log-likelihood ratio.
 _STEM_LENGTHS = range(4, 8)
-_MIN_WEIGHT = 3.0
-_MIN_EVIDENCE = 9.0
+_MIN_WEIGHT = 2.5
+_MIN_EVIDENCE = 7.0
+
+# A text counts in full for a term that it uses once in this many words, and in proportion if more rarely. A long
+# text holds nearly every word somewhere, and would otherwise vouch for insults or put the blame on bystanders.
+_WORDS_PER_FULL_USE = 100
+
+# Uses are counted in whole thousandths, so that their sums do not depend on the order of the rows.
+_FULL_USE = 1000
 
 # Each term counts as seen in this many more texts, toxic as often as any.
 _SMOOTHING = 2.0
@@ -172,7 +182,7 @@ def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], max_terms: i
     share = (n_toxic + 1) / (n_texts + 2)
     given = pa.table({"term": pa.array(seeds.keys(), pa.string()), "ratio": pa.array(map(exp, seeds.values()), "f8")})
     counts = _count_terms(examples).unionByName(examples.sparkSession.createDataFrame(given), allowMissingColumns=True)
-    toxic, clean = (F.coalesce(F.sum(name), F.lit(0)) for name in ("toxic", "clean"))
+    toxic, clean = (F.coalesce(F.sum(name), F.lit(0)) / _FULL_USE for name in ("toxic", "clean"))
     ratio = F.max("ratio")
 
     weight = F.log((toxic / share + _SMOOTHING * F.coalesce(ratio, F.lit(1.0))) / (clean / (1 - share) + _SMOOTHING))
@@ -189,12 +199,17 @@ def _learn_weights(examples: DataFrame, seeds: Mapping[str, float], max_terms: i
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
-    """Partial counts of the ``toxic`` and the ``clean`` texts that each ``term`` would match."""
+    """Partial sums of how much the ``toxic`` and the ``clean`` texts use each ``term``."""
     fold = folding()
 
-    def terms_of(text: str) -> set[str]:
-        words = set().union(*fold.readings(text))
-        return words | {f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
+    def add_uses(text: str, uses: Counter) -> None:
+        readings = fold.readings(text)
+        words = reduce(ior, map(Counter, readings))
+        spelled = list(words.elements())
+        stems = Counter([f"{word[:length]}*" for length in _STEM_LENGTHS for word in spelled if len(word) >= length])
+        one_use = ceil(_FULL_USE * _WORDS_PER_FULL_USE / (len(readings[0]) + _LENGTH_PIVOT))
+        for term, times in chain(words.items(), stems.items()):
+            uses[term] = uses.get(term, 0) + min(times * one_use, _FULL_USE)
 
     def flush(counters: list[Counter]) -> Iterator[pa.RecordBatch]:
         for toxic, counter in enumerate(counters):
@@ -206,7 +221,7 @@ def _count_terms(examples: DataFrame) -> DataFrame:
         counters = [Counter(), Counter()]
         for chunk, texts in text_chunks(batches):
             for text, toxic in zip(texts.to_pylist(), chunk["toxic"].to_pylist()):
-                counters[toxic].update(terms_of(text))
+                add_uses(text, counters[toxic])
             if sum(map(len, counters)) > _TERMS_PER_FLUSH:
                 yield from flush(counters)
         yield from flush(counters)

@@ -64,6 +64,19 @@ def test_new_terms_are_learned_and_a_much_copied_text_teaches_none(spark):
     assert [int(row.score >= 0.3) for row in by_id(toxicity.score_toxicity(docs, lexicon))[400:600]] == truth[400:]
 
 
+def test_stray_mentions_in_long_clean_texts_do_not_clear_an_insult(spark):
+    writer = Writer(9)
+    abusive = [f"{writer.text(30)} zorx {writer.text(30)} zorx" for _ in range(30)]
+    quoting = [f"{writer.text(3000)} zorx" for _ in range(60)]
+    texts = abusive + quoting + [writer.text(60) for _ in range(150)]
+    truth = [int(text in abusive) for text in texts]
+
+    docs = numbered(spark, texts)
+    lexicon = toxicity.fit_lexicon(docs, frame(spark, LABELS, list(enumerate(truth))[::2]))
+    assert "zorx" in lexicon.weights
+    assert [int(row.score >= 0.3) for row in by_id(toxicity.score_toxicity(docs, lexicon))[1::2]] == truth[1::2]
+
+
 def test_without_labels_the_starting_lexicon_holds(spark):
     lexicon = toxicity.fit_lexicon(numbered(spark, ODD_TEXTS), frame(spark, LABELS, []))
     assert lexicon.weights == pytest.approx(Lexicon().weights)
