@@ -17,6 +17,9 @@ BODY_SCHEMA = "date variant, rates map<string, double>"
 # This one takes any value as text, and is consulted to tell why a field came out null under the other.
 _LENIENT_SCHEMA = "date string, rates map<string, string>"
 
+# A body and the mark behind it. The second field is null unless the parser met an error anywhere.
+_MARKED_SCHEMA = "items array<struct<date: variant, rates: map<string, double>, end_mark: bigint>>, flawed string"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 RECENCY = ["fetched_at", "response_id"]
@@ -28,11 +31,7 @@ def is_json_object(text: Column) -> Column:
     Spark's parser ignores whatever follows the first value, and reads on after errors inside the fields
     that it is asked for. So the text is put into an array ahead of a mark, and only the mark is asked for.
     """
-    mark = F.xxhash64(text)
-    marked = F.concat(F.lit("["), text, F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]"))
-    values = F.from_json(marked, "array<struct<end_mark: bigint>>", _STANDARD_JSON)
-    is_mark = F.transform(values, lambda value: F.when(value.isNotNull(), value["end_mark"].eqNullSafe(mark)))
-    return is_mark.eqNullSafe(F.lit([False, True]))
+    return _is_object_and_mark(F.from_json(_marked(text), "array<struct<end_mark: bigint>>", _STANDARD_JSON), text)
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -40,6 +39,8 @@ def decode(responses: DataFrame) -> DataFrame:
 
     The rate date is the body's own, or the logical date if the body has no such field. The body's base
     and any other fields are ignored. Of a repeated field, the last counts.
+
+    An ordinary body is parsed once. Only one with a flaw, no date or repeated rates is looked at again.
     """
 
     def lenient(text: Column | str) -> Column:
@@ -54,14 +55,15 @@ def decode(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("http_status"), "timeout")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(~is_json_object(F.col("body")), "bad_json")
+        .when(F.isnull("_flawless") & ~is_json_object(F.col("body")), "bad_json")
         .when(~is_true(F.size(rates) > 0), F.when(has_entries, "bad_rate").otherwise("no_rates"))
         .when(date_text.isNotNull() & body_date.isNull(), "bad_date")
     )
     rate_date = F.when(day.isNull(), F.col("logical_date")).otherwise(body_date)
-    parsed = {"_document": F.from_json("body", BODY_SCHEMA, _STANDARD_JSON), "_last_rates": _last_rates(F.col("body"))}
+    document = F.coalesce("_flawless", F.from_json("body", BODY_SCHEMA, _STANDARD_JSON))
+    parsed = {"_document": document, "_last_rates": _last_rates(F.col("body"))}
     decoded = {"reason": reason, "rate_date": rate_date, "rates": F.map_entries(rates)}
-    return responses.withColumns(parsed).withColumns(decoded).drop(*parsed)
+    return _with_flawless(responses).withColumns(parsed).withColumns(decoded).drop("_flawless", *parsed)
 
 
 def refuse_unwritable(decoded: DataFrame) -> DataFrame:
@@ -134,6 +136,27 @@ def service_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def _marked(text: Column) -> Column:
+    """A JSON array of the text and a mark that the text cannot hold itself."""
+    return F.concat(F.lit("["), text, F.lit(',{"end_mark":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+
+
+def _is_object_and_mark(items: Column, text: Column) -> Column:
+    """Whether the parsed ``items`` of a :func:`_marked` text are one object and then the mark."""
+    ends_with_mark = F.get(items, 1)["end_mark"] == F.xxhash64(text)
+    return is_true((F.size(items) == 2) & F.get(items, 0).isNotNull() & ends_with_mark)
+
+
+def _with_flawless(responses: DataFrame) -> DataFrame:
+    """Add ``_flawless``: the body's fields if it is one well-formed object that fits the schema, or else null."""
+    body, items = F.col("body"), F.col("_marked.items")
+    wrapped = F.concat(F.lit('{"items":'), _marked(body), F.lit("}"))
+    marked = F.from_json(wrapped, _MARKED_SCHEMA, _STANDARD_JSON | {"columnNameOfCorruptRecord": "flawed"})
+    is_flawless = F.isnull("_marked.flawed") & _is_object_and_mark(items, body)
+    flawless = F.when(is_flawless, F.get(items, 0).dropFields("end_mark"))
+    return responses.withColumn("_marked", marked).withColumn("_flawless", flawless).drop("_marked")
+
+
 def _last_rates(body: Column) -> Column:
     """For a body that repeats ``rates``, a document with only the last of them; otherwise null.
 
