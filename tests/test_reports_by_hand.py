@@ -179,3 +179,103 @@ def test_key_audits_tell_copies_from_conflicts_and_let_null_references_pass(spar
         ("stg_user", None, "copy", 2, 1),
     ]
     assert rows_of(keys.dangling_keys(tables)) == [("user_accounts", "user_bk", "dim_user", "K", 2)]
+
+
+def test_cohorts_start_on_mondays_and_list_weeks_in_which_nobody_returns(spark):
+    opens = ["1 open 05 23:59", "1 open 06 00:00", "1 open 07 09:00", "2 open 01 09:00", "3 open 20 00:00"]
+    cohorts = activity.retention_cohorts(log_of(spark, *opens, "2 close 14 09:00", "4 close 28 09:00"))
+    first = date(2025, 9, 29)
+    assert rows_of(cohorts) == [
+        (first, 0, 2, 2, 1.0),
+        (first, 1, 2, 1, 0.5),
+        (first, 2, 2, 0, 0.0),
+        (first, 3, 2, 0, 0.0),
+        (day(20), 0, 1, 1, 1.0),
+    ]
+
+
+def test_top_users_break_ties_by_id_and_share_the_day_with_those_not_listed(spark):
+    spans = [("01 08:00", "01 09:00"), ("01 23:00", "02 01:00"), ("01 10:00", "01 11:00"), ("02 12:00", "02 12:00")]
+    assert rows_of(activity.top_users(sessions_of(spark, *spans), places=2)) == [
+        (day(1), 1, 1, 2.0, 0.5),
+        (day(1), 2, 0, 1.0, 0.25),
+        (day(2), 1, 3, 0.0, None),
+    ]
+
+
+def test_an_unusual_day_exceeds_three_times_the_mean_of_three_days_within_ten(spark):
+    hours_by_day = {
+        1: {1: 2, 5: 0, 10: 1, 11: 4},
+        2: {1: 1, 5: 1, 10: 1, 11: 3},
+        3: {1: 1, 5: 1, 10: 1, 12: 9},
+    }
+    events = [
+        f"{user} {action} {number:02} {hour:02}:00"
+        for user, days in hours_by_day.items()
+        for number, hours in days.items()
+        for action, hour in (("open", 0), ("close", hours))
+    ]
+    assert rows_of(activity.unusual_days(log_of(spark, *events))) == [(1, day(11), 4.0, 1.0, 3)]
+
+
+def test_the_weekly_pattern_wraps_from_sunday_to_monday_and_folds_long_sessions(spark):
+    spans = [("05 23:30", "06 01:00"), ("06 01:00", "06 01:00"), ("07 10:45", "14 11:30")]
+    slots = {row[:2]: row[2:] for row in rows_of(capacity.weekly_pattern(sessions_of(spark, *spans)))}
+    whole_week = {(weekday, hour): (1.0, 0, 1) for weekday in range(1, 8) for hour in range(24)}
+    assert slots == whole_week | {
+        (7, 23): (1.5, 1, 2),
+        (1, 0): (2.0, 0, 2),
+        (1, 1): (1.0, 1, 1),
+        (2, 10): (1.25, 1, 1),
+        (2, 11): (1.5, 0, 1),
+    }
+
+
+def test_a_trend_counts_calendar_days_and_needs_five_quotes_in_its_range(spark):
+    doubling = quotes("UP", 1.0, 2.0, None, 8.0, 16.0, 32.0, 1.0)
+    lake = frame(spark, "rate_lake", doubling + quotes("FLAT", *[3.0] * 5) + quotes("FEW", 1.0, 1.0, 0.0, 1.0, 1.0))
+    assert rows_of(series.trend_forecast(lake, day(1), day(6))) == [
+        ("USD", "FLAT", 5, pytest.approx(1.0), pytest.approx(3.0)),
+        ("USD", "UP", 5, pytest.approx(2.0), pytest.approx(64.0)),
+    ]
+
+
+def test_the_audit_tells_null_from_bad_rates_and_compares_with_the_last_stored_day(spark):
+    rates = {"A": 1.0, "B": None, "C": 0.0, "D": -1.0, "E": float("inf"), "F": float("nan")}
+    rows = [("USD", day(1), code, rate, day(1)) for code, rate in rates.items()]
+    rows += [("USD", day(9), "A", 1.0, day(6)), ("USD", day(9), "B", 1.0, day(7)), ("EUR", day(9), "A", 1.0, None)]
+    assert rows_of(checks.partition_audit(frame(spark, "rate_lake", rows))) == [
+        ("EUR", day(9), 1, 0, 0, None, None),
+        ("USD", day(1), 6, 1, 4, 0, None),
+        ("USD", day(9), 2, 0, 0, 2, -4),
+    ]
+
+
+def test_revisions_compare_stored_days_with_their_latest_good_answer(spark):
+    stored = {"SAME": 1.0, "NULL": None, "FILLED": None, "GONE": None, "MOVED": 2.0}
+    lake = [("USD", day(number), code, rate, day(1)) for number in (1, 2) for code, rate in stored.items()]
+    answers = [
+        (1, 200, '{"rates": {"EARLY": 1}}'),
+        (1, 200, '{"rates": {"SAME": 7, "SAME": 1, "NULL": null, "FILLED": 5, "MOVED": 3, "NEW": null}}'),
+        (1, 200, '{"rates": {"CUT": 1}'),
+        (2, 500, '{"rates": {"FAILED": 1}}'),
+        (3, 200, '{"rates": {"UNSTORED": 1}}'),
+    ]
+    responses = [(n, "USD", day(number), 1, 1, time("04"), *answer) for n, (number, *answer) in enumerate(answers)]
+    assert rows_of(checks.revisions(frame(spark, "rate_lake", lake), frame(spark, "rate_responses", responses))) == [
+        ("USD", day(1), "FILLED", "changed", None, 5.0),
+        ("USD", day(1), "GONE", "removed", None, None),
+        ("USD", day(1), "MOVED", "changed", 2.0, 3.0),
+        ("USD", day(1), "NEW", "added", None, None),
+    ]
+
+
+def test_coverage_lists_unquoted_currencies_and_measures_gaps_against_usd_only(spark):
+    rows = quotes("A", 1.0, 1.0, None, 0.0, 1.0) + quotes("A", 1.0, base="EUR") + quotes("B", 1.0) + quotes("c", 1.0)
+    lake = frame(spark, "rate_lake", [*rows, ("USD", day(6), "A", 1.0, day(5))])
+    wanted = frame(spark, "currencies", [("A", "first"), ("B", "second"), ("C", None)])
+    assert rows_of(checks.coverage(wanted, lake)) == [
+        ("A", "first", 2, 4, 3, day(1), day(5), 3),
+        ("B", "second", 1, 1, 1, day(1), day(1), None),
+        ("C", None, 0, 0, 0, None, None, None),
+    ]
