@@ -4,13 +4,18 @@ import random
 import time
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Found by its whole name, as each dot in an attribute chain would cost a search of the class path."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -18,8 +23,9 @@ class Store:
     """The file system that serves ``path``, looked up once for many operations."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._file_system = locate(spark, path)[0]
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -29,7 +35,11 @@ class Store:
         """The names directly inside ``folder``, sorted and without hidden ones; none if it does not exist."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path(folder)))
+        entries = self._file_system.listStatus(self._path(folder))
+        # The paths leave the JVM as one text. Asking for each would take several round trips per entry.
+        paths = _java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(self._spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith("."))
 
     def make_folder(self, folder: str) -> None:

@@ -34,6 +34,14 @@ def test_narrow_ids_and_zoned_times_are_read_as_declared(spark, folder, configur
     assert rows_of(read_table(spark, folder, "users_sessions")) == [(1, 1, "open", datetime(2025, 7, 7, 10))]
 
 
+def test_listings_keep_odd_names_and_leave_out_hidden_ones(spark, tmp_path):
+    names = ["a, b", "base=%2F", "line\nbreak", "back\\slash", "what?#", " é😀 ", "_kept"]
+    for name in [*names, ".hidden"]:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, str(tmp_path)) == sorted(names)
+    assert files.list_names(spark, f"{tmp_path}/_kept") == files.list_names(spark, f"{tmp_path}/absent") == []
+
+
 def test_a_failed_write_leaves_the_old_snapshot(spark, folder, monkeypatch):
     table = SnapshotTable(spark, folder)
     table.publish(spark.range(2))
