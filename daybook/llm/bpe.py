@@ -40,6 +40,10 @@ class Tokenizer:
     ranks: Broadcast
     piece_chars: int = PIECE_CHARS
 
+    def __post_init__(self) -> None:
+        if self.piece_chars < 1:
+            raise SettingsError("piece_chars must be at least 1")
+
     @classmethod
     def from_file(cls, spark: SparkSession, rank_file: str, piece_chars: int = PIECE_CHARS) -> Self:
         """Read lines of a Base64 token and its rank from any store that Spark can read. Executors need no copy."""

@@ -93,8 +93,8 @@ def fit_ngram_model(
     max_frequent_words: int = MAX_FREQUENT_WORDS,
 ) -> NGramModel:
     """Learn from all n-grams of all ``docs``. Repeated rows each count, and an empty text is one end token."""
-    if order < 1:
-        raise SettingsError("order must be at least 1")
+    if order < 1 or bits_per_entry <= 0:
+        raise SettingsError("order must be at least 1, and bits_per_entry positive")
     counts = materialize(count_ngrams(docs, order), "ngram-counts").withColumn("level", _level(F.col("count")))
     distinct, total = np.zeros((2, order, _N_LEVELS), np.int64)
     for n, level, n_grams, n_tokens in counts.groupBy("n", "level").agg(F.count("*"), F.sum("count")).collect():

@@ -42,6 +42,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     is set if it is set in more than half of their XXH64 hashes, so a tie gives 0. A text with fewer words is
     one shingle, and one without words has the fingerprint 0.
     """
+    if shingle_words < 1:
+        raise SettingsError("shingle_words must be at least 1")
 
     def measure(texts: pa.StringArray) -> dict:
         lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()

@@ -33,7 +33,7 @@ _PARENT = {"site": "domain", "domain": "suffix", "suffix": "root"}
 
 
 class UrlRule(NamedTuple):
-    """Fits the URLs of ``host`` and its subdomains whose path starts with ``path``."""
+    """Fits the URLs of ``host`` and its subdomains whose path starts with ``path``. Case matters only in the path."""
 
     verdict: str
     host: str
@@ -43,7 +43,7 @@ class UrlRule(NamedTuple):
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
     """What follows the first ``://``, with A to Z of the host lower-cased. Both are empty if nothing does."""
     host, path = (F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
-    return F.translate(host, ascii_uppercase, ascii_lowercase), path
+    return _lowered(host), path
 
 
 def looks_like_spam(html: Column | str, max_symbol_share: float = 0.05) -> Column:
@@ -124,7 +124,7 @@ def _best_rule(rules: Sequence[UrlRule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     choices = [
         F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            dotted_host.endswith(_lowered(F.lit(f".{rule.host}"))) & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
@@ -132,6 +132,10 @@ def _best_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _lowered(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _site(host: str) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*+)?\z", "")
 
