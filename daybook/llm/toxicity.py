@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import chain
-from math import ceil, exp, log, sqrt
+from math import ceil, exp
 from operator import ior
 
 import ahocorasick
@@ -78,9 +78,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Each row's ``doc_id``, its ``n_matches``, their ``density`` and a ``score`` from 0 to 1.
 
     Terms match whole words, or their beginning if they end in ``*``. Of the terms that start at one word the
-    heaviest counts, and repeats of a term count logarithmically. The density is the sum of the weights over
-    the square root of the length, in the reading where that is greatest. A text without matches, null and
-    empty ones included, has density 0 and the lowest score.
+    heaviest counts, and every repeat counts in full. The density is the weight per hundred words, in the reading
+    where that is greatest, so a text does not score lower for going on in the same vein. A text without
+    matches, null and empty ones included, has density 0 and the lowest score.
     """
     score = 1 / (1 + F.exp(-lexicon.intercept - lexicon.slope * F.log1p("density")))
     return _match(docs, lexicon, "doc_id").withColumn("score", score)
@@ -139,9 +139,8 @@ def _matcher(lexicon: Lexicon) -> Callable[[list[str]], tuple[float, int]]:
                 excused.update(range(first, last))
             else:
                 heaviest[first] = max(heaviest.get(first, ()), (weight, pattern))
-        matches = Counter(match for first, match in heaviest.items() if first not in excused)
-        total = sum(weight * (1 + log(count)) for (weight, _), count in matches.items())
-        return total / sqrt((len(words) + _LENGTH_PIVOT) / 100), matches.total()
+        weights = [weight for first, (weight, _) in heaviest.items() if first not in excused]
+        return sum(weights) / ((len(words) + _LENGTH_PIVOT) / 100), len(weights)
 
     return weigh
 

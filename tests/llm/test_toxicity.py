@@ -1,7 +1,5 @@
 """Folding, matching and learning. The insults and their disguises are made up for the test."""
 
-from math import log, sqrt
-
 import pytest
 
 from daybook.llm import toxicity
@@ -29,6 +27,14 @@ DISGUISED = [
 HARMLESS = ["take out the trash", "a Trash  can", "an oxymoron", "pond-scum", "call 5717 or 10532", "scumble"]
 HARMLESS += ODD_TEXTS
 
+# For each language, syllables to spell harmless words with, and its only insult.
+LANGUAGES = {
+    "en": ("the ing and ow er ly ut ish", "idiot"),
+    "de": ("ge ung sch ein ber keit ü zu", "trottel"),
+    "es": ("la ción que os do ña mi ar", "estúpido"),
+    "fr": ("le eau ment ou é ais de oi", "abruti"),
+}
+
 
 def test_disguises_are_seen_through_and_exceptions_are_not_matched(spark):
     rows = by_id(toxicity.score_toxicity(numbered(spark, DISGUISED + HARMLESS)))
@@ -41,7 +47,7 @@ def test_density_by_hand(spark):
     lexicon = Lexicon({"grok*": 1.0, "grokker": 4.0, "zub": 2.0}, exceptions=["zub tree"])
     texts = ["grokker groks", "zub zub zub tree", "fine " * 200_000 + "zub"]
     densities = [row.density for row in by_id(toxicity.score_toxicity(numbered(spark, texts), lexicon))]
-    assert densities == pytest.approx([5 / sqrt(0.52), 2 * (1 + log(2)) / sqrt(0.54), 2 / sqrt(2000.51)])
+    assert densities == pytest.approx([5 / 0.52, 4 / 0.54, 2 / 2000.51])
 
 
 def test_new_terms_are_learned_and_a_much_copied_text_teaches_none(spark):
@@ -77,6 +83,26 @@ def test_stray_mentions_in_long_clean_texts_do_not_clear_an_insult(spark):
     assert [int(row.score >= 0.3) for row in by_id(toxicity.score_toxicity(docs, lexicon))[1::2]] == truth[1::2]
 
 
+def test_long_texts_are_judged_like_short_ones_in_each_language(spark):
+    writers = [(Writer(10, syllables.split()), insult) for syllables, insult in LANGUAGES.values()]
+
+    def written(writer, insult, n_words, toxic):
+        """A toxic text has an insult in every 50 words, and a clean one quotes it once in 2,000."""
+        words, gap = writer.words(n_words), 50 if toxic else 2000
+        return " ".join(word if place % gap else insult for place, word in enumerate(words, 1))
+
+    examples = [(written(*writer, 100, toxic), toxic) for writer in writers for toxic in [1, 0, 0, 0] * 20]
+    texts, truth = zip(*examples)
+    lexicon = toxicity.fit_lexicon(numbered(spark, texts), frame(spark, LABELS, list(enumerate(truth))))
+
+    lengths = (1000, 5000, 50_000)
+    for toxic in (1, 0):
+        docs = numbered(spark, [written(*writer, n_words, toxic) for writer in writers for n_words in lengths])
+        scores = [row.score for row in by_id(toxicity.score_toxicity(docs, lexicon))]
+        assert [int(score >= 0.3) for score in scores] == [toxic] * len(scores)
+        assert scores[2::3] == pytest.approx(scores[::3], abs=0.02)
+
+
 def test_without_labels_the_starting_lexicon_holds(spark):
     lexicon = toxicity.fit_lexicon(numbered(spark, ODD_TEXTS), frame(spark, LABELS, []))
     assert lexicon.weights == pytest.approx(Lexicon().weights)
