@@ -5,7 +5,8 @@ level up to that. Workers get the filter by broadcast and read a count back by p
 a probe fails. False positives can only raise a count, and never above the counts of the n-gram's parts.
 
 The filter's size is bounded. It takes the n-grams from the most frequent down, and those that do not fit stay
-in the table of counts, where a join finds them. So no n-gram is ever left out of the model.
+in the table of counts, where a join finds them. So no n-gram is ever left out of the model. The join then
+also confirms what is read at the filter's first level, where one false positive would skip all levels below.
 """
 
 from collections.abc import Callable
@@ -84,6 +85,11 @@ class NGramModel:
     frequent_words: Broadcast
     word_level: int
 
+    @property
+    def trusted_level(self) -> int:
+        """Readings below this level are looked up in ``counts``; none are if the filter holds every level."""
+        return self.filter_level + 1 if self.filter_level > 1 else 0
+
 
 def fit_ngram_model(
     docs: DataFrame,
@@ -130,7 +136,7 @@ def score_texts(docs: DataFrame, model: NGramModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
-    overflow = model.counts.where(level < model.filter_level).select("key", "level")
+    overflow = model.counts.where(level < model.trusted_level).select("key", "level")
     overflow = (
         lookup(probed.select("row", F.inline("misses")), overflow, ["key"], "inner")
         .groupBy("row")
@@ -158,7 +164,7 @@ def score_texts(docs: DataFrame, model: NGramModel) -> DataFrame:
 def _probe(docs: DataFrame, model: NGramModel) -> DataFrame:
     """Score by what is broadcast, and list the keys that only the table of counts can answer for."""
     cells, first_level, words, smoothing = model.filter, model.filter_level, model.frequent_words, model.smoothing
-    order = len(smoothing.novelty) + 1
+    order, trusted_level = len(smoothing.novelty) + 1, model.trusted_level
 
     def measure(texts: pa.StringArray) -> dict:
         grams = NGrams.of(texts, order)
@@ -168,8 +174,9 @@ def _probe(docs: DataFrame, model: NGramModel) -> DataFrame:
         rare = word_counts == 0
 
         levels = _read_levels(cells.value, first_level, grams)
-        # A miss in a filter that holds every level means that the n-gram was never seen.
-        in_doubt = (levels == 0) & (first_level > 1) & [within_text(grams.lengths, n + 1) for n in range(order)]
+        in_doubt = (levels < trusted_level) & [within_text(grams.lengths, n + 1) for n in range(order)]
+        # These count as never seen unless the join finds them.
+        levels[in_doubt] = 0
         tokens, rows = np.nonzero(in_doubt.T)
         places = (tokens - starts[owners[tokens]]) * order + rows
         misses = pa.StructArray.from_arrays([keys[rows, tokens], places], ["key", "place"])

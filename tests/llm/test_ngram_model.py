@@ -1,6 +1,7 @@
 """Scores from the Bloom filter against the same model on exact counts in dictionaries."""
 
 from collections import Counter
+from dataclasses import replace
 from math import ceil, log10, sqrt
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import bloom
+from daybook.llm.ngram_counts import count_ngrams
 from daybook.llm.ngram_model import fit_ngram_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, Writer, ascii_lower, by_id, numbered, words_of
 
@@ -69,6 +71,19 @@ def test_without_false_positives_the_scores_are_exact(spark, bounds):
     assert found == pytest.approx(np.array(list(brute_force(3, model.smoothing.novelty))), rel=1e-9)
 
 
+def test_false_positives_at_the_first_level_of_a_partial_filter_change_no_score(spark):
+    docs = numbered(spark, SCORED)
+    model = fit_ngram_model(numbered(spark, TRAINING), order=3, bits_per_entry=4000, max_filter_bytes=1 << 20)
+    assert model.filter_level > 1
+
+    # Every scored n-gram passes the first probe of this filter, however rare it is.
+    false_entries = count_ngrams(docs, 3).select("key", F.lit(model.filter_level).alias("level"))
+    cells = bloom.build(model.counts.select("key", "level").union(false_entries), 16 << 20, model.filter_level)
+    rows = by_id(score_texts(docs, replace(model, filter=spark.sparkContext.broadcast(cells))))
+    expected = [score for *_, score in brute_force(3, model.smoothing.novelty)]
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_default_filter_is_nearly_exact_and_prefers_fluent_text(spark):
     model, found = scores(spark)
     expected = np.array(list(brute_force(2, model.smoothing.novelty)))
