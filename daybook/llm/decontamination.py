@@ -1,7 +1,8 @@
 """Finding benchmark passages in training documents by spaced seeds (Burkhardt and Kärkkäinen, 2003).
 
 Thirteen consecutive words of a document *overlap* a benchmark item if they equal thirteen consecutive words
-of the item in all but two places. Words are compared without case and punctuation.
+of the item in all but two places. An item of eight to twelve words is compared whole, and may differ in one
+place. Words are compared without case and punctuation.
 
 A seed hashes only the words that a mask marks with 1. Wherever two substitutions fall in a window, one of
 the masks fits in it with neither of them on a 1, so every overlap shares a seed with its item. Seeds of both
@@ -28,12 +29,17 @@ WINDOW = 13
 MAX_SUBSTITUTIONS = 2
 MASKS = ("11111111", "1110110111", "1111001111", "1101111011", "111010101011")
 
+# Items shorter than a window have lighter masks: one of them avoids any single substitution in eight words.
+MIN_ITEM_WORDS = 8
+SHORT_SUBSTITUTIONS = 1
+SHORT_MASKS = ("1011111", "1110111", "1111101")
+
 MAX_FILTER_BYTES = 64 << 20
 _FILTER_BYTES_PER_SEED = 16
 
 # Texts travel as tiles: the seeds that start in a stretch of words, with enough words around it to check them.
 _STRIDE = 64
-_MARGIN = WINDOW - min(map(len, MASKS))
+_MARGIN = max(WINDOW - min(map(len, MASKS)), WINDOW - 1 - min(map(len, SHORT_MASKS)))
 _TILE_WORDS = _MARGIN + _STRIDE + WINDOW - 1
 _TILE_SCHEMA = "first_word long, words binary, seeds array<struct<seed: long, place: int>>"
 
@@ -42,19 +48,20 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_substitutions: int
     """One row for each word of ``docs`` that lies in an overlap with ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``text_hash``, ``word`` (its place among the compared words, from 0) and the smallest
-    ``item_id`` that it overlaps. An item of eight to twelve words counts where it occurs whole and unchanged.
-    Shorter, empty and null items are no evidence and match nothing. Repeated rows count once on both sides.
+    ``item_id`` that it overlaps. An item of eight to twelve words counts where it occurs whole, with one
+    substitution at most, or none if ``max_substitutions`` is 0. Shorter, empty and null items are no evidence
+    and match nothing. Repeated rows count once on both sides.
     """
     if not 0 <= max_substitutions <= MAX_SUBSTITUTIONS:
         raise SettingsError(f"max_substitutions must be between 0 and {MAX_SUBSTITUTIONS}")
-    items = _tiles(benchmark, lambda seeds: np.ones(len(seeds), bool), "item_id")
+    items = _tiles(benchmark, lambda mask, seeds, lengths: _suits(mask, lengths), "item_id")
     items = materialize(_distinct_tiles(items, F.min("item_id").cast("long").alias("item_id")), "benchmark-tiles")
     item_seeds = items.select(F.col("tile").alias("item_tile"), F.inline("seeds").alias("seed", "item_place"))
 
     size = min(item_seeds.count() * _FILTER_BYTES_PER_SEED, MAX_FILTER_BYTES)
     entries = item_seeds.select(F.col("seed").alias("key"), F.lit(0).alias("level"))
     known = docs.sparkSession.sparkContext.broadcast(bloom.build(entries, size))
-    suspects = _tiles(docs, lambda seeds: bloom.contains(known.value, seeds), "doc_id", text_hash())
+    suspects = _tiles(docs, lambda mask, seeds, lengths: bloom.contains(known.value, seeds), "doc_id", text_hash())
     suspects = materialize(suspects, "suspect-tiles")
 
     passages = _distinct_tiles(suspects)
@@ -91,14 +98,22 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, max_substitutions: int)
     return overlaps.groupBy(*ROW_KEY).agg(F.count("*").alias("n_overlap_words"), F.min("item_id").alias("item_id"))
 
 
-def _tiles(rows: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], *carried: Column | str) -> DataFrame:
-    """The tiles that have ``wanted`` seeds. ``tile`` names their content, so equal passages share it."""
+def _suits(mask: str, lengths: np.ndarray) -> np.ndarray:
+    """Whether items of these ``lengths`` are seeded with ``mask``."""
+    return lengths >= WINDOW if mask in MASKS else (MIN_ITEM_WORDS <= lengths) & (lengths < WINDOW)
+
+
+def _tiles(rows: DataFrame, wanted: Callable[..., np.ndarray], *carried: Column | str) -> DataFrame:
+    """The tiles that have ``wanted`` seeds. ``tile`` names their content, so equal passages share it.
+
+    ``wanted`` gets a mask, its seed at each word, and the length of that word's text.
+    """
 
     def cut(texts: pa.StringArray) -> dict:
         words = Words.of(texts)
         words = words.respelled(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", ""))
         hashes, positions, remaining = words.hashes(), words.positions(), words.remaining()
-        starts, seeds = _seeds(hashes, remaining, wanted)
+        starts, seeds = _seeds(hashes, remaining, positions + remaining, wanted)
         offsets = positions[starts] % _STRIDE
         anchors, tile_of_seed = np.unique(starts - offsets, return_inverse=True)
 
@@ -117,13 +132,15 @@ def _tiles(rows: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], *carried
     return map_texts(rows, cut, _TILE_SCHEMA, *carried).withColumn("tile", F.unhex(F.md5("words")))
 
 
-def _seeds(hashes: np.ndarray, remaining: np.ndarray, wanted: Callable) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(
+    hashes: np.ndarray, remaining: np.ndarray, lengths: np.ndarray, wanted: Callable
+) -> tuple[np.ndarray, np.ndarray]:
     """The ascending starts and the values of the wanted seeds that lie within one text."""
     found = []
-    for mask in MASKS:
+    for mask in MASKS + SHORT_MASKS:
         seeds = window_hashes(hashes, [place for place, mark in enumerate(mask) if mark == "1"])
         seeds += np.uint64(int(mask, 2))
-        starts = np.flatnonzero((remaining >= len(mask)) & wanted(seeds))
+        starts = np.flatnonzero((remaining >= len(mask)) & wanted(mask, seeds, lengths))
         found.append((starts, seeds[starts]))
     starts, seeds = map(np.concatenate, zip(*found))
     order = np.argsort(starts, kind="stable")
@@ -159,7 +176,7 @@ def _overlapping(ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, max_s
 
     # A tile with a seed holds less than a window of words only if they are its whole item.
     window = np.minimum(np.count_nonzero(theirs, axis=1, keepdims=True), WINDOW)
-    needed = np.where(window == WINDOW, WINDOW - max_substitutions, window)
+    needed = window - np.where(window == WINDOW, max_substitutions, min(max_substitutions, SHORT_SUBSTITUTIONS))
     opposite = (places + shifts[:, None]).clip(-1, _TILE_WORDS)
     theirs = np.take_along_axis(np.pad(theirs, [(0, 0), (1, 1)]), opposite + 1, 1)
     present = (ours != 0) & (theirs != 0)

@@ -29,7 +29,7 @@ def brute_force(texts, items, allowed):
             if 8 <= width <= len(ours):
                 our_windows, their_windows = (sliding_window_view(words, width) for words in (ours, theirs))
                 differing = (our_windows[:, None] != their_windows).sum(axis=2)
-                starts = np.flatnonzero(differing.min(axis=1) <= (allowed if width == WINDOW else 0))
+                starts = np.flatnonzero(differing.min(axis=1) <= (allowed if width == WINDOW else min(allowed, 1)))
                 found |= {(doc_id, int(start) + offset): item_id for start in starts for offset in range(width)}
     return sorted((*place, item_id) for place, item_id in found.items())
 
@@ -65,6 +65,25 @@ def test_overlaps_equal_brute_force(spark, allowed):
     assert 30 < len({doc_id for doc_id, _, _ in expected}) < 180
 
 
+def test_a_short_item_is_found_with_any_one_substitution_but_not_with_two(spark):
+    passages = {length: [f"w{length}x{place}" for place in range(length)] for length in range(8, WINDOW)}
+    texts, expected = [], []
+    for length, passage in passages.items():
+        for changed in [*combinations(range(length), 1), *combinations(range(length), 2)]:
+            edited = ["other" if place in changed else word for place, word in enumerate(passage)]
+            # The longer leads lay the passage across the edge of a tile in every way.
+            for lead in (0, *range(52, 65)):
+                if len(changed) == 1:
+                    expected += [(len(texts), lead + place, length) for place in range(length)]
+                texts.append(" ".join(["filler"] * lead + edited))
+
+    docs = numbered(spark, texts)
+    benchmark = frame(spark, BENCHMARK, [(length, " ".join(passage)) for length, passage in passages.items()])
+    assert rows_of(decontamination.find_overlaps(docs, benchmark), "doc_id", "word", "item_id") == expected
+    kept = {row.doc_id for row in decontamination.decontaminate(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, _, _ in expected}
+
+
 def test_rows_that_share_an_id_are_judged_apart(spark):
     leak = " ".join(Writer(4).words(20))
     docs = frame(spark, DOCS, [(1, leak), (1, leak), (1, "clean"), (None, leak), (None, None)])
