@@ -37,7 +37,7 @@ def rates_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new lake after loading every base from its start."""
     lake = _empty_lake(spark)
     loads.backfill(LAST_DAY, *read_tables(spark, data_dir, "rate_bases", "rate_responses"), lake)
-    return lake.read()
+    return lake.scan()
 
 
 def rates_catchup_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.clock import read_clock
-from daybook.sources import files
+from daybook.operators.spread import spread
+from daybook.sources import files, small_files
 
 _NOTE = "_complete.json"
 _PARALLEL_MOVES = 16
@@ -23,8 +24,25 @@ _PARALLEL_MOVES = 16
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "compression": "snappy"}
 
 
+def write_as_dealt(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Let each task write a file into every partition that it has rows of."""
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=list(partition_by))
+
+
+def write_one_file_each(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Write a single file per partition, which suits very many small ones."""
+    if mounted := files.mounted_path(rows.sparkSession, folder):
+        small_files.write_partitions(rows, mounted, partition_by)
+    else:
+        write_as_dealt(spread(rows, partition_by), folder, partition_by)
+
+
 def replace_partitions(
-    rows: DataFrame, root: str, partition_by: Sequence[str], also_clear: Callable[[str], bool] | None = None
+    rows: DataFrame,
+    root: str,
+    partition_by: Sequence[str],
+    also_clear: Callable[[str], bool] | None = None,
+    write: Callable[[DataFrame, str, Sequence[str]], None] = write_as_dealt,
 ) -> None:
     """Store ``rows`` in place of the folders that they fall in. There must be one writer at a time.
 
@@ -34,7 +52,7 @@ def replace_partitions(
     spark = rows.sparkSession
     finish_writes(spark, root)
     staged = f"{root}/_staged/{read_clock():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-    rows.write.options(**_WRITE_OPTIONS).parquet(staged, partitionBy=list(partition_by))
+    write(rows, staged, partition_by)
     emptied = []
     if also_clear:
         left_out = set(_partitions_in(spark, root)) - set(_partitions_in(spark, staged))

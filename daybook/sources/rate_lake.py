@@ -4,6 +4,7 @@
 is earlier on weekends and holidays, is kept inside the files as ``rate_date``.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,28 +12,26 @@ from pyspark.sql import functions as F
 
 from daybook.errors import require_settings
 from daybook.operators.joins import lookup
-from daybook.operators.spread import spread
 from daybook.sources import files
-from daybook.sources.partitions import replace_partitions, unfinished_writes
+from daybook.sources.partitions import replace_partitions, unfinished_writes, write_one_file_each
+from daybook.sources.small_files import ESCAPED, NULL_NAME, list_files, partition_value, read_files
 from daybook.sources.tables import SCHEMAS, empty_table
 
 REQUEST = ["base_currency", "logical_date"]
 LAKE_COLUMNS = [*REQUEST, "currency_code", "rate", "rate_date"]
 
-_STORED_SCHEMA = "currency_code string, rate double, rate_date date, base_currency string, date date"
+_FILE_SCHEMA = "currency_code string, rate double, rate_date date"
+_STORED_SCHEMA = f"{_FILE_SCHEMA}, base_currency string, date date"
 
-# Most file systems allow this many bytes in a name. Spark writes each of these characters as three, and keeps
-# one name for null.
+# Most file systems allow this many bytes in a name.
 _MAX_NAME_BYTES = 255
-_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
-_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def has_folder_name() -> Column:
     """Whether a row's base can name a folder and be read back from it unchanged."""
     base = F.col("base_currency")
-    n_bytes = len("base_currency=") + F.octet_length(base) + 2 * F.regexp_count(base, F.lit(_ESCAPED))
-    return (n_bytes <= _MAX_NAME_BYTES) & (base != _NULL_NAME) & ~base.contains("\0")
+    n_bytes = len("base_currency=") + F.octet_length(base) + 2 * F.regexp_count(base, F.lit(ESCAPED))
+    return (n_bytes <= _MAX_NAME_BYTES) & (base != NULL_NAME) & ~base.contains("\0")
 
 
 class RateLake:
@@ -59,24 +58,48 @@ class RateLake:
         Filters on the base or the logical date skip whole folders. If a load stopped while it moved its
         folders into place, its days are read from where they wait.
         """
-        rates = self._read_folders(self.root, day)
-        for staged in unfinished_writes(self.spark, self.root):
-            waiting = self._read_folders(staged, day)
-            rates = lookup(rates, waiting.select(*REQUEST).distinct(), REQUEST, "left_anti").unionByName(waiting)
-        return rates
+        return self._with_waiting_days(self._read_folders, day)
+
+    def scan(self, day: date | None = None) -> DataFrame:
+        """The rows of :meth:`read`, for jobs that need every base and so gain nothing from an index of the files.
+
+        On a mounted file system the executors list the folders, anew for each action, and the driver holds
+        nothing per file. Filters on the result skip no folders there.
+        """
+        return self._with_waiting_days(self._scan_folders, day)
 
     def replace_days(self, rates: DataFrame) -> None:
         """Store ``rates`` in place of whatever their bases and days held; leave all others alone.
 
         Each folder is written aside as a single file and then renamed, so no day is ever half there.
         """
-        rows = spread(rates.select(*LAKE_COLUMNS), REQUEST).withColumnRenamed("logical_date", "date")
-        replace_partitions(rows, self.root, ["base_currency", "date"])
+        rows = rates.select(*LAKE_COLUMNS).withColumnRenamed("logical_date", "date")
+        replace_partitions(rows, self.root, ["base_currency", "date"], write=write_one_file_each)
+
+    def _with_waiting_days(self, read: Callable[[str, date | None], DataFrame], day: date | None) -> DataFrame:
+        rates = read(self.root, day)
+        for staged in unfinished_writes(self.spark, self.root):
+            waiting = read(staged, day)
+            rates = lookup(rates, waiting.select(*REQUEST).distinct(), REQUEST, "left_anti").unionByName(waiting)
+        return rates
+
+    def _scan_folders(self, root: str, day: date | None) -> DataFrame:
+        mounted = files.mounted_path(self.spark, root)
+        if not mounted or not files.exists(self.spark, root):
+            return self._read_folders(root, day)
+        listing = list_files(self.spark, mounted, within=f"date={day}" if day else None)
+        listing = listing.where(F.col("path").rlike("^/base_currency=[^/]*/date=[^/]*/")).withColumns(
+            {"base_currency": partition_value("base_currency"), "date": partition_value("date").cast("date")}
+        )
+        return _as_lake_rows(read_files(listing, mounted, _FILE_SCHEMA))
 
     def _read_folders(self, root: str, day: date | None) -> DataFrame:
         folders = f"{root}/base_currency=*/date={day}" if day else root
         if not files.any_match(self.spark, folders):
             return empty_table(self.spark, SCHEMAS["rate_lake"])
-        stored = self.spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(folders)
-        # Folder names cannot tell empty text from null, and a base is never null.
-        return stored.fillna("", "base_currency").withColumnRenamed("date", "logical_date").select(*LAKE_COLUMNS)
+        return _as_lake_rows(self.spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(folders))
+
+
+def _as_lake_rows(stored: DataFrame) -> DataFrame:
+    # Folder names cannot tell empty text from null, and a base is never null.
+    return stored.fillna("", "base_currency").withColumnRenamed("date", "logical_date").select(*LAKE_COLUMNS)
