@@ -80,7 +80,7 @@ def catch_up(
     What is pending is worked out from the stored rows alone, so failed and interrupted days stay pending.
     """
     require_settings(last_day=last_day, bases=bases, lake=lake)
-    stored = lake.read() if archive is None else lake.read().unionByName(archive)
+    stored = lake.scan() if archive is None else lake.scan().unionByName(archive)
     pending = materialize(pending_requests(bases, stored, last_day), "pending-requests")
     return load_requests(pending, lookup(responses, pending, REQUEST, "left_semi"), lake)
 

@@ -45,7 +45,7 @@ def rates_catchup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _empty_lake(spark)
     bases, responses, archive = read_tables(spark, data_dir, "rate_bases", "rate_responses", "rate_lake")
     loads.catch_up(LAST_DAY, bases, responses, lake, archive)
-    return lake.read()
+    return lake.scan()
 
 
 def rates_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

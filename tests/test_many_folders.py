@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 
+from daybook.plans.rates import loads
 from daybook.plans.rates import queries as rates
 from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
+from daybook.sources.tables import read_tables
 from tests.build import Stop, at, frame, rows_of, stop_at
 from tests.odd_tables import write_tables
 
@@ -86,3 +88,12 @@ def test_a_scan_names_a_damaged_file(spark, tmp_path):
     (day / "cut.parquet").write_bytes(b"PAR1")
     with pytest.raises(PySparkException, match="cut.parquet"):
         RateLake(spark, str(tmp_path)).scan().collect()
+
+
+def test_catching_up_indexes_no_file_on_the_driver(spark, data, folder, indexed):
+    lake = RateLake(spark, folder)
+    lake.replace_days(frame(spark, "rate_lake", STORED))
+    outcomes = loads.catch_up(SUNDAY, *read_tables(spark, data, "rate_bases", "rate_responses"), lake)
+    assert rows_of(outcomes, "base_currency", "logical_date") == [(base, SUNDAY) for base in BASES]
+    assert rows_of(rates.rates_catchup_load(spark, data)) == ANSWERED
+    assert not indexed
