@@ -50,4 +50,4 @@ class LakeLoad(StreamJob):
         self.origins.upsert(newer.select(*REQUEST, *RECENCY, "month"), [*REQUEST, "month"])
 
     def result(self) -> DataFrame:
-        return self.lake.read()
+        return self.lake.scan()

@@ -11,6 +11,7 @@ from daybook.plans.rates import queries as rates
 from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.tables import read_tables
+from daybook.streaming.queries import stream_rates_lake_load
 from tests.build import Stop, at, frame, rows_of, stop_at
 from tests.odd_tables import write_tables
 
@@ -97,3 +98,8 @@ def test_catching_up_indexes_no_file_on_the_driver(spark, data, folder, indexed)
     assert rows_of(outcomes, "base_currency", "logical_date") == [(base, SUNDAY) for base in BASES]
     assert rows_of(rates.rates_catchup_load(spark, data)) == ANSWERED
     assert not indexed
+
+
+def test_a_streamed_load_indexes_no_file_on_the_driver(spark, data, indexed):
+    assert rows_of(stream_rates_lake_load(spark, data)) == ANSWERED
+    assert not indexed
