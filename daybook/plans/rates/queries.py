@@ -53,7 +53,7 @@ def rates_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _empty_lake(spark)
     lake.replace_days(_stored_rates(spark, data_dir))
     loads.rerun(RERUN_START, LAST_DAY, read_table(spark, data_dir, "rate_responses"), lake)
-    return lake.read()
+    return lake.scan()
 
 
 def rates_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

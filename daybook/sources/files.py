@@ -1,8 +1,10 @@
 """The few file operations that the jobs need, on whatever file system the cluster is set up for."""
 
+import os
 import random
 import time
 import uuid
+from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -20,21 +22,29 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 class Store:
-    """The file system that serves ``path``, looked up once for many operations."""
+    """The file system that serves ``path``, looked up once for many operations.
+
+    If it is a mounted one, the folders inside ``path`` are handled directly, without round trips to the JVM.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
+        self._root = path
         self._file_system = locate(spark, path)[0]
         self._path = _java_class(spark, "org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
+        if mounted := self._mounted(path):
+            return os.path.exists(mounted)
         return self._file_system.exists(self._path(path))
 
     def list_names(self, folder: str) -> list[str]:
         """The names directly inside ``folder``, sorted and without hidden ones; none if it does not exist."""
         if not self.exists(folder):
             return []
+        if mounted := self._mounted(folder):
+            return sorted(name for name in os.listdir(mounted) if not name.startswith("."))
         entries = self._file_system.listStatus(self._path(folder))
         # The paths leave the JVM as one text. Asking for each would take several round trips per entry.
         paths = _java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
@@ -44,13 +54,29 @@ class Store:
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""
-        self._file_system.mkdirs(self._path(folder))
+        if mounted := self._mounted(folder):
+            os.makedirs(mounted, exist_ok=True)
+        else:
+            self._file_system.mkdirs(self._path(folder))
 
     def rename(self, source: str, target: str) -> None:
         """Rename into a folder that exists. What happens if ``target`` is taken is up to the file system."""
-        if not self._file_system.rename(self._path(source), self._path(target)):
+        old, new = self._mounted(source), self._mounted(target)
+        # A single file is left to Hadoop, which takes its checksum file along.
+        if old and new and os.path.isdir(old):
+            os.rename(old, new)
+        elif not self._file_system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    @cached_property
+    def _mounted_root(self) -> str | None:
+        return mounted_path(self._spark, self._root)
+
+    def _mounted(self, path: str) -> str | None:
+        if path.startswith(f"{self._root}/") and self._mounted_root:
+            return self._mounted_root + path.removeprefix(self._root)
+        return None
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that it means the same wherever it is used."""

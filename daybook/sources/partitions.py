@@ -19,6 +19,7 @@ from daybook.sources import files, small_files
 
 _NOTE = "_complete.json"
 _PARALLEL_MOVES = 16
+_MOVES_IN_HAND = 1024
 
 # Tasks put their own files in place, which is safe because nothing reads a staged write before its note.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "compression": "snappy"}
@@ -101,5 +102,7 @@ def _finish(spark: SparkSession, root: str, staged: str) -> None:
     waiting = _partitions_in(spark, staged) + note["emptied"]
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         while waiting:
-            waiting = [path for inner in pool.map(place, waiting) for path in inner]
+            # Inner folders go first, so that those of the whole table are never held at once.
+            turn = waiting[-_MOVES_IN_HAND:]
+            waiting[-_MOVES_IN_HAND:] = [path for inner in pool.map(place, turn) for path in inner]
     files.move(spark, staged, f"{root}/_replaced/{staged.rpartition('/')[2]}")

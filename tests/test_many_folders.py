@@ -1,8 +1,9 @@
 """A lake of very many folders costs the driver nothing per file, and stays what Spark itself would write."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 
@@ -103,3 +104,25 @@ def test_catching_up_indexes_no_file_on_the_driver(spark, data, folder, indexed)
 def test_a_streamed_load_indexes_no_file_on_the_driver(spark, data, indexed):
     assert rows_of(stream_rates_lake_load(spark, data)) == ANSWERED
     assert not indexed
+
+
+def test_a_rerun_indexes_no_file_on_the_driver(spark, data, indexed):
+    assert rows_of(rates.rates_rerun_overwrite(spark, data)) == sorted(STORED + ANSWERED)
+    assert not indexed
+
+
+def test_swapping_days_takes_no_calls_to_the_jvm_per_day(spark, folder, monkeypatch):
+    def days(rate):
+        return sorted((base, SUNDAY - timedelta(n), "A", rate, SUNDAY) for base in BASES for n in range(600))
+
+    lake, original, calls = RateLake(spark, folder), JavaMember.__call__, []
+    lake.replace_days(frame(spark, "rate_lake", days(1.0)))
+
+    def counted(member, *arguments):
+        calls.append(member.name)
+        return original(member, *arguments)
+
+    monkeypatch.setattr(JavaMember, "__call__", counted)
+    lake.replace_days(frame(spark, "rate_lake", days(2.0)))
+    assert calls.count("rename") + calls.count("exists") < 20
+    assert rows_of(lake.scan()) == days(2.0)
