@@ -1,5 +1,7 @@
 """Moving rates between layouts: compacting the lake, and importing one in the legacy layout."""
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from daybook.errors import DataQualityError
 from daybook.functions.clock import MICROS_PER_DAY
 from daybook.functions.values import floor_div, is_finite
 from daybook.operators.quality import require_same_rows
-from daybook.sources import files
+from daybook.sources import files, small_files
 from daybook.sources.rate_lake import LAKE_COLUMNS
 from daybook.sources.stored import SnapshotTable
 
@@ -60,22 +62,36 @@ def import_legacy_lake(folder: str, target: SnapshotTable) -> DataFrame:
     spark = target.spark.newSession()
     for name, value in _LEGACY_READ_SETTINGS.items():
         spark.conf.set(name, value)
-    date_type = _stored_date_type(spark, folder)
-    legacy = spark.read.schema(LEGACY_FILE_SCHEMA.format(date_type)).parquet(folder, recursiveFileLookup=True)
-    dates = {
-        "logical_date": F.to_date(F.regexp_extract("_metadata.file_path", r"/date=([^/]+)/[^/]+$", 1)),
-        "rate_date": _date_of_nanos(F.col("date")) if date_type == "bigint" else F.to_date("date"),
-    }
-    rates = legacy.withColumns(dates).select(*LAKE_COLUMNS)
+    legacy = _read_legacy_files(spark, folder)
+    in_nanos = dict(legacy.dtypes)["date"] == "bigint"
+    rate_date = _date_of_nanos(F.col("date")) if in_nanos else F.to_date("date")
+    rates = legacy.withColumn("rate_date", rate_date).select(*LAKE_COLUMNS)
     return target.publish(rates.withColumn("age_days", F.datediff("logical_date", "rate_date")))
 
 
-def _stored_date_type(spark: SparkSession, folder: str) -> str:
-    """The type of ``date`` by the footers of all files, which the executors read."""
-    if not any("=" in name for name in files.list_names(spark, folder)):
-        return "date"
+def _read_legacy_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all files, with the day of their folder as ``logical_date``."""
+
+    def day_of(path: str) -> Column:
+        return F.to_date(F.regexp_extract(path, r"/date=([^/]+)/[^/]+$", 1))
+
+    has_days = any("=" in name for name in files.list_names(spark, folder))
+    if has_days and (mounted := files.mounted_path(spark, folder)):
+        listing = small_files.list_files(spark, mounted)
+        # Spark would take some characters of these paths for wildcards.
+        kinds = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in small_files.one_file_per_schema(listing, mounted)]
+        schema = LEGACY_FILE_SCHEMA.format(_stored_date_type(spark, folder, kinds))
+        return small_files.read_files(listing.withColumn("logical_date", day_of("path")), mounted, schema)
+    schema = LEGACY_FILE_SCHEMA.format(_stored_date_type(spark, folder, []) if has_days else "date")
+    legacy = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return legacy.withColumn("logical_date", day_of("_metadata.file_path"))
+
+
+def _stored_date_type(spark: SparkSession, folder: str, paths: list[str]) -> str:
+    """The type of ``date`` by the footers of the files at ``paths`` within ``folder``, or else of all its files."""
+    locations = [folder + path for path in paths] or [folder]
     try:
-        found = dict(spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True).dtypes).get("date")
+        found = dict(spark.read.parquet(*locations, recursiveFileLookup=True, mergeSchema=True).dtypes).get("date")
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise

@@ -182,7 +182,9 @@ def _read_file(path: str, wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
     """As with Spark's reader, names match in any case, and a column that the file lacks is null."""
     try:
         with pa.OSFile(path) as source:
-            file = pq.ParquetFile(source, pre_buffer=False, page_checksum_verification=True)
+            file = pq.ParquetFile(
+                source, pre_buffer=False, page_checksum_verification=True, coerce_int96_timestamp_unit="us"
+            )
             for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
                 if batch.schema != wanted:
                     found = dict(zip(map(str.lower, batch.schema.names), batch.columns))

@@ -2,15 +2,18 @@
 
 from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.java_gateway import JavaMember
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 
-from daybook.plans.rates import loads
+from daybook.plans.rates import loads, maintenance
 from daybook.plans.rates import queries as rates
 from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
+from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_tables
 from daybook.streaming.queries import stream_rates_lake_load
 from tests.build import Stop, at, frame, rows_of, stop_at
@@ -126,3 +129,25 @@ def test_swapping_days_takes_no_calls_to_the_jvm_per_day(spark, folder, monkeypa
     lake.replace_days(frame(spark, "rate_lake", days(2.0)))
     assert calls.count("rename") + calls.count("exists") < 20
     assert rows_of(lake.scan()) == days(2.0)
+
+
+@pytest.mark.parametrize(
+    "kind, int96",
+    [
+        (pa.timestamp("ns"), False),
+        (pa.timestamp("ns"), True),
+        (pa.timestamp("ms", "Asia/Tokyo"), False),
+        (pa.date32(), False),
+    ],
+)
+def test_a_legacy_import_shows_the_driver_one_file_per_schema(spark, tmp_path, indexed, kind, int96):
+    bases = ["[*]{", "eur", "usd"]
+    for base in bases:
+        day = tmp_path / "old" / f"base_currency={base}" / f"date={SUNDAY}"
+        day.mkdir(parents=True)
+        published = pa.array([at("2025-10-25 23:00")]).cast(kind)
+        content = pa.table({"date": published, "base_currency": [base], "currency_code": ["A"]})
+        pq.write_table(content, day / "data.parquet", use_deprecated_int96_timestamps=int96)
+    imported = maintenance.import_legacy_lake(str(tmp_path / "old"), SnapshotTable(spark, str(tmp_path / "new")))
+    assert rows_of(imported) == [(base, SUNDAY, "A", None, SATURDAY, 1) for base in bases]
+    assert len(indexed) == 1
