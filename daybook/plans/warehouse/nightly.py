@@ -62,7 +62,7 @@ def _load_rates(spark: SparkSession, settings: NightlySettings, fetcher: Fetcher
         fetch_and_load(due_requests(bases, settings.rate_day, settings.rate_day), fetcher, lake.landing, lake)
     else:
         load_day(settings.rate_day, bases, read_table(spark, settings.data_dir, "rate_responses"), lake)
-    return lake.read(settings.rate_day)
+    return lake.scan(settings.rate_day)
 
 
 # Each job stores its output and returns it as stored. All are safe to repeat.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameReader
 
 from daybook.plans.rates import loads, maintenance
 from daybook.plans.rates import queries as rates
+from daybook.plans.warehouse.queries import nightly_warehouse_run
 from daybook.sources import files
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.stored import SnapshotTable
@@ -151,3 +152,8 @@ def test_a_legacy_import_shows_the_driver_one_file_per_schema(spark, tmp_path, i
     imported = maintenance.import_legacy_lake(str(tmp_path / "old"), SnapshotTable(spark, str(tmp_path / "new")))
     assert rows_of(imported) == [(base, SUNDAY, "A", None, SATURDAY, 1) for base in bases]
     assert len(indexed) == 1
+
+
+def test_the_nightly_run_indexes_no_rate_file_on_the_driver(spark, data, indexed):
+    assert dict(rows_of(nightly_warehouse_run(spark, data)))["rates_daily_load"] == len(ANSWERED)
+    assert not indexed
