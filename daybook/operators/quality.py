@@ -39,9 +39,14 @@ def count_variants(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) ->
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The values of a foreign key that ``parent`` lacks, with their number of rows. As in SQL, nulls pass."""
-    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
-    return counts.join(parent.select(key).distinct(), key, "left_anti")
+    """The values of a foreign key that ``parent`` lacks, with their number of rows. As in SQL, nulls pass.
+
+    Both tables go through one grouping, so a task holds each key once. A join would group and sort both sides.
+    """
+    mentions = rows.select(key, F.lit(False).alias("_is_parent")).union(parent.select(key, F.lit(True)))
+    by_key = mentions.dropna(subset=key).groupBy(key)
+    counts = by_key.agg(F.count("*").alias("n_rows"), F.bool_or("_is_parent").alias("_has_parent"))
+    return counts.where(~F.col("_has_parent")).drop("_has_parent")
 
 
 def require_none(offenders: DataFrame, complaint: str) -> None:

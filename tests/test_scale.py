@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from daybook.operators import point_in_time
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import SLICE_ROWS_SETTING
+from daybook.operators.quality import orphans
 from daybook.plans.rates import queries as rates
 from daybook.plans.sessions import queries as sessions
 from daybook.plans.sessions.pairing import pair_events
 from daybook.plans.users.loads import USERS
 from daybook.sources.rate_lake import RateLake
-from tests.build import at, frame, plan_of
+from tests.build import at, frame, plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +96,13 @@ def test_a_lookup_between_two_groupings_is_split_when_skewed(spark, configure):
     totals = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_orphans_are_found_in_one_grouping_without_a_sort(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = frame(spark, "key string", [("kept",), ("lost",), ("lost",), (None,)])
+    parent = frame(spark, "key string", [("kept",), ("kept",), ("unused",), (None,)])
+    missing = orphans(rows, parent, "key")
+    plan = plan_of(missing)
+    assert plan.count("Exchange") == 1 and "Sort" not in plan and "Join" not in plan
+    assert rows_of(missing) == [("lost", 2)]
