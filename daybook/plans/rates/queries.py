@@ -30,7 +30,7 @@ def rates_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new lake after one day's load."""
     lake = _empty_lake(spark)
     loads.load_day(RATE_DAY, *read_tables(spark, data_dir, "rate_bases", "rate_responses"), lake)
-    return lake.read()
+    return lake.scan()
 
 
 def rates_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:

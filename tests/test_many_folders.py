@@ -157,3 +157,8 @@ def test_a_legacy_import_shows_the_driver_one_file_per_schema(spark, tmp_path, i
 def test_the_nightly_run_indexes_no_rate_file_on_the_driver(spark, data, indexed):
     assert dict(rows_of(nightly_warehouse_run(spark, data)))["rates_daily_load"] == len(ANSWERED)
     assert not indexed
+
+
+def test_a_daily_load_indexes_no_file_on_the_driver(spark, data, indexed):
+    assert rows_of(rates.rates_daily_load(spark, data)) == ANSWERED
+    assert not indexed
