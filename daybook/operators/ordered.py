stream_closed_sessions: read each batch twice, not four times

Symptom: Every micro-batch was read for its users, read again to be copied to scratch storage, and the copy was read twice more, to find where to cut busy users and to pair the events.
Evidence: On 5.3 M events the query read 36,261,777 rows in 24 scanning stages and wrote 19,067,698 rows; 10.6 M of the rows read belong to replaying the table as a stream.
Fix: Pair the events straight from the batch and copy only the stored links that it can break. The pass that finds each user's earliest event also sets the cut candidates apart. stream_daily_session_hours shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1039 -> 1023 s, shuffle 6.46 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4534 -> 4397 s, shuffle 38.64 -> 38.78 GB, spill 0.14 -> 0.14 GB, read 29.56 -> 20.36 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 982 -> 991 s, shuffle 6.37 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.27 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.values import or_zero
@@ -45,14 +45,16 @@ class OrderedRows:
     _order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], candidates: DataFrame | None = None
+    ) -> OrderedRows:
         """Arrange ``rows`` by ``order``, which must be unique within ``keys``.
 
         The rows are read once more to find the cuts, so pass a stored table rather than the result of
-        costly work.
+        costly work. A caller that has already set apart those that :func:`may_cut` spares that read by
+        giving them as ``candidates``. Each of these must also be among ``rows``.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        cuts = _choose_cuts(rows, [*keys, *order], stride=max(slice_rows // _CUTS_PER_SLICE, 1))
+        cuts = _choose_cuts(rows if candidates is None else candidates, [*keys, *order])
         return cls(_assign_slices(rows, cuts, keys, order), tuple(keys), tuple(order))
 
     def to_frame(self) -> DataFrame:
@@ -110,10 +112,18 @@ class OrderedRows:
         return replace(self, _rows=rows.drop("_carried", "_carried_into"))
 
 
-def _choose_cuts(rows: DataFrame, position: Sequence[str], stride: int) -> DataFrame:
-    """About every ``stride``-th row. Hashing picks the same ones again when a lost task is recomputed."""
-    draw = F.xxhash64(*position)
-    return rows.select(*position).where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, *position).limit(MAX_CUTS)
+def may_cut(spark: SparkSession, position: Sequence[str]) -> Column:
+    """Whether a row is one of the few that can serve as cuts. ``position`` names the keys and then the order.
+
+    Hashing picks the same rows again when a lost task is recomputed.
+    """
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return F.pmod(F.xxhash64(*position), F.lit(max(slice_rows // _CUTS_PER_SLICE, 1))) == 0
+
+
+def _choose_cuts(rows: DataFrame, position: Sequence[str]) -> DataFrame:
+    candidates = rows.select(*position).where(may_cut(rows.sparkSession, position))
+    return candidates.orderBy(F.xxhash64(*position), *position).limit(MAX_CUTS)
 
 
 def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from daybook.sources.tables import without_zones
 
 OPEN, CLOSE = "open", "close"
 
+USER_ORDER = ["id_user", "date_action", "id"]
+
 
 def is_open(action: str = "action") -> Column:
     """Whether the action opens a session; never null."""
@@ -37,9 +39,13 @@ def dated_between(events: DataFrame, first: date, last: date) -> DataFrame:
     return without_zones(events).where(F.to_date("date_action").between(first, last))
 
 
-def in_user_order(events: DataFrame) -> OrderedRows:
-    """Each user's events by time and then id, with very active users spread over many tasks."""
-    return OrderedRows.of(without_zones(events), ["id_user"], ["date_action", "id"])
+def in_user_order(events: DataFrame, candidates: DataFrame | None = None) -> OrderedRows:
+    """Each user's events by time and then id, with very active users spread over many tasks.
+
+    For ``candidates``, whose times must have no zone, see :meth:`OrderedRows.of`.
+    """
+    user, *order = USER_ORDER
+    return OrderedRows.of(without_zones(events), [user], order, candidates)
 
 
 def pair_events(events: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.values import is_true
 from daybook.operators.joins import lookup
+from daybook.operators.ordered import may_cut
 from daybook.plans.sessions.log import LOG_COLUMNS
-from daybook.plans.sessions.pairing import in_user_order, is_close, is_open
+from daybook.plans.sessions.pairing import USER_ORDER, in_user_order, is_close, is_open
 from daybook.sources.change_log import ChangeLog, difference
 from daybook.sources.scratch import materialize
 from daybook.sources.tables import SCHEMAS
@@ -27,19 +28,29 @@ def open_links(spark: SparkSession, folder: str) -> ChangeLog:
 
 
 def relink(links: ChangeLog, events: DataFrame) -> DataFrame | None:
-    """The signed changes that new ``events`` make to ``links``; None if there are no events."""
-    arrivals = materialize(events.groupBy("id_user").agg(F.min("date_action").alias("since")), "arrivals")
-    earliest = arrivals.agg(F.to_date(F.min("since"))).first()[0]
+    """The signed changes that new ``events`` make to ``links``; None if there are no events.
+
+    The events are read twice: to learn which links they can break, and to link them.
+    """
+    # An event that may cut keeps its id and so a row of its own, which spares a further read to find the cuts.
+    cut_id = F.when(may_cut(links.table.spark, USER_ORDER), F.col("id")).alias("id")
+    arrivals = materialize(events.groupBy("id_user", cut_id).agg(F.min("date_action").alias("date_action")), "arrivals")
+    earliest = arrivals.agg(F.to_date(F.min("date_action"))).first()[0]
     if earliest is None:
         return None
+    users = arrivals.groupBy("id_user").agg(F.min("date_action").alias("since"))
 
     def breakable(stored: DataFrame) -> DataFrame:
-        return lookup(stored, arrivals, ["id_user"], "left_semi", also=~is_true(F.col("next_time") < F.col("since")))
-
-    old = links.read([day for day in links.table.dates if day >= earliest], breakable)
-    involved = materialize(old.unionByName(events, allowMissingColumns=True), "relinked-events")
-    new = in_user_order(involved.select(*LOG_COLUMNS)).with_next(next_id="id", after="action", next_time="date_action")
+        return lookup(stored, users, ["id_user"], "left_semi", also=~is_true(F.col("next_time") < F.col("since")))
+
+    dates = [day for day in links.table.dates if day >= earliest]
+    old = links.read(dates, breakable)
+    if dates:
+        old = materialize(old, "breakable-links")
+    involved = old.select(*LOG_COLUMNS).unionByName(events.select(*LOG_COLUMNS))
+    candidates = old.select(*USER_ORDER).unionByName(arrivals.where(F.isnotnull("id")))
+    new = in_user_order(involved, candidates).with_next(next_id="id", after="action", next_time="date_action")
     new = new.with_columns(
         next_date=F.coalesce(F.to_date("next_time"), F.lit(date.max)), is_session=is_open() & is_close("after")
     )
-    return difference(involved.where(F.isnotnull("next_date")), new.to_frame())
+    return difference(old, new.to_frame())
