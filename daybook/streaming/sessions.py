@@ -15,7 +15,7 @@ from daybook.plans.sessions.log import LOG_COLUMNS
 from daybook.plans.sessions.pairing import CLOSE, is_close, is_open, opens_of
 from daybook.sources.change_log import SIGN
 from daybook.sources.scratch import materialize
-from daybook.sources.stored import DatedTable, SnapshotTable
+from daybook.sources.stored import DatedTable, SnapshotTable, distinct_dates
 from daybook.sources.tables import SCHEMAS, empty_table
 from daybook.streaming.links import open_links, relink
 from daybook.streaming.runner import StreamJob
@@ -93,14 +93,16 @@ class HourlyActivity(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         identity, hour = ["id_user", "action", "date_action"], clock.hour_start(F.col("date_action"))
-        # The calendar bounds the number of hours.
-        hours = [row[0] for row in batch.select(clock.epoch_micros(hour)).distinct().collect()]
+        # One read of the batch gives both its hours and its dates. The calendar bounds their number.
+        starts = distinct_dates(batch, hour)
+        dates = sorted({start.date() for start in starts})
+        hours = [(start - datetime(1970, 1, 1)) // timedelta(microseconds=1) for start in starts]
 
         def is_touched(hour_start: Column) -> Column:
             return clock.epoch_micros(hour_start).isin(hours)
 
         events = _with_event_date(batch.select(*identity).distinct())
-        dates = append_unseen(self.events, events, identity, near=is_touched(hour))
+        append_unseen(self.events, events, identity, near=is_touched(hour), dates=dates)
         by_hour = self.events.read(dates).where(is_touched(hour)).groupBy(hour.alias("hour_start"))
         counts = by_hour.agg(
             F.count_if(is_open()).alias("n_opens"),

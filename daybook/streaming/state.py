@@ -15,13 +15,17 @@ def holds_batch(table: DatedTable, batch_id: int) -> bool:
     return table.progress.get("batch_id", -1) >= batch_id
 
 
-def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str], near: Column | None = None) -> list[date]:
+def append_unseen(
+    table: DatedTable, rows: DataFrame, keys: Sequence[str], near: Column | None = None, dates: list[date] | None = None
+) -> list[date]:
     """Append the rows whose ``keys`` are not stored yet, and return the dates of all ``rows``.
 
     ``rows`` must have each key once. Copies of a row share its date, however far apart they arrive, so
     only those dates are searched, and in them only the rows that are ``near``, if that is given.
+    A caller that already knows all the ``dates`` spares the read of ``rows`` that would find them.
     """
-    dates = distinct_dates(rows, table.date_column)
+    if dates is None:
+        dates = distinct_dates(rows, table.date_column)
     stored = table.read(dates).where(F.lit(True) if near is None else near)
     table.append(join_null_safe(rows, stored.select(*keys), keys, "left_anti"))
     return dates

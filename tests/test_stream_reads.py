@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ordered import SLICE_ROWS_SETTING
 from daybook.streaming import links
-from daybook.streaming.sessions import ClosedSessions
+from daybook.streaming.sessions import ClosedSessions, HourlyActivity
 from tests.build import at, frame, rows_of
 
 START = at("2025-10-01")
@@ -86,3 +86,29 @@ def test_pairing_takes_nulls_copies_and_empty_batches(spark, folder, configure,
         (2, 3, None, one, two),
         (5, 6, 2, None, two),
     ]
+
+
+def test_hourly_counts_read_a_batch_twice_and_its_stored_events_once(spark, folder, stored):
+    job, batch = HourlyActivity(spark, folder), stored(taking_turns(range(1000), 5))
+    assert 1000 < rows_read(spark, lambda: job.apply(batch, 0)) <= 3000
+    assert rows_of(job.result()) == [(START, 500, 500, 0, 5)]
+
+
+def test_hourly_counts_take_nulls_copies_far_times_and_empty_batches(spark, folder, configure):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    # These faulty events are made up for the test. Clocks in Berlin skipped the third time.
+    times = ["0001-01-01 00:10", "1969-12-31 23:59:59.999999", "2025-03-30 02:30", "9999-12-31 23:59:59"]
+    far = [(1, 1, "open", at(time)) for time in times]
+    nulls = [(2, None, "close", START), (3, 1, None, START)]
+    job = HourlyActivity(spark, folder)
+    for batch_id, events in enumerate([far + nulls + nulls, [], [*nulls, (4, 2, None, START)], far]):
+        job.apply(frame(spark, job.source, events), batch_id)
+    far_counts = [(at(f"{time[:13]}:00"), 1, 0, 0, 1) for time in times]
+    assert rows_of(job.result()) == sorted([*far_counts, (START, 0, 1, 2, 2)])
+
+
+def test_hourly_counts_store_nothing_of_a_batch_that_lacks_a_time(spark, folder):
+    job = HourlyActivity(spark, folder)
+    with pytest.raises(TypeError):
+        job.apply(frame(spark, job.source, [(1, 1, "open", START), (2, 1, "close", None)]), 0)
+    assert (job.events.version, job.counts.version) == (0, 0)
