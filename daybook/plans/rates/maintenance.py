@@ -62,6 +62,8 @@ def import_legacy_lake(folder: str, target: SnapshotTable) -> DataFrame:
     spark = target.spark.newSession()
     for name, value in _LEGACY_READ_SETTINGS.items():
         spark.conf.set(name, value)
+    # A new session has only the settings of start-up, and this one decides how many Python tasks each pass starts.
+    spark.conf.set("spark.sql.shuffle.partitions", target.spark.conf.get("spark.sql.shuffle.partitions"))
     legacy = _read_legacy_files(spark, folder)
     in_nanos = dict(legacy.dtypes)["date"] == "bigint"
     rate_date = _date_of_nanos(F.col("date")) if in_nanos else F.to_date("date")

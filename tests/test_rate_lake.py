@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -174,3 +175,24 @@ def test_legacy_files_keep_both_dates(spark, tmp_path, unit):
         ("USD", SUNDAY, "B", 2.0, None, None),
         ("USD", SUNDAY, "C", 0.0, date(1969, 12, 31), 20276),
     ]
+
+
+def test_a_legacy_import_runs_in_as_many_tasks_as_its_caller_has_set(spark, tmp_path, configure, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    configure({"spark.sql.shuffle.partitions": n_tasks})
+    write_legacy_day(tmp_path, SUNDAY, "ns")
+    target = SnapshotTable(spark, str(tmp_path / "new"))
+    monkeypatch.setattr(target, "publish", lambda rows: rows)
+    assert maintenance.import_legacy_lake(str(tmp_path / "old"), target).rdd.getNumPartitions() == n_tasks
+
+
+def test_a_legacy_import_keeps_nulls_and_copies_and_passes_over_empty_files(spark, tmp_path):
+    schema = pa.schema({"date": pa.timestamp("ns"), "base_currency": "string", "currency_code": "string", "rate": "f8"})
+    # These faulty rates are made up for the test.
+    rate = {"date": pd.Timestamp(FRIDAY), "base_currency": "USD", "currency_code": "", "rate": -1.0}
+    for day, rows in {FRIDAY: [], SATURDAY: [{}], SUNDAY: [rate, rate]}.items():
+        partition = tmp_path / "old" / "base_currency=USD" / f"date={day}"
+        partition.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema), partition / "data.parquet")
+    imported = maintenance.import_legacy_lake(str(tmp_path / "old"), SnapshotTable(spark, str(tmp_path / "new")))
+    assert rows_of(imported) == [(None, SATURDAY, None, None, None, None), *[("USD", SUNDAY, "", -1.0, FRIDAY, 2)] * 2]
