@@ -9,8 +9,9 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,14 @@ def read_files(listing: DataFrame, folder: str, schema: str) -> DataFrame:
 
     def joined(listed: pa.RecordBatch, pieces: list[tuple[int, pa.RecordBatch]]) -> list[pa.RecordBatch]:
         origins = np.repeat([index for index, _ in pieces], [piece.num_rows for _, piece in pieces])
-        rows = pa.Table.from_batches([piece for _, piece in pieces]).combine_chunks()
+        try:
+            rows = _conform([piece for _, piece in pieces], wanted)
+        except pa.ArrowException:
+            # One by one, to name the file that does not fit.
+            for index, piece in pieces:
+                with _reading(folder + listed["path"][index].as_py()):
+                    _conform([piece], wanted)
+            raise
         for name in carried.names:
             rows = rows.append_column(name, listed[name].take(origins))
         return rows.to_batches()
@@ -110,7 +118,7 @@ def read_files(listing: DataFrame, folder: str, schema: str) -> DataFrame:
         for listed in batches:
             pieces, n_rows = [], 0
             for index, path in enumerate(listed["path"].to_pylist()):
-                for piece in _read_file(folder + path, wanted):
+                for piece in _read_file(folder + path):
                     pieces.append((index, piece))
                     n_rows += piece.num_rows
                     if n_rows >= _BATCH_ROWS:
@@ -178,19 +186,34 @@ def _stored_schema(path: str) -> str:
         return repr([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
 
 
-def _read_file(path: str, wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """As with Spark's reader, names match in any case, and a column that the file lacks is null."""
+def _read_file(path: str) -> Iterator[pa.RecordBatch]:
+    with _reading(path), pa.OSFile(path) as source:
+        file = pq.ParquetFile(
+            source, pre_buffer=False, page_checksum_verification=True, coerce_int96_timestamp_unit="us"
+        )
+        yield from file.iter_batches(_BATCH_ROWS, use_threads=False)
+
+
+def _conform(pieces: Iterable[pa.RecordBatch], wanted: pa.Schema) -> pa.Table:
+    """As with Spark's reader, names match in any case, and a column that a file lacks is null.
+
+    Setting up a cast costs more than a small file's rows do, so neighbours of one schema are cast together.
+    """
+    tables = []
+    for _, alike in groupby(pieces, key=attrgetter("schema")):
+        rows = pa.Table.from_batches(alike)
+        if rows.schema != wanted:
+            found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
+            columns = [found[name] if name in found else pa.nulls(rows.num_rows) for name in wanted.names]
+            rows = pa.Table.from_arrays(columns, schema=wanted)
+        tables.append(rows)
+    return pa.concat_tables(tables).combine_chunks()
+
+
+@contextmanager
+def _reading(path: str) -> Iterator[None]:
     try:
-        with pa.OSFile(path) as source:
-            file = pq.ParquetFile(
-                source, pre_buffer=False, page_checksum_verification=True, coerce_int96_timestamp_unit="us"
-            )
-            for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
-                if batch.schema != wanted:
-                    found = dict(zip(map(str.lower, batch.schema.names), batch.columns))
-                    columns = [found.get(field.name, pa.nulls(batch.num_rows)).cast(field.type) for field in wanted]
-                    batch = pa.RecordBatch.from_arrays(columns, schema=wanted)
-                yield batch
+        yield
     except (OSError, pa.ArrowException) as error:
         error.add_note(f"while reading {path}")
         raise

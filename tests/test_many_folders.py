@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameReader
 from daybook.plans.rates import loads, maintenance
 from daybook.plans.rates import queries as rates
 from daybook.plans.warehouse.queries import nightly_warehouse_run
-from daybook.sources import files
+from daybook.sources import files, small_files
 from daybook.sources.rate_lake import RateLake
 from daybook.sources.stored import SnapshotTable
 from daybook.sources.tables import read_tables
@@ -96,6 +96,50 @@ def test_a_scan_names_a_damaged_file(spark, tmp_path):
         RateLake(spark, str(tmp_path)).scan().collect()
 
 
+def listing_of(spark, root, contents):
+    """One file for each of ``contents``, all listed in this order for a single task."""
+    for number, content in enumerate(contents):
+        pq.write_table(pa.table(content), root / f"{number}.parquet")
+    return frame(spark, "path string, number int", [(f"/{n}.parquet", n) for n in range(len(contents))]).coalesce(1)
+
+
+def test_files_of_one_schema_are_cast_together(spark, tmp_path, monkeypatch):
+    listing = listing_of(spark, tmp_path, [{"rate": [number]} for number in range(50)])
+    original, n_filled = pa.nulls, []
+    monkeypatch.setattr(pa, "nulls", lambda n_rows: n_filled.append(n_rows) or original(n_rows))
+    # The task runs in this process, where its calls can be counted.
+    monkeypatch.setattr(type(listing), "mapInArrow", lambda rows, task, _: list(task(rows.toArrow().to_batches())))
+    (read,) = small_files.read_files(listing, str(tmp_path), "code string, rate double")
+    assert read.to_pylist() == [{"code": None, "rate": float(n), "number": n} for n in range(50)]
+    assert n_filled == [50]
+
+
+def test_files_of_different_schemas_keep_their_own_rows(spark, tmp_path):
+    exact, other = {"code": ["A", "A"], "rate": [1.5, 1.5]}, {"RATE": [2, None], "note": [0, 0], "Code": [None, "B"]}
+    listing = listing_of(spark, tmp_path, [exact, other, other, {"code": []}, {"code": ["C"]}, exact])
+    assert rows_of(small_files.read_files(listing, str(tmp_path), "code string, rate double")) == [
+        *[(None, 2.0, number) for number in (1, 2)],
+        *[("A", 1.5, number) for number in (0, 0, 5, 5)],
+        *[("B", None, number) for number in (1, 2)],
+        ("C", None, 4),
+    ]
+
+
+def test_files_may_together_have_more_categories_than_each_can_number(spark, tmp_path):
+    codes = [pa.DictionaryArray.from_arrays(pa.array([0], pa.int8()), [str(n)]) for n in range(200)]
+    listing = listing_of(spark, tmp_path, [{"code": code} for code in codes])
+    assert rows_of(small_files.read_files(listing, str(tmp_path), "code string"), "number", "code") == [
+        (n, str(n)) for n in range(200)
+    ]
+
+
+def test_a_file_whose_values_do_not_fit_is_named(spark, tmp_path):
+    # The unreadable rate is made up for the test.
+    listing = listing_of(spark, tmp_path, [{"rate": [text]} for text in ("1.5", "high", "2")])
+    with pytest.raises(PySparkException, match="while reading .*/1.parquet"):
+        small_files.read_files(listing, str(tmp_path), "rate double").collect()
+
+
 def test_catching_up_indexes_no_file_on_the_driver(spark, data, folder, indexed):
     lake = RateLake(spark, folder)
     lake.replace_days(frame(spark, "rate_lake", STORED))
